@@ -185,14 +185,19 @@ class CleaningRun:
             F.count_if(F.col("complete") & self.inside_fences()).alias("kept"),
         )
         zero = F.lit(0).cast("long")
+
+        def step(order, name, rows_in, rows_out, changed):
+            return F.struct(F.lit(order).alias("step_order"), F.lit(name).alias("step"),
+                            rows_in.alias("rows_in"), rows_out.alias("rows_out"),
+                            changed.alias("values_changed"))
+
+        rows, complete = F.col("rows"), F.col("complete")
         steps = F.array(
-            F.struct(F.lit(1).alias("step_order"), F.lit("parse").alias("step"),
-                     F.col("rows").alias("rows_in"), F.col("rows").alias("rows_out"),
-                     F.col("unparsed").alias("values_changed")),
-            F.struct(F.lit(2), F.lit("impute"), F.col("rows"), F.col("rows"), F.col("imputed")),
-            F.struct(F.lit(3), F.lit("drop_incomplete"), F.col("rows"), F.col("complete"), zero),
-            F.struct(F.lit(4), F.lit("fix_values"), F.col("complete"), F.col("complete"), F.col("fixed")),
-            F.struct(F.lit(5), F.lit("remove_outliers"), F.col("complete"), F.col("kept"), zero),
+            step(1, "parse", rows, rows, F.col("unparsed")),
+            step(2, "impute", rows, rows, F.col("imputed")),
+            step(3, "drop_incomplete", rows, complete, zero),
+            step(4, "fix_values", complete, complete, F.col("fixed")),
+            step(5, "remove_outliers", complete, F.col("kept"), zero),
         )
         return counts.select(F.inline(steps))
 
