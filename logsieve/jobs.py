@@ -384,3 +384,25 @@ def file_time_ranges_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery: rows, timed rows, event-time range and arrival lag."""
     return quality.file_time_ranges(tables.landed_files(spark, folder),
                                     tables.interaction_log(spark, folder))
+
+
+# -- incremental processing of deliveries ------------------------------------------------
+
+def incremental_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage new row deliveries in arrival order, each file name once; return the staged table."""
+    from logsieve.streaming import incremental
+
+    table = f"{work_folder(spark, 'incremental')}/staged"
+    incremental.ingest_new_deliveries(tables.landed_files(spark, folder),
+                                      tables.interaction_log(spark, folder), table)
+    return incremental.staged_rows(spark, table)
+
+
+def upsert_action_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge each new delivery's action counts into a stored table; return the table."""
+    from logsieve.streaming import incremental
+
+    table = f"{work_folder(spark, 'upsert')}/counts"
+    incremental.upsert_new_deliveries(tables.landed_files(spark, folder),
+                                      tables.interaction_log(spark, folder), table)
+    return incremental.current_counts(spark, table)

@@ -168,7 +168,7 @@ def read_text_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     Each file is read whole (one task per file, as for any unsplittable
     file), split into numbered lines, and identified by its path.
     """
-    whole = spark.read.option("wholetext", True).text(path).select(
+    whole = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), "value")
     whole = whole.withColumn("file_id", F.xxhash64("file_name"))
     # A final line break ends the last line; it does not start another one.
