@@ -11,16 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted event-time spellings, after trimming white space: a date
-# yyyy-M-d, alone or followed by a space or 'T' and H:m:s, with an optional
-# fraction of 1 to 6 digits and an optional offset such as +02:00.
+# Accepted event-time spellings, once white space around them is removed:
+# a date yyyy-M-d, alone or followed by a space or 'T' and H:m:s, with an
+# optional fraction of 1 to 6 digits and an optional offset such as +02:00.
 TIME_TEXT_PATTERN = (
     r"^\d{4}-\d{1,2}-\d{1,2}"
     r"(?:[ T]\d{1,2}:\d{1,2}:\d{1,2}(?:\.\d{1,6})?(?:[+-]\d{2}:\d{2})?)?$"
 )
-_DATE_ONLY = r"^\d{4}-\d{1,2}-\d{1,2}$"
-_HAS_OFFSET = r"[+-]\d{2}:\d{2}$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed around event-time text before it is checked.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 UTC_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -29,20 +28,31 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def utc_instant(wall_clock: Column) -> Column:
+    """The instant at which a zone-free UTC wall-clock time occurs."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), wall_clock))
+
+
 def parse_timestamp(text: Column | str) -> Column:
     """Parse event-time text into a timestamp; anything malformed gives NULL.
 
     Impossible dates (month 13, 30 February, day 32), hour 24, other layouts
     such as dd/MM/yyyy, words and blanks all become NULL instead of failing
-    the job. Text without an offset is taken as UTC.
+    the job. Text without an offset is read as UTC whatever the session
+    time zone: it is cast to a zone-free time and placed on the UTC clock.
+    Text that passes the pattern has an offset exactly when it holds three
+    colons, so one pattern test and one cast are done per row.
     """
-    s = F.regexp_replace(_col(text), _EDGE_SPACE, "")
-    explicit = (
-        F.when(s.rlike(_DATE_ONLY), F.concat(s, F.lit(" 00:00:00+00:00")))
-        .when(s.rlike(_HAS_OFFSET), s)
-        .otherwise(F.concat(s, F.lit("+00:00")))
-    )
-    return F.when(s.rlike(TIME_TEXT_PATTERN), explicit.try_cast("timestamp"))
+    s = F.btrim(_col(text), F.lit(WHITE_SPACE))
+    colons = F.length(s) - F.length(F.replace(s, F.lit(":"), F.lit("")))
+    with_offset = s.try_cast("timestamp")
+    without_offset = utc_instant(s.try_cast("timestamp_ntz"))
+    return F.when(s.rlike(TIME_TEXT_PATTERN),
+                  F.when(colons == 3, with_offset).otherwise(without_offset))
 
 
 def to_epoch_seconds(ts: Column | str) -> Column:
@@ -52,13 +62,16 @@ def to_epoch_seconds(ts: Column | str) -> Column:
 
 def utc_wall_clock(seconds: Column | str) -> Column:
     """The UTC calendar time of an epoch second, as a zone-free timestamp."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", _col(seconds), epoch)
+    return F.timestamp_add("SECOND", _col(seconds), _epoch_ntz())
 
 
 def format_epoch_seconds(seconds: Column | str) -> Column:
-    """Format epoch seconds as 'yyyy-MM-dd HH:mm:ss' text in UTC."""
-    return F.date_format(utc_wall_clock(seconds), UTC_TEXT_FORMAT)
+    """Format epoch seconds as 'yyyy-MM-dd HH:mm:ss' text in UTC.
+
+    A whole-second zone-free time cast to text has exactly this layout, and
+    the cast is cheaper than a pattern-based formatter.
+    """
+    return utc_wall_clock(seconds).cast("string")
 
 
 def seconds_to_timestamp(seconds: Column | str) -> Column:

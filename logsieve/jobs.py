@@ -9,6 +9,8 @@ DataFrame. Jobs that must write (staging, reports, quarantine) write under
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,10 @@ def _with_t(df: DataFrame) -> DataFrame:
     return df.withColumn("__t", to_epoch_seconds(parse_timestamp(F.col("timestamp"))))
 
 
-def _epoch(text: str):
-    return to_epoch_seconds(parse_timestamp(F.lit(text)))
+def epoch_of(text: str) -> int:
+    """Whole epoch seconds of a 'yyyy-MM-dd HH:mm:ss' UTC time."""
+    moment = datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
+    return int(moment.timestamp())
 
 
 # -- scalar functions -----------------------------------------------------------
@@ -82,7 +86,7 @@ def fix_values_from_table_job(spark: SparkSession, folder: str) -> DataFrame:
 def range_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rows whose parsed time, in whole seconds, lies in the log's four weeks."""
     log = tables.interaction_log(spark, folder)
-    kept = cleaning.range_filter(_with_t(log), "__t", _epoch(RANGE_LOW), _epoch(RANGE_HIGH))
+    kept = _with_t(log).where(cleaning.within(F.col("__t"), epoch_of(RANGE_LOW), epoch_of(RANGE_HIGH)))
     return kept.select(*log.columns)
 
 

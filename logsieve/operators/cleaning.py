@@ -7,6 +7,7 @@ runs until the caller acts, and Spark computes each statistic once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -92,6 +93,18 @@ def fix_values_from_table(df: DataFrame, fixes: DataFrame,
     return out.select(*df.columns)
 
 
+def within(value: Column, low: float, high: float) -> Column:
+    """low <= value <= high for an integer column, with a single reference to value.
+
+    With whole-number bounds L = ceil(low) and H = floor(high) the test is
+    |2 * value - (L + H)| <= H - L in exact integer arithmetic. Referencing
+    the value once matters when it is an expensive expression (a parsed
+    time): Spark inlines it wherever the pushed-down filter mentions it.
+    """
+    lo, hi = math.ceil(low), math.floor(high)
+    return F.abs(value.cast("long") * F.lit(2) - F.lit(lo + hi)) <= F.lit(hi - lo)
+
+
 def range_filter(df: DataFrame, column: Column | str, low, high) -> DataFrame:
     """Keep rows whose value lies between low and high, both inclusive."""
     c = F.col(column) if isinstance(column, str) else column
@@ -138,7 +151,7 @@ def remove_outliers(df: DataFrame, column: str, multiplier: float = 1.5,
     low, high = fence_bounds(df, column, multiplier, relative_error)
     if low is None:
         return df.where(F.lit(False))
-    return df.where(F.col(column).between(F.lit(low), F.lit(high)))
+    return df.where(within(F.col(column), low, high))
 
 
 def remove_outliers_until_stable(df: DataFrame, column: str, multiplier: float = 1.5,
@@ -146,13 +159,13 @@ def remove_outliers_until_stable(df: DataFrame, column: str, multiplier: float =
     """Repeat exact Tukey outlier removal on the survivors until nothing changes.
 
     The survivors of every pass are the rows inside the intersection of all
-    fences so far, so the passes run on a checkpointed (value, weight)
+    fences so far, so the passes run on a persisted (value, weight)
     histogram instead of the rows, and only one small row per pass returns
     to the driver. Returns the surviving rows and a table of
     (pass, rows_in, rows_removed, low, high), one row per pass.
     """
     spark = df.sparkSession
-    hist = stats.histogram(df, column).checkpoint()
+    hist = stats.histogram(df, column).persist()
     low = high = None
     passes = []
     for number in range(1, max_passes + 1):
@@ -174,7 +187,8 @@ def remove_outliers_until_stable(df: DataFrame, column: str, multiplier: float =
         low, high = new_low, new_high
         if kept == rows_in:
             break
-    survivors = df.where(F.col(column).between(F.lit(low), F.lit(high)))
+    hist.unpersist()
+    survivors = df.where(within(F.col(column), low, high))
     report = spark.createDataFrame(
         passes, "pass int, rows_in bigint, rows_removed bigint, low double, high double")
     return survivors, report

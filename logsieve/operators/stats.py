@@ -1,30 +1,37 @@
 """Quantiles and Tukey fences over a numeric column.
 
 Exact quantiles are observed values: the value at rank ceil(p * n) in
-ascending order, repeats counted. They are found without gathering the
-column in one task. A histogram of (value, weight) is aggregated in a
-distributed way, then two refinement levels locate each target rank:
-
-1. values are bucketed by ``value >> shift`` and a running sum over the
-   buckets (at most ``range / 2**shift`` rows) finds the bucket holding
-   the rank;
-2. only histogram rows inside that bucket (at most ``2**shift`` distinct
-   values per target) are ranked to find the value itself.
-
-For epoch seconds of Spark timestamps (|t| < 2**38) and the default shift
-of 20, each step ranks at most about half a million small rows, whatever
-the number of input rows. Approximate quantiles use Spark's mergeable
-quantile sketch (``percentile_approx``), which also returns observed values.
+ascending order, repeats counted. They are found in two passes over the
+rows, neither of which shuffles more than a small summary:
+
+1. a coarse histogram counts values per bucket ``value >> shift`` (one row
+   per bucket after map-side combining) and a running sum over the buckets
+   locates the bucket holding each target rank, and the rank left inside it;
+2. only rows inside the chosen buckets are counted per value, and a running
+   sum inside each bucket locates the value.
+
+With the default shift of 16 and epoch seconds of Spark timestamps
+(|t| < 2**38), pass 1 ranks at most 2**22 buckets and pass 2 at most 2**16
+values per target, whatever the number of rows. Approximate quantiles use
+Spark's mergeable quantile sketch (``percentile_approx``), which also
+returns observed values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SHIFT = 20
+DEFAULT_SHIFT = 16
+CHOSEN_SCHEMA = (("probability", "double"), ("bucket", "bigint"), ("rest", "bigint"))
+
+
+def probability_rows(spark: SparkSession, probabilities: Sequence[float]) -> DataFrame:
+    """A small local table with one row per probability."""
+    probs = F.array(*[F.lit(float(p)) for p in probabilities])
+    return spark.range(1).select(F.explode(probs).alias("probability"))
 
 
 def histogram(df: DataFrame, value: str, weight: str | None = None) -> DataFrame:
@@ -37,57 +44,90 @@ def histogram(df: DataFrame, value: str, weight: str | None = None) -> DataFrame
     )
 
 
-def values_at_ranks(hist: DataFrame, probabilities: Sequence[float],
-                    shift: int = DEFAULT_SHIFT) -> DataFrame:
-    """Exact quantiles of a (value, weight) histogram.
+def coarse_histogram(df: DataFrame, value: Column, shift: int = DEFAULT_SHIFT) -> DataFrame:
+    """(bucket, weight): rows per bucket = value >> shift, NULL values left out."""
+    v = value.cast("long")
+    return (df.where(v.isNotNull()).groupBy(F.shiftright(v, shift).alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("weight")))
 
-    Returns one row per probability: (probability double, value bigint), the
-    value at rank ceil(p * n) where n is the total weight; NULL when n = 0.
-    The histogram is read twice, so pass a materialised one when it is
-    expensive to recompute.
-    """
-    spark = hist.sparkSession
-    targets = spark.createDataFrame([(float(p),) for p in probabilities], "probability double")
 
-    # Level 1: running weight over coarse buckets of the value. The bucket
-    # count is bounded by the value range divided by 2**shift.
-    coarse = hist.groupBy(F.shiftright("value", shift).alias("bucket")).agg(
-        F.sum("weight").alias("bucket_weight"))
-    upto = F.sum("bucket_weight").over(
-        Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("bucket_weight").over(
-        Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    coarse = coarse.select("bucket", (upto - F.col("bucket_weight")).alias("before"),
-                           upto.alias("through"), total.alias("n"))
+def literal_rows(spark: SparkSession, rows: Sequence[dict], schema: Sequence[tuple[str, str]]) -> DataFrame:
+    """A small table of literal rows built in the JVM (no Python workers)."""
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in schema])
+    structs = [F.struct(*[F.lit(r[n]).cast(t).alias(n) for n, t in schema]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def locate_buckets(coarse: DataFrame, probabilities: Sequence[float]) -> DataFrame:
+    """For each probability, the bucket holding rank ceil(p * n) and the rank left inside it.
+
+    ``coarse`` is a (bucket, weight) table with one row per bucket; the
+    running sum runs over all buckets in one ordered window, so its size
+    must be bounded (it is, by the value range over the bucket width).
+    Returns (probability, bucket, rest); no row for a probability when n = 0.
+    """
+    spark = coarse.sparkSession
+    ordered = Window.orderBy("bucket")
+    upto = F.sum("weight").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum("weight").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    running = coarse.select("bucket", (upto - F.col("weight")).alias("before"), upto.alias("through"),
+                            total.alias("n"))
     target = F.ceil(F.col("probability") * F.col("n")).cast("long")
-    chosen = (
-        F.broadcast(targets).join(coarse, (target > F.col("before")) & (target <= F.col("through")))
-        .select("probability", "bucket", (target - F.col("before")).alias("rest"))
-    )
+    return (F.broadcast(probability_rows(spark, probabilities))
+            .join(running, (target > F.col("before")) & (target <= F.col("through")))
+            .select("probability", "bucket", (target - F.col("before")).alias("rest")))
 
-    # Level 2: rank the values inside the chosen bucket of each target; at
-    # most 2**shift distinct values per target.
-    fine = (
-        hist.join(F.broadcast(chosen), F.shiftright("value", shift) == F.col("bucket"))
-        .groupBy("probability", "rest", "value")
-        .agg(F.sum("weight").alias("w"))
-    )
-    upto2 = F.sum("w").over(
-        Window.partitionBy("probability").orderBy("value")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    found = (
-        fine.select("probability", "rest", "value", "w", upto2.alias("through"))
-        .where((F.col("rest") > F.col("through") - F.col("w")) & (F.col("rest") <= F.col("through")))
-        .select("probability", "value")
-    )
-    return F.broadcast(targets).join(found, "probability", "left").select(
+
+def locate_values(fine: DataFrame, chosen: DataFrame, shift: int = DEFAULT_SHIFT) -> DataFrame:
+    """Inside each chosen bucket, the value at the rank left (``rest``).
+
+    ``fine`` is a (value, weight) table covering at least the chosen
+    buckets; ``chosen`` is (probability, bucket, rest) with one row per
+    probability. Returns (probability, value).
+    """
+    inside = fine.join(F.broadcast(chosen), F.shiftright("value", shift) == F.col("bucket"))
+    per_value = inside.groupBy("probability", "rest", "value").agg(F.sum("weight").alias("w"))
+    upto = F.sum("w").over(Window.partitionBy("probability").orderBy("value")
+                           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = per_value.select("probability", "rest", "value", "w", upto.alias("through"))
+    return ranked.where((F.col("rest") > F.col("through") - F.col("w"))
+                        & (F.col("rest") <= F.col("through"))).select("probability", "value")
+
+
+def _with_all_probabilities(spark: SparkSession, probabilities: Sequence[float],
+                            found: DataFrame) -> DataFrame:
+    return F.broadcast(probability_rows(spark, probabilities)).join(found, "probability", "left").select(
         "probability", F.col("value").cast("long").alias("value"))
 
 
+def values_at_ranks(hist: DataFrame, probabilities: Sequence[float],
+                    shift: int = DEFAULT_SHIFT) -> DataFrame:
+    """Exact quantiles of a (value, weight) histogram: (probability, value), NULL when empty."""
+    coarse = hist.groupBy(F.shiftright("value", shift).alias("bucket")).agg(
+        F.sum("weight").alias("weight"))
+    chosen = locate_buckets(coarse, probabilities)
+    return _with_all_probabilities(hist.sparkSession, probabilities,
+                                   locate_values(hist, chosen, shift))
+
+
 def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float] = (0.25, 0.5, 0.75),
-                    weight: str | None = None, shift: int = DEFAULT_SHIFT) -> DataFrame:
-    """Exact quantiles (observed values) of a column: one row per probability."""
-    return values_at_ranks(histogram(df, column, weight), probabilities, shift)
+                    shift: int = DEFAULT_SHIFT) -> DataFrame:
+    """Exact quantiles (observed values) of a column: one row per probability.
+
+    Two passes over df: the coarse bucket counts, then the per-value counts
+    of the rows inside the located buckets only. The located buckets (one
+    row per probability) are materialised between the passes.
+    """
+    spark = df.sparkSession
+    v = F.col(column).cast("long")
+    chosen_rows = [r.asDict() for r in locate_buckets(coarse_histogram(df, v, shift), probabilities).collect()]
+    chosen = literal_rows(spark, chosen_rows, CHOSEN_SCHEMA)
+    if not chosen_rows:
+        return _with_all_probabilities(spark, probabilities, chosen.select("probability", F.lit(None).cast("long").alias("value")))
+    buckets = sorted({r["bucket"] for r in chosen_rows})
+    fine = histogram(df.where(F.shiftright(v, shift).isin(buckets)), column)
+    return _with_all_probabilities(spark, probabilities, locate_values(fine, chosen, shift))
 
 
 def approx_quantiles(df: DataFrame, column: str, probabilities: Sequence[float] = (0.25, 0.5, 0.75),

@@ -10,13 +10,11 @@ Steps, in this order (the order changes the answer):
 5. drop rows whose time lies outside the Tukey fences of the remaining
    rows, imputed times included.
 
-With exact statistics, the median and both quartiles come from a single
-distributed aggregation of the log into (time, complete, rows), which is
-checkpointed: the quartile input is that histogram restricted to complete
-rows, with NULL times moved onto the median. Rank selection then runs on the
-histogram only, and the statistics enter the row plan as literals. The log
-is therefore scanned once for the histogram and once for the rows, however
-large it is; only seven numbers come back to the driver.
+With exact statistics, the median and both quartiles come from two passes
+that shuffle only small summaries (see ``exact_statistics``), and the
+statistics enter the row plan as literals: the log is read twice for the
+statistics and once for the rows, however large it is, and only a few
+numbers come back to the driver.
 """
 
 from __future__ import annotations
@@ -30,7 +28,8 @@ from pyspark.sql import functions as F
 from logsieve.functions.times import format_epoch_seconds, parse_timestamp, seconds_to_timestamp, \
     to_epoch_seconds
 from logsieve.operators import stats
-from logsieve.operators.cleaning import DEVICE_TYPO_FIX, fix_values_from_table, replace_values
+from logsieve.operators.stats import literal_rows
+from logsieve.operators.cleaning import DEVICE_TYPO_FIX, fix_values_from_table, replace_values, within
 
 LOG_FIELDS = ("user_id", "timestamp", "action", "source", "device_type")
 REQUIRED = ("user_id", "action", "source", "device_type")
@@ -54,6 +53,10 @@ def typed_log(raw: DataFrame, time_column: str = "timestamp",
     return raw.select("*", to_epoch_seconds(parsed).alias("t"), complete.alias("complete"))
 
 
+STATISTICS_SCHEMA = (("n", "bigint"), ("median", "bigint"), ("k", "bigint"), ("q1", "bigint"),
+                     ("q3", "bigint"), ("low", "double"), ("high", "double"))
+
+
 @dataclass(frozen=True)
 class CleaningStatistics:
     """The numbers one cleaning run uses, in epoch seconds."""
@@ -67,9 +70,7 @@ class CleaningStatistics:
     high: float | None
 
     def as_dataframe(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(
-            [(self.n, self.median, self.k, self.q1, self.q3, self.low, self.high)],
-            "n bigint, median bigint, k bigint, q1 bigint, q3 bigint, low double, high double")
+        return literal_rows(spark, [self.__dict__], STATISTICS_SCHEMA)
 
 
 def _fences(q1, q3, multiplier: float):
@@ -79,25 +80,55 @@ def _fences(q1, q3, multiplier: float):
     return float(q1) - multiplier * iqr, float(q3) + multiplier * iqr
 
 
-def exact_statistics(typed: DataFrame, multiplier: float = 1.5) -> CleaningStatistics:
-    """Statistics from one checkpointed histogram of (t, complete)."""
-    hist = typed.groupBy("t", "complete").agg(F.count(F.lit(1)).alias("weight")).checkpoint()
-    totals = hist.agg(
-        F.coalesce(F.sum(F.when(F.col("t").isNotNull(), F.col("weight"))), F.lit(0)).alias("n"),
-        F.coalesce(F.sum(F.when(F.col("complete") & F.col("t").isNotNull(), F.col("weight"))),
-                   F.lit(0)).alias("timed"),
-        F.coalesce(F.sum(F.when(F.col("complete") & F.col("t").isNull(), F.col("weight"))),
-                   F.lit(0)).alias("untimed"),
-    ).first()
-    timed = hist.where(F.col("t").isNotNull()).select(F.col("t").alias("value"), "weight")
-    median = stats.values_at_ranks(timed, (0.5,)).first()["value"]
-    k = totals["timed"] + (totals["untimed"] if median is not None else 0)
-    moved = hist.where(F.col("complete")).select(
-        F.coalesce(F.col("t"), F.lit(median).cast("long")).alias("value"), "weight"
-    ).where(F.col("value").isNotNull())
-    q = {r["probability"]: r["value"] for r in stats.values_at_ranks(moved, (0.25, 0.75)).collect()}
+def exact_statistics(typed: DataFrame, multiplier: float = 1.5,
+                     shift: int = stats.DEFAULT_SHIFT) -> CleaningStatistics:
+    """Exact median, quartiles and fences in two passes over the log.
+
+    Pass 1 counts rows per (time bucket, complete); it locates the bucket
+    of the median and, since every imputed time lands in that bucket, the
+    buckets of both quartiles too. Pass 2 counts rows per second inside
+    those (at most three) buckets only. Both passes shuffle small summaries,
+    never the rows.
+    """
+    spark = typed.sparkSession
+    bucket = F.shiftright("t", shift)
+    coarse = typed.groupBy(bucket.alias("bucket"), "complete").agg(
+        F.count(F.lit(1)).alias("weight")).persist()
+    try:
+        has_t = F.col("bucket").isNotNull()
+        totals = coarse.agg(
+            F.coalesce(F.sum(F.when(has_t, F.col("weight"))), F.lit(0)).alias("n"),
+            F.coalesce(F.sum(F.when(F.col("complete") & has_t, F.col("weight"))), F.lit(0)).alias("timed"),
+            F.coalesce(F.sum(F.when(F.col("complete") & ~has_t, F.col("weight"))), F.lit(0)).alias("untimed"),
+        ).first()
+        timed = coarse.where(has_t).groupBy("bucket").agg(F.sum("weight").alias("weight"))
+        med = [r.asDict() for r in stats.locate_buckets(timed, (0.5,)).collect()]
+        if not med:
+            return CleaningStatistics(totals["n"], None, 0, None, None, None, None)
+        moved = literal_rows(spark, [{"bucket": med[0]["bucket"], "weight": totals["untimed"]}],
+                             (("bucket", "bigint"), ("weight", "bigint")))
+        qcoarse = (coarse.where(F.col("complete") & has_t).select("bucket", "weight")
+                   .unionByName(moved).groupBy("bucket").agg(F.sum("weight").alias("weight")))
+        quart = [r.asDict() for r in stats.locate_buckets(qcoarse, (0.25, 0.75)).collect()]
+    finally:
+        coarse.unpersist()
+
+    buckets = sorted({med[0]["bucket"]} | {r["bucket"] for r in quart})
+    fine = (typed.where(bucket.isin(buckets)).groupBy(F.col("t").alias("value"), "complete")
+            .agg(F.count(F.lit(1)).alias("weight")).persist())
+    try:
+        chosen_m = literal_rows(spark, med, stats.CHOSEN_SCHEMA)
+        median = stats.locate_values(fine.select("value", "weight"), chosen_m, shift).first()["value"]
+        imputed = literal_rows(spark, [{"value": median, "weight": totals["untimed"]}],
+                               (("value", "bigint"), ("weight", "bigint")))
+        qfine = fine.where(F.col("complete")).select("value", "weight").unionByName(imputed)
+        chosen_q = literal_rows(spark, quart, stats.CHOSEN_SCHEMA)
+        q = {r["probability"]: r["value"] for r in stats.locate_values(qfine, chosen_q, shift).collect()}
+    finally:
+        fine.unpersist()
     q1, q3 = q.get(0.25), q.get(0.75)
     low, high = _fences(q1, q3, multiplier)
+    k = totals["timed"] + totals["untimed"]
     return CleaningStatistics(totals["n"], median, k, q1, q3, low, high)
 
 
@@ -138,9 +169,10 @@ class CleaningRun:
         return F.coalesce(F.col("t"), F.lit(self.stats.median).cast("long"))
 
     def inside_fences(self) -> Column:
+        """Whether the cleaned time lies within the fences, both inclusive."""
         if self.stats.low is None:
             return F.lit(False)
-        return self.cleaned_time().between(F.lit(self.stats.low), F.lit(self.stats.high))
+        return within(self.cleaned_time(), self.stats.low, self.stats.high)
 
     def _fixed(self, df: DataFrame) -> DataFrame:
         if isinstance(self.fixes, DataFrame):
