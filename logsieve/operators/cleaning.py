@@ -19,7 +19,7 @@ from logsieve.plans.joins import broadcast_if_small
 
 # The one correction the original cleaning applies: a device-type typo with
 # a precomposed e-acute (U+00E9), replaced by exact whole-value match.
-DEVICE_TYPO_FIX = {"désktop": "desktop"}
+DEVICE_TYPO_FIX = {"d\u00e9sktop": "desktop"}
 
 
 def _is_float(df: DataFrame, column: str) -> bool:

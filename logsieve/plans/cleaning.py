@@ -204,9 +204,14 @@ class CleaningRun:
         return dropped.select(*keep, reason.alias("reason"), F.col("t").isNull().alias("time_imputed"))
 
     def audit(self, time_column: str = "timestamp") -> DataFrame:
-        """Rows in, rows out and values changed per cleaning step, in one aggregation."""
+        """Rows in, rows out and values changed per cleaning step, in one aggregation.
+
+        The fix step counts rows whose fixed column holds a mapped wrong value
+        (the single-column corrections; a fix table is not counted here).
+        """
         t_null = F.col("t").isNull()
-        wrong = F.col(self.fix_column) == F.lit("désktop")
+        mapping = self.fixes if isinstance(self.fixes, Mapping) else DEVICE_TYPO_FIX
+        wrong = F.col(self.fix_column).isin(list(mapping))
         has_median = F.lit(self.stats.median is not None)
         counts = self.typed.agg(
             F.count(F.lit(1)).alias("rows"),
