@@ -114,6 +114,10 @@ def range_filter(df: DataFrame, column: Column | str, low, high) -> DataFrame:
 def quantile_values(df: DataFrame, column: str, probabilities: Sequence[float],
                     relative_error: float = 0.0) -> list:
     """The quantiles of a column as Python values (None without any value)."""
+    if not relative_error:
+        found = stats.summary_quantiles(df, F.col(column), probabilities)
+        if found is not None:
+            return [found[float(p)] for p in probabilities]
     rows = stats.quantiles(df, column, probabilities, relative_error).collect()
     by_p = {r["probability"]: r["value"] for r in rows}
     return [by_p.get(float(p)) for p in probabilities]

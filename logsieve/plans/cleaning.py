@@ -19,6 +19,7 @@ numbers come back to the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -84,6 +85,62 @@ def exact_statistics(typed: DataFrame, multiplier: float = 1.5,
                      shift: int = stats.DEFAULT_SHIFT) -> CleaningStatistics:
     """Exact median, quartiles and fences in two passes over the log.
 
+    Pass 1 reads back one (bucket, complete, rows) triple per time bucket of
+    2**shift seconds; pass 2 the per-second counts inside the (at most
+    three) buckets that hold the median and the quartiles. Every imputed
+    time equals the median, so it lands in the median's bucket and the
+    quartile buckets are known after pass 1. The rank search over these
+    bounded summaries runs on the driver; when a summary is larger than
+    SUMMARY_LIMIT rows the search runs as Spark windows instead.
+    """
+    bucket = F.shiftright("t", shift)
+    coarse = (typed.groupBy(bucket.alias("b"), "complete").agg(F.count(F.lit(1)).alias("w"))
+              .limit(stats.SUMMARY_LIMIT + 1).collect())
+    if len(coarse) > stats.SUMMARY_LIMIT:
+        return distributed_exact_statistics(typed, multiplier, shift)
+    n = sum(r["w"] for r in coarse if r["b"] is not None)
+    untimed = sum(r["w"] for r in coarse if r["b"] is None and r["complete"])
+    timed = sum(r["w"] for r in coarse if r["b"] is not None and r["complete"])
+    if n == 0:
+        return CleaningStatistics(0, None, 0, None, None, None, None)
+    all_buckets: dict[int, int] = {}
+    complete_buckets: dict[int, int] = {}
+    for r in coarse:
+        if r["b"] is None:
+            continue
+        all_buckets[r["b"]] = all_buckets.get(r["b"], 0) + r["w"]
+        if r["complete"]:
+            complete_buckets[r["b"]] = complete_buckets.get(r["b"], 0) + r["w"]
+    bm, rest_m = stats.rank_position(sorted(all_buckets.items()), math.ceil(n / 2))
+    complete_buckets[bm] = complete_buckets.get(bm, 0) + untimed
+    k = timed + untimed
+    ordered = sorted(complete_buckets.items())
+    b1, rest_1 = stats.rank_position(ordered, math.ceil(k / 4))
+    b3, rest_3 = stats.rank_position(ordered, math.ceil(3 * k / 4))
+
+    fine = (typed.where(bucket.isin(sorted({bm, b1, b3}))).groupBy("t", "complete")
+            .agg(F.count(F.lit(1)).alias("w")).collect())
+
+    def value_in(b, rest, extra=None, complete_only=False):
+        counts: dict[int, int] = {}
+        for r in fine:
+            if r["t"] >> shift == b and (r["complete"] or not complete_only):
+                counts[r["t"]] = counts.get(r["t"], 0) + r["w"]
+        if extra is not None and extra[0] >> shift == b:
+            counts[extra[0]] = counts.get(extra[0], 0) + extra[1]
+        return stats.rank_position(sorted(counts.items()), rest)[0]
+
+    median = value_in(bm, rest_m)
+    q1 = value_in(b1, rest_1, (median, untimed), complete_only=True)
+    q3 = value_in(b3, rest_3, (median, untimed), complete_only=True)
+    low, high = _fences(q1, q3, multiplier)
+    return CleaningStatistics(n, median, k, q1, q3, low, high)
+
+
+def distributed_exact_statistics(typed: DataFrame, multiplier: float = 1.5,
+                                 shift: int = stats.DEFAULT_SHIFT) -> CleaningStatistics:
+    """Exact median, quartiles and fences with the rank search in Spark windows.
+
     Pass 1 counts rows per (time bucket, complete); it locates the bucket
     of the median and, since every imputed time lands in that bucket, the
     buckets of both quartiles too. Pass 2 counts rows per second inside

@@ -1,8 +1,7 @@
 """Action counts and top actions per calendar period of the cleaned log.
 
-Counts are taken once per UTC hour; days, Monday-based weeks and months
-are unions of whole hours, so they are rolled up from the hourly counts
-instead of rescanning the rows.
+Periods are UTC calendar hours, days, weeks starting Monday 00:00, and
+months.
 """
 
 from __future__ import annotations
@@ -18,29 +17,21 @@ from logsieve.operators.ranking import ACTION_KEYS, GROUP_KEYS, top_k_per_group
 PERIODS = ("hour", "day", "week", "month")
 
 
-def hourly_counts(events: DataFrame, time_seconds: str = "clean_t") -> DataFrame:
-    """Rows per (hour start in epoch seconds, user, action, source, device)."""
-    hour = period_start_seconds(F.col(time_seconds), "hour").alias("hour_start")
-    return events.groupBy(hour, *ACTION_KEYS).agg(F.count(F.lit(1)).alias("action_count"))
-
-
 def counts_by_period(events: DataFrame, periods: Sequence[str] = PERIODS,
                      time_seconds: str = "clean_t") -> DataFrame:
-    """(period, period_start, user_id, source, device_type, action, action_count)."""
-    hourly = hourly_counts(events, time_seconds)
-    parts = []
-    for period in periods:
-        start = period_start_seconds(F.col("hour_start"), period)
-        rolled = hourly.groupBy(start.alias("start"), *ACTION_KEYS).agg(
-            F.sum("action_count").alias("action_count"))
-        parts.append(rolled.select(F.lit(period).alias("period"),
-                                   seconds_to_timestamp(F.col("start")).alias("period_start"),
-                                   "user_id", "source", "device_type", "action",
-                                   F.col("action_count").cast("long")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """(period, period_start, user_id, source, device_type, action, action_count).
+
+    Each row is expanded into its hour, day, week and month before a single
+    aggregation; map-side combining folds the copies, so one shuffle of
+    partial counts serves all periods.
+    """
+    t = F.col(time_seconds)
+    spans = F.array(*[F.struct(F.lit(p).alias("period"), period_start_seconds(t, p).alias("start"))
+                      for p in periods])
+    expanded = events.select(F.inline(spans), *ACTION_KEYS)
+    counts = expanded.groupBy("period", "start", *ACTION_KEYS).agg(F.count(F.lit(1)).alias("action_count"))
+    return counts.select("period", seconds_to_timestamp(F.col("start")).alias("period_start"),
+                         "user_id", "source", "device_type", "action", "action_count")
 
 
 def top_actions_by_period(events: DataFrame, k: int = 3, periods: Sequence[str] = PERIODS,

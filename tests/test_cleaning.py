@@ -141,3 +141,21 @@ def test_exact_quantiles_brute_force(spark, shift):
         assert got[p] == known[math.ceil(p * len(known)) - 1]
     empty = spark.createDataFrame([(None,)], "v long")
     assert [r["value"] for r in stats.exact_quantiles(empty, "v", (0.5,)).collect()] == [None]
+
+
+def test_distributed_statistics_agree_with_driver_search(spark, monkeypatch):
+    import random
+    from logsieve.operators import stats
+    from logsieve.plans import cleaning as plan
+    rnd = random.Random(11)
+    times = [rnd.choice([None] + list(range(10**6, 10**6 + 300_000, 997))) for _ in range(400)] + [7, 4 * 10**9]
+    actions = [rnd.choice(["view", None]) for _ in times]
+    raw = spark.createDataFrame([("u", text(t), a, "app", "desktop") for t, a in zip(times, actions)], SCHEMA)
+    typed = plan.typed_log(raw)
+    on_driver = plan.exact_statistics(typed)
+    assert plan.distributed_exact_statistics(typed) == on_driver
+    monkeypatch.setattr(stats, "SUMMARY_LIMIT", 0)
+    assert plan.exact_statistics(typed) == on_driver
+    values = spark.createDataFrame([(t,) for t in times], "v long")
+    assert [r["value"] for r in stats.exact_quantiles(values, "v", (0.25, 0.5, 0.75)).collect()] == \
+        [r["value"] for r in stats.values_at_ranks(stats.histogram(values, "v"), (0.25, 0.5, 0.75)).collect()]
