@@ -410,3 +410,10 @@ def upsert_action_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     incremental.upsert_new_deliveries(tables.landed_files(spark, folder),
                                       tables.interaction_log(spark, folder), table)
     return incremental.current_counts(spark, table)
+
+
+def predict_device_type_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored log with missing device types predicted instead of the rows dropped."""
+    from logsieve.operators.predict import predict_missing
+
+    return predict_missing(tables.interaction_log(spark, folder))
