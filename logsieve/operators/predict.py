@@ -49,11 +49,18 @@ def _mask(names: list[str] | tuple[str, ...] = FEATURES) -> Column:
 
 
 def fit(training: DataFrame, label: str = "device_type") -> tuple[DataFrame, DataFrame, dict[str, int]]:
-    """Count tables of the model: (priors, feature counts, distinct values per feature)."""
+    """Count tables of the model: (priors, feature counts, distinct values per feature).
+
+    One pass over the training rows builds the feature counts, which are
+    persisted (one row per feature value and label, far fewer than rows).
+    Every training row has a source, so the priors are the source counts
+    summed per label.
+    """
     rows = _features(training).where(F.col(label).isNotNull()).withColumnRenamed(label, "label")
-    priors = rows.groupBy("label").agg(F.count(F.lit(1)).alias("n_d"))
     counts = _stacked(rows, ["label"]).groupBy("feature", "value", "label").agg(
-        F.count(F.lit(1)).alias("n_fd"))
+        F.count(F.lit(1)).alias("n_fd")).persist()
+    priors = counts.where(F.col("feature") == "source").groupBy("label").agg(
+        F.sum("n_fd").alias("n_d"))
     distinct = {r["feature"]: r["v"] for r in counts.groupBy("feature").agg(
         F.countDistinct("value").alias("v")).collect()}
     return priors, counts, {f: distinct.get(f, 0) for f in FEATURES}

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logsieve.functions.times import parse_timestamp, to_epoch_seconds
 from logsieve.operators.ranking import top_k_per_group
+from logsieve.operators.stats import literal_rows
 from logsieve.sources import csv_text
 
 KEYS = ("user_id", "action", "source", "device_type")
@@ -99,57 +100,81 @@ def latest_top(spark: SparkSession, out: str) -> DataFrame:
 
 # -- hourly windows with a watermark and a late-row side output -----------------------------
 
-def start_windowed_counts(stream: DataFrame, out: str, checkpoint: str, low: int, high: int,
-                          delay_seconds: int = 3600, window_seconds: int = 3600,
+def _read_seen(spark: SparkSession, out: str, batch_id: int) -> tuple[int | None, str | None]:
+    """Greatest used time and open-window folder committed before batch_id (None if none)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{out}/state")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None, None
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and int(name.split("=", 1)[1]) < batch_id and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "seen/_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    if not ids:
+        return None, None
+    last = _batch_dir(f"{out}/state", max(ids))
+    return spark.read.parquet(f"{last}/seen").first()["seen"], f"{last}/open"
+
+
+def start_windowed_counts(stream: DataFrame, manifest: DataFrame, out: str, checkpoint: str,
+                          low: int, high: int, delay_seconds: int = 3600, window_seconds: int = 3600,
                           available_now: bool = True) -> StreamingQuery:
-    """Hourly event-time counts per action with a watermark and late rows kept aside.
+    """Hourly event-time counts per action with a per-delivery watermark and late rows kept aside.
 
     Used rows have an action and a whole-second time within [low, high].
-    Before each micro-batch the watermark is the greatest time of all
-    earlier used rows minus the delay; a row whose window ends at or before
-    it is late and goes to ``out/late``. Windows are emitted to
-    ``out/emitted`` once the watermark passes their end; open windows and
-    the greatest time seen are kept per batch in ``out/state``.
+    Deliveries are taken in arrival order (``manifest``: file_id,
+    received_at); before each delivery the watermark is the greatest time
+    of the used rows of all earlier deliveries minus the delay, and a row
+    whose window ends at or before it is late and goes to ``out/late``. A
+    micro-batch may hold several deliveries: their watermarks are computed
+    inside the batch from the arrival order, so the result does not depend
+    on how deliveries are grouped. Windows are emitted to ``out/emitted``
+    once the watermark passes their end; open windows and the greatest
+    time seen are kept per micro-batch in ``out/state``.
     """
     t = to_epoch_seconds(parse_timestamp(F.col("timestamp")))
     used = (stream.withColumn("t", t)
             .where(F.col("action").isNotNull() & F.col("t").between(low, high)))
+    arrivals = manifest.select("file_id", "received_at")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _previous_state(spark, out, batch_id)
-        seen = previous["seen"] if previous else None
-        watermark = None if seen is None else seen - delay_seconds
-        start = F.col("t") - F.pmod(F.col("t"), F.lit(window_seconds))
-        rows = batch.withColumn("window_start", start).cache()
+        seen, open_path = _read_seen(spark, out, batch_id)
+        rows = batch.withColumn("window_start", F.col("t") - F.pmod(F.col("t"), F.lit(window_seconds)))
+        per_delivery = rows.groupBy("file_id").agg(F.max("t").alias("mx"))
+        order = Window.orderBy("received_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
+        marks = (per_delivery.join(arrivals, "file_id")
+                 .select("file_id", "mx", F.max("mx").over(order).alias("earlier")))
+        mark = F.greatest(F.col("earlier"), F.lit(seen).cast("long")) - F.lit(delay_seconds)
+        marks = marks.select("file_id", "mx", mark.alias("watermark")).persist()
         try:
-            late_cond = (F.lit(False) if watermark is None
-                         else (F.col("window_start") + window_seconds) <= F.lit(watermark))
-            rows.where(late_cond).drop("window_start").write.mode("overwrite").parquet(
+            batch_max = marks.agg(F.max("mx")).first()[0]
+            tagged = rows.join(F.broadcast(marks.select("file_id", "watermark")), "file_id")
+            is_late = F.coalesce((F.col("window_start") + window_seconds) <= F.col("watermark"), F.lit(False))
+            tagged.where(is_late).drop("window_start", "watermark").write.mode("overwrite").parquet(
                 _batch_dir(f"{out}/late", batch_id))
-            fresh = rows.where(~late_cond).groupBy("window_start", "action").agg(
+            fresh = tagged.where(~is_late).groupBy("window_start", "action").agg(
                 F.count(F.lit(1)).alias("event_count"))
-            batch_max = rows.agg(F.max("t")).first()[0]
         finally:
-            rows.unpersist()
+            marks.unpersist()
         known = [v for v in (seen, batch_max) if v is not None]
         new_seen = max(known) if known else None
-        open_windows = fresh
-        if previous:
-            old = spark.read.parquet(previous["open"])
-            open_windows = old.unionByName(fresh).groupBy("window_start", "action").agg(
+        windows = fresh
+        if open_path is not None:
+            windows = spark.read.parquet(open_path).unionByName(fresh).groupBy("window_start", "action").agg(
                 F.sum("event_count").alias("event_count"))
-        new_mark = None if new_seen is None else new_seen - delay_seconds
-        closed = (F.lit(False) if new_mark is None
-                  else (F.col("window_start") + window_seconds) <= F.lit(new_mark))
-        open_windows = open_windows.cache()
+        closed = (F.lit(False) if new_seen is None
+                  else (F.col("window_start") + window_seconds) <= F.lit(new_seen - delay_seconds))
+        windows = windows.persist()
         try:
-            open_windows.where(closed).write.mode("overwrite").parquet(_batch_dir(f"{out}/emitted", batch_id))
-            open_windows.where(~closed).write.mode("overwrite").parquet(
-                _batch_dir(f"{out}/state", batch_id) + "/open")
+            windows.where(closed).write.mode("overwrite").parquet(_batch_dir(f"{out}/emitted", batch_id))
+            windows.where(~closed).write.mode("overwrite").parquet(_batch_dir(f"{out}/state", batch_id) + "/open")
         finally:
-            open_windows.unpersist()
-        spark.createDataFrame([(new_seen,)], "seen bigint").write.mode("overwrite").parquet(
+            windows.unpersist()
+        literal_rows(spark, [{"seen": new_seen}], (("seen", "bigint"),)).write.mode("overwrite").parquet(
             _batch_dir(f"{out}/state", batch_id) + "/seen")
 
     writer = used.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -157,32 +182,12 @@ def start_windowed_counts(stream: DataFrame, out: str, checkpoint: str, low: int
     return writer.start()
 
 
-def _previous_state(spark: SparkSession, out: str, batch_id: int) -> dict | None:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{out}/state")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "seen/_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    ids = [i for i in ids if i < batch_id]
-    if not ids:
-        return None
-    last = _batch_dir(f"{out}/state", max(ids))
-    seen = spark.read.parquet(f"{last}/seen").first()["seen"]
-    return {"seen": seen, "open": f"{last}/open"}
-
-
 def windowed_result(spark: SparkSession, out: str, window_seconds: int = 3600) -> DataFrame:
     """Every window with kept rows: emitted ones plus those still open at the end."""
     emitted = spark.read.parquet(f"{out}/emitted").select("window_start", "action", "event_count")
-    last = _previous_state(spark, out, 1 << 62)
-    if last:
-        emitted = emitted.unionByName(spark.read.parquet(last["open"]))
+    _, open_path = _read_seen(spark, out, 1 << 62)
+    if open_path is not None:
+        emitted = emitted.unionByName(spark.read.parquet(open_path))
     return emitted.select(
         F.timestamp_seconds("window_start").alias("window_start"),
         F.timestamp_seconds(F.col("window_start") + window_seconds).alias("window_end"),
