@@ -159,3 +159,19 @@ def test_distributed_statistics_agree_with_driver_search(spark, monkeypatch):
     values = spark.createDataFrame([(t,) for t in times], "v long")
     assert [r["value"] for r in stats.exact_quantiles(values, "v", (0.25, 0.5, 0.75)).collect()] == \
         [r["value"] for r in stats.values_at_ranks(stats.histogram(values, "v"), (0.25, 0.5, 0.75)).collect()]
+
+
+def test_sketch_quantiles_within_rank_error_on_the_log(spark, data_dir):
+    from logsieve import jobs
+    folder = f"{data_dir}/sf0.01"
+    exact_t = sorted(r["t"] for r in jobs._with_t(jobs.tables.interaction_log(spark, folder))
+                     .select(F.col("__t").alias("t")).where("t is not null").collect())
+    n = len(exact_t)
+    import bisect
+    import math
+    for r in jobs.quantiles_approx_job(spark, folder).collect():
+        target = math.ceil(r["probability"] * n)
+        first = bisect.bisect_left(exact_t, r["value"]) + 1
+        last = bisect.bisect_right(exact_t, r["value"])
+        assert first <= last, "an observed value"
+        assert min(abs(target - first), abs(target - last)) <= 0.01 * n or first <= target <= last
