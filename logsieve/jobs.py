@@ -333,9 +333,13 @@ def validate_log_files_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_csv_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that staging does not turn into rows, with the reason."""
-    lines, files = _csv_inputs(spark, folder)
-    return csv_text.quarantined_lines(lines, files)
+    """Stage the CSV text files and return the lines kept aside, with the reason.
+
+    The quarantined lines are written beside the staged table.
+    """
+    out = work_folder(spark, "csv_stage")
+    stage_csv(spark, folder, out)
+    return read_parquet(spark, f"{out}/quarantine")
 
 
 def stage_csv(spark: SparkSession, folder: str, out: str) -> DataFrame:
