@@ -112,8 +112,12 @@ def exact_statistics(typed: DataFrame, multiplier: float = 1.5,
         if r["complete"]:
             complete_buckets[r["b"]] = complete_buckets.get(r["b"], 0) + r["w"]
     bm, rest_m = stats.rank_position(sorted(all_buckets.items()), math.ceil(n / 2))
-    complete_buckets[bm] = complete_buckets.get(bm, 0) + untimed
     k = timed + untimed
+    if k == 0:
+        fine_m = (typed.where(bucket == F.lit(bm)).groupBy("t").agg(F.count(F.lit(1)).alias("w")).collect())
+        median = stats.rank_position(sorted((r["t"], r["w"]) for r in fine_m), rest_m)[0]
+        return CleaningStatistics(n, median, 0, None, None, None, None)
+    complete_buckets[bm] = complete_buckets.get(bm, 0) + untimed
     ordered = sorted(complete_buckets.items())
     b1, rest_1 = stats.rank_position(ordered, math.ceil(k / 4))
     b3, rest_3 = stats.rank_position(ordered, math.ceil(3 * k / 4))

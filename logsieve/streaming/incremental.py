@@ -9,7 +9,7 @@ the same deliveries again; a committed delivery is never processed twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.functions.times import parse_timestamp
@@ -77,8 +77,8 @@ def upsert_new_deliveries(files: DataFrame, log: DataFrame, table: str,
         complete = F.lit(True)
         for k in KEYS:
             complete = complete & F.col(k).isNotNull()
-        per_delivery = (log.where(complete).groupBy("file_id", *KEYS).agg(F.count(F.lit(1)).alias("n"))
-                        .join(taken, "file_id"))
+        per_delivery = (log.where(complete).join(taken, "file_id")
+                        .groupBy("file_id", "received_at", *KEYS).agg(F.count(F.lit(1)).alias("n")))
         delta = per_delivery.groupBy(*KEYS).agg(
             F.sum("n").alias("added"),
             F.max_by("file_id", F.struct("received_at", "file_id")).alias("delta_last"))
@@ -91,9 +91,3 @@ def upsert_new_deliveries(files: DataFrame, log: DataFrame, table: str,
         return L.commit_batch(spark, table, merged, decided)
     finally:
         decided.unpersist()
-
-
-def deliveries_in_order(files: DataFrame, layout: str = "csv_rows") -> DataFrame:
-    """The manifest's deliveries of one layout with their arrival position (1, 2, ...)."""
-    order = Window.orderBy("received_at", "file_id")
-    return files.where(F.col("layout") == layout).withColumn("arrival", F.row_number().over(order))

@@ -175,3 +175,20 @@ def test_sketch_quantiles_within_rank_error_on_the_log(spark, data_dir):
         last = bisect.bisect_right(exact_t, r["value"])
         assert first <= last, "an observed value"
         assert min(abs(target - first), abs(target - last)) <= 0.01 * n or first <= target <= last
+
+
+def test_times_but_no_complete_row(spark):
+    raw = spark.createDataFrame([("7", text(t), None, "web", "mobile") for t in (10, 20, 30)], SCHEMA)
+    from logsieve.plans import cleaning as plan
+    typed = plan.typed_log(raw)
+    expected = plan.CleaningStatistics(3, 20, 0, None, None, None, None)
+    assert plan.exact_statistics(typed) == expected
+    assert plan.distributed_exact_statistics(typed) == expected
+    assert cleaning_run(raw).cleaned().count() == 0
+
+
+def test_spark_csv_reader_for_well_formed_files(spark, tmp_path):
+    from logsieve.sources.csv_text import read_csv_rows
+    (tmp_path / "a.csv").write_text("user_id,timestamp,action,source,device_type\n7,,view,web,\n", encoding="utf-8")
+    rows = [tuple(r) for r in read_csv_rows(spark, str(tmp_path)).collect()]
+    assert rows == [("7", None, "view", "web", None)]
