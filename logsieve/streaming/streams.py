@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logsieve.functions.times import parse_timestamp, to_epoch_seconds
-from logsieve.operators.ranking import top_k_per_group
 from logsieve.operators.stats import literal_rows
 from logsieve.sources import csv_text
 
@@ -56,24 +55,18 @@ def _complete(df: DataFrame) -> DataFrame:
     return df.where(cond)
 
 
-def start_action_counts(stream: DataFrame, out: str, checkpoint: str, k: int = 3,
+def start_action_counts(stream: DataFrame, out: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Running counts per (user, action, source, device), and each group's current top k.
+    """Running counts per (user, action, source, device) in Spark's state store.
 
-    Counts live in Spark's state store (restored from the checkpoint on
-    restart). Each micro-batch appends the updated totals to ``out/changes``
-    and the new top k of every group it touched to ``out/top``.
+    Counts are restored from the checkpoint on restart. Each micro-batch
+    appends the totals it updated to ``out/changes``; ``latest_counts``
+    reads the current table back.
     """
     counts = _complete(stream).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("action_count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(_batch_dir(f"{out}/changes", batch_id))
-        touched = batch.select(*GROUP).distinct()
-        totals = latest_counts(spark, out, upto=batch_id)
-        group_totals = totals.join(touched, list(GROUP), "left_semi")
-        top = top_k_per_group(group_totals, k)
-        top.write.mode("overwrite").parquet(_batch_dir(f"{out}/top", batch_id))
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -81,11 +74,59 @@ def start_action_counts(stream: DataFrame, out: str, checkpoint: str, k: int = 3
     return writer.start()
 
 
-def latest_counts(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame:
+TOP_SCHEMA = ("user_id string, source string, device_type string, top_action string, "
+              "action_count bigint, rank int")
+TOP_STATE_SCHEMA = "actions array<string>, counts array<bigint>"
+
+
+def _top_updater(k: int):
+    import pandas as pd
+
+    def update(key, batches, state):
+        counts: dict[str, int] = {}
+        if state.exists:
+            actions, values = state.get
+            counts = dict(zip(actions, values))
+        for pdf in batches:
+            for action, n in pdf["action"].value_counts().items():
+                counts[action] = counts.get(action, 0) + int(n)
+        state.update((list(counts), [int(v) for v in counts.values()]))
+        top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+        yield pd.DataFrame({
+            "user_id": [key[0]] * len(top), "source": [key[1]] * len(top),
+            "device_type": [key[2]] * len(top), "top_action": [a for a, _ in top],
+            "action_count": [int(c) for _, c in top], "rank": list(range(1, len(top) + 1))})
+
+    return update
+
+
+def start_top_actions(stream: DataFrame, out: str, checkpoint: str, k: int = 3,
+                      available_now: bool = True) -> StreamingQuery:
+    """Each group's current top k actions, re-emitted whenever the group changes.
+
+    A stateful operator keyed by (user, source, device) keeps that group's
+    count per action (a handful of entries) in the state store; each
+    micro-batch updates only the groups it touches and appends their new
+    top k, ties broken by action in code-point order, to ``out/top``.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    rows = _complete(stream).select(*GROUP, "action")
+    tops = rows.groupBy(*GROUP).applyInPandasWithState(
+        _top_updater(k), TOP_SCHEMA, TOP_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_dir(f"{out}/top", batch_id))
+
+    writer = (tops.writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def latest_counts(spark: SparkSession, out: str) -> DataFrame:
     """Current total per key: the value from the last batch that updated it."""
     changes = spark.read.parquet(f"{out}/changes")
-    if upto is not None:
-        changes = changes.where(F.col("batch_id") <= upto)
     latest = changes.groupBy(*KEYS).agg(F.max_by("action_count", "batch_id").alias("action_count"))
     return latest.select(*KEYS, F.col("action_count").cast("long"))
 
@@ -95,7 +136,7 @@ def latest_top(spark: SparkSession, out: str) -> DataFrame:
     top = spark.read.parquet(f"{out}/top")
     last = F.max("batch_id").over(Window.partitionBy(*GROUP))
     return (top.withColumn("__last", last).where(F.col("batch_id") == F.col("__last"))
-            .select(*GROUP, F.col("action").alias("top_action"), "action_count", "rank"))
+            .select(*GROUP, "top_action", "action_count", "rank"))
 
 
 # -- hourly windows with a watermark and a late-row side output -----------------------------
