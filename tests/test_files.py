@@ -23,3 +23,41 @@ def test_equal_or_nested_paths_are_rejected(paths):
 
 def test_separate_paths_pass():
     check_separate_paths(input="/a/b", staging="/a/bc", output="/a/d")
+
+
+def test_whole_job_rerun_gives_the_same_report(spark, small_tables, duck, tmp_path):
+    from logsieve import tables
+    from logsieve.plans.report import activity_report
+    from logsieve.plans.sql import reference_sql
+
+    raw = tables.raw_log(spark, small_tables)
+    first = sorted(tuple(r) for r in activity_report(
+        raw, str(tmp_path / "staged"), str(tmp_path / "report"), relative_error=0.0).collect())
+    again = sorted(tuple(r) for r in activity_report(
+        raw, str(tmp_path / "staged"), str(tmp_path / "report"), relative_error=0.0).collect())
+    assert first == again == sorted(duck.sql(reference_sql("activity_report_exact")).fetchall())
+    staged = read_parquet(spark, str(tmp_path / "staged"))
+    assert dict(staged.dtypes)["timestamp"] == "timestamp" and staged.count() == raw.count()
+
+
+def test_whole_job_rejects_nested_paths_before_writing(spark, small_tables, tmp_path):
+    from logsieve import tables
+    from logsieve.plans.report import activity_report
+
+    with pytest.raises(ValueError):
+        activity_report(tables.raw_log(spark, small_tables), str(tmp_path / "out"),
+                        str(tmp_path / "out" / "report"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_preview_reads_the_written_report(spark, tmp_path):
+    from logsieve.plans.report import preview_report
+
+    rows = [("10", "web", "desktop", "view", 1), ("1", "web", "desktop", "view", 2),
+            ("1", "app", "mobile", "click", 5), ("2", "web", "tablet", "share", 1)]
+    write_parquet(spark.createDataFrame(
+        rows, "user_id string, source string, device_type string, top_action string, action_count long"),
+        str(tmp_path / "report"))
+    got = [tuple(r) for r in preview_report(spark, str(tmp_path / "report"), n=3).collect()]
+    assert got == [(1, "1", "app", "mobile", "click", 5), (2, "1", "web", "desktop", "view", 2),
+                   (3, "10", "web", "desktop", "view", 1)]
