@@ -421,3 +421,19 @@ def predict_device_type_job(spark: SparkSession, folder: str) -> DataFrame:
     from logsieve.operators.predict import predict_missing
 
     return predict_missing(tables.interaction_log(spark, folder))
+
+
+def cleaning_statistics_approx_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The statistics of one cleaning run with sketch quantiles (rank error 0.01)."""
+    return cleaning_run(tables.raw_log(spark, folder), relative_error=0.01).statistics
+
+
+def activity_report_incremental_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact report over the incrementally staged table (each file name once)."""
+    from logsieve.streaming import incremental
+
+    table = f"{work_folder(spark, 'incremental_report')}/staged"
+    incremental.ingest_new_deliveries(tables.landed_files(spark, folder),
+                                      tables.interaction_log(spark, folder), table)
+    staged = incremental.staged_rows(spark, table).drop("file_id")
+    return report.activity_report_rows(staged, 0.0)

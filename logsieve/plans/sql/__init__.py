@@ -18,8 +18,17 @@ def _read(name: str) -> str:
 
 
 def reference_sql(name: str) -> str:
-    """The full reference query ``name``, fragments filled in."""
+    """The full reference query ``name``, fragments filled in.
+
+    ``typed_log_taken`` is the typed log restricted to the first delivery
+    (by arrival) of each row-file name.
+    """
     parts = {f: _read(f).strip() for f in FRAGMENTS}
+    parts["typed_log_taken"] = parts["typed_log"].replace(
+        "FROM interaction_log) l)",
+        "FROM interaction_log WHERE file_id IN (SELECT file_id FROM (SELECT file_id, row_number() OVER "
+        "(PARTITION BY file_name ORDER BY received_at, file_id) AS k FROM landed_files "
+        "WHERE layout = 'csv_rows') WHERE k = 1)) l)")
     return _read(name).format(**parts)
 
 

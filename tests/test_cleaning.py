@@ -192,3 +192,21 @@ def test_spark_csv_reader_for_well_formed_files(spark, tmp_path):
     (tmp_path / "a.csv").write_text("user_id,timestamp,action,source,device_type\n7,,view,web,\n", encoding="utf-8")
     rows = [tuple(r) for r in read_csv_rows(spark, str(tmp_path)).collect()]
     assert rows == [("7", None, "view", "web", None)]
+
+
+def test_sketch_cleaning_statistics_within_rank_bounds(spark, small_tables):
+    import bisect
+    import math
+    from logsieve import jobs
+    from logsieve.plans import cleaning as plan
+
+    raw = jobs.tables.raw_log(spark, small_tables)
+    exact = plan.exact_statistics(plan.typed_log(raw))
+    approx = jobs.cleaning_statistics_approx_job(spark, small_tables).first()
+    times = sorted(r["t"] for r in plan.typed_log(raw).where("t is not null").select("t").collect())
+    n = len(times)
+    first = bisect.bisect_left(times, approx["median"]) + 1
+    last = bisect.bisect_right(times, approx["median"])
+    target = math.ceil(n / 2)
+    assert first <= target + 0.01 * n and last >= target - 0.01 * n
+    assert (approx["n"], approx["k"]) == (exact.n, exact.k)
