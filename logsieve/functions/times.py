@@ -11,15 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted event-time spellings, once white space around them is removed:
-# a date yyyy-M-d, alone or followed by a space or 'T' and H:m:s, with an
-# optional fraction of 1 to 6 digits and an optional offset such as +02:00.
+# Accepted event-time spellings, white space around them allowed: a date
+# yyyy-M-d, alone or followed by a space or 'T' and H:m:s, with an optional
+# fraction of 1 to 6 digits and an optional offset such as +02:00.
 TIME_TEXT_PATTERN = (
-    r"^\d{4}-\d{1,2}-\d{1,2}"
-    r"(?:[ T]\d{1,2}:\d{1,2}:\d{1,2}(?:\.\d{1,6})?(?:[+-]\d{2}:\d{2})?)?$"
+    r"^\s*\d{4}-\d{1,2}-\d{1,2}"
+    r"(?:[ T]\d{1,2}:\d{1,2}:\d{1,2}(?:\.\d{1,6})?(?:[+-]\d{2}:\d{2})?)?\s*$"
 )
-# White space removed around event-time text before it is checked.
-WHITE_SPACE = " \t\n\r\f\u000b"
 
 UTC_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -37,6 +35,11 @@ def utc_instant(wall_clock: Column) -> Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), wall_clock))
 
 
+def _locate(needle: str, text: Column, start: Column | None = None) -> Column:
+    args = [F.lit(needle), text] + ([start] if start is not None else [])
+    return F.call_function("locate", *args)
+
+
 def parse_timestamp(text: Column | str) -> Column:
     """Parse event-time text into a timestamp; anything malformed gives NULL.
 
@@ -44,15 +47,16 @@ def parse_timestamp(text: Column | str) -> Column:
     such as dd/MM/yyyy, words and blanks all become NULL instead of failing
     the job. Text without an offset is read as UTC whatever the session
     time zone: it is cast to a zone-free time and placed on the UTC clock.
-    Text that passes the pattern has an offset exactly when it holds three
-    colons, so one pattern test and one cast are done per row.
+    Text that passes the pattern has an offset exactly when it holds a third
+    colon. Per row: one pattern test, up to three character searches and
+    one cast (casts trim surrounding white space themselves).
     """
-    s = F.btrim(_col(text), F.lit(WHITE_SPACE))
-    colons = F.length(s) - F.length(F.replace(s, F.lit(":"), F.lit("")))
-    with_offset = s.try_cast("timestamp")
-    without_offset = utc_instant(s.try_cast("timestamp_ntz"))
-    return F.when(s.rlike(TIME_TEXT_PATTERN),
-                  F.when(colons == 3, with_offset).otherwise(without_offset))
+    c = _col(text)
+    third_colon = _locate(":", c, _locate(":", c, _locate(":", c) + 1) + 1)
+    with_offset = c.try_cast("timestamp")
+    without_offset = utc_instant(c.try_cast("timestamp_ntz"))
+    return F.when(c.rlike(TIME_TEXT_PATTERN),
+                  F.when(third_colon > 0, with_offset).otherwise(without_offset))
 
 
 def to_epoch_seconds(ts: Column | str) -> Column:
