@@ -1,6 +1,6 @@
 """Event-time functions: lenient parsing, epoch seconds and UTC text.
 
-Every function here is a plain Column expression built from Spark's
+Every function here builds on Spark's
 built-in functions, so it runs inside whole-stage code generation and
 gives the same answer whatever the session time zone is: text without an
 offset is read as UTC, and formatting always writes UTC.
@@ -59,6 +59,20 @@ def parse_timestamp(text: Column | str) -> Column:
                   F.when(third_colon > 0, with_offset).otherwise(without_offset))
 
 
+def with_epoch_seconds(df, text_column: str, name: str = "t"):
+    """df with ``name``: the parsed time of ``text_column`` in whole epoch seconds.
+
+    The parse is the most expensive expression of a pass. Spark copies a
+    computed column into every filter it pushes below the projection, so a
+    filter and a later use would each parse the text. Producing the column
+    from a one-element generator keeps filters on it above the generator,
+    and the text is parsed once per row; filters on other columns are
+    still pushed down to the scan.
+    """
+    seconds = to_epoch_seconds(parse_timestamp(F.col(text_column)))
+    return df.select("*", F.inline(F.array(F.struct(seconds.alias(name)))))
+
+
 def to_epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds since 1970-01-01 UTC, fractions truncated toward zero."""
     return F.unix_timestamp(_col(ts))

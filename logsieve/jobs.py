@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve import tables
-from logsieve.functions.times import format_epoch_seconds, parse_timestamp, to_epoch_seconds
+from logsieve.functions.times import format_epoch_seconds, parse_timestamp, to_epoch_seconds, \
+    with_epoch_seconds
 from logsieve.operators import cleaning, quality, ranking, stats
 from logsieve.plans import periods, report
 from logsieve.plans.cleaning import cleaning_run
@@ -29,7 +30,7 @@ RANGE_HIGH = "2026-03-29 23:59:59"
 
 
 def _with_t(df: DataFrame) -> DataFrame:
-    return df.withColumn("__t", to_epoch_seconds(parse_timestamp(F.col("timestamp"))))
+    return with_epoch_seconds(df, "timestamp", "__t")
 
 
 def epoch_of(text: str) -> int:

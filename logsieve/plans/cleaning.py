@@ -26,8 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.functions.times import format_epoch_seconds, parse_timestamp, seconds_to_timestamp, \
-    to_epoch_seconds
+from logsieve.functions.times import format_epoch_seconds, seconds_to_timestamp, to_epoch_seconds, \
+    with_epoch_seconds
 from logsieve.operators import stats
 from logsieve.operators.stats import literal_rows
 from logsieve.operators.cleaning import DEVICE_TYPO_FIX, fix_values_from_table, replace_values, within
@@ -43,15 +43,14 @@ def typed_log(raw: DataFrame, time_column: str = "timestamp",
     The raw columns are kept unchanged. If the time column is already a
     timestamp it is not parsed again.
     """
-    tcol = F.col(time_column)
     if raw.schema[time_column].dataType.typeName() in ("timestamp", "timestamp_ntz"):
-        parsed = tcol
+        typed = raw.select("*", to_epoch_seconds(F.col(time_column)).alias("t"))
     else:
-        parsed = parse_timestamp(tcol)
+        typed = with_epoch_seconds(raw, time_column, "t")
     complete = F.lit(True)
     for c in required:
         complete = complete & F.col(c).isNotNull()
-    return raw.select("*", to_epoch_seconds(parsed).alias("t"), complete.alias("complete"))
+    return typed.withColumn("complete", complete)
 
 
 STATISTICS_SCHEMA = (("n", "bigint"), ("median", "bigint"), ("k", "bigint"), ("q1", "bigint"),

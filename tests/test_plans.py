@@ -31,3 +31,11 @@ def test_report_reads_only_needed_columns(spark, small_tables):
     df = jobs.count_and_rank_job(spark, small_tables)
     text = plan(df)
     assert "ReadSchema: struct<user_id:string,action:string,source:string,device_type:string>" in text
+
+
+def test_cleaning_parses_once_and_pushes_null_checks(spark, small_tables):
+    from logsieve.plans.cleaning import cleaning_run
+
+    text = plan(cleaning_run(tables.raw_log(spark, small_tables)).cleaned())
+    assert text.count("RLIKE(") == 1
+    assert "PushedFilters: [IsNotNull(user_id), IsNotNull(action), IsNotNull(source), IsNotNull(device_type)]" in text
