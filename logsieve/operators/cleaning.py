@@ -1,8 +1,9 @@
 """Row-level cleaning operators: fill, drop, correct, filter and de-outlier.
 
 Each takes a DataFrame and returns a DataFrame. Statistics that an operator
-needs (a median, quartiles) enter the plan as scalar subqueries, so nothing
-runs until the caller acts, and Spark computes each statistic once.
+needs (a median, quartiles) are computed first, from small distributed
+summaries, and enter the returned plan as literals, so the rows are read
+once more and never gathered.
 """
 
 from __future__ import annotations
