@@ -346,9 +346,14 @@ def quarantine_csv_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 def stage_csv(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Stage the landed CSV text files under out/: rows, rejected files, quarantined lines."""
     lines, files = _csv_inputs(spark, folder)
-    write_parquet(csv_text.stage_rows(csv_text.lines_to_rows(lines, files)), f"{out}/staged")
-    write_parquet(csv_text.rejected_files(lines, files), f"{out}/rejected_files")
-    write_parquet(csv_text.quarantined_lines(lines, files), f"{out}/quarantine")
+    headers = csv_text.file_headers(lines, files).persist()
+    try:
+        write_parquet(csv_text.stage_rows(csv_text.lines_to_rows(lines, files, headers=headers)),
+                      f"{out}/staged")
+        write_parquet(csv_text.rejected_files(lines, files, headers=headers), f"{out}/rejected_files")
+        write_parquet(csv_text.quarantined_lines(lines, files, headers=headers), f"{out}/quarantine")
+    finally:
+        headers.unpersist()
     return read_parquet(spark, f"{out}/staged")
 
 

@@ -81,14 +81,17 @@ def file_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def classified_lines(lines: DataFrame, files: DataFrame, max_broadcast_files: int = 1_000_000) -> DataFrame:
+def classified_lines(lines: DataFrame, files: DataFrame, max_broadcast_files: int = 1_000_000,
+                     headers: DataFrame | None = None) -> DataFrame:
     """Every line of the given files with its header and a kind.
 
     kind is 'header' (line 1), 'blank', 'header_repeat' or 'data'; the
     file's header and header_status come along. The per-file header table
+    (``file_headers``, which callers staging several outputs compute once)
     is broadcast only when the number of files is within the bound.
     """
-    headers = broadcast_if_small(file_headers(lines, files), max_broadcast_files)
+    headers = file_headers(lines, files) if headers is None else headers
+    headers = broadcast_if_small(headers, max_broadcast_files)
     text = without_line_end(F.col("line"))
     kind = (
         F.when(F.col("line_no") == 1, F.lit("header"))
@@ -113,9 +116,10 @@ def rows_from_lines(classified: DataFrame, columns: Sequence[str] = LOG_COLUMNS,
     return data.select(*lead, *out)
 
 
-def lines_to_rows(lines: DataFrame, files: DataFrame, keep_file_id: bool = False) -> DataFrame:
+def lines_to_rows(lines: DataFrame, files: DataFrame, keep_file_id: bool = False,
+                  headers: DataFrame | None = None) -> DataFrame:
     """Rows of all accepted CSV files (text columns exactly as unquoted)."""
-    return rows_from_lines(classified_lines(lines, files), keep_file_id=keep_file_id)
+    return rows_from_lines(classified_lines(lines, files, headers=headers), keep_file_id=keep_file_id)
 
 
 def stage_rows(rows: DataFrame) -> DataFrame:
@@ -142,18 +146,19 @@ def validate_files(lines: DataFrame, files: DataFrame) -> DataFrame:
           for n in ("data_lines", "blank_lines", "short_lines", "long_lines", "header_repeats")])
 
 
-def rejected_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+def rejected_files(lines: DataFrame, files: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Files rejected for their header: file_id, header (as read), header_status."""
-    return file_headers(lines, files).where(F.col("header_status") == "bad")
+    headers = file_headers(lines, files) if headers is None else headers
+    return headers.where(F.col("header_status") == "bad")
 
 
-def quarantined_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+def quarantined_lines(lines: DataFrame, files: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Lines that do not become rows, with the reason.
 
     All lines of a rejected file ('rejected_file'), and blank lines
     ('blank') and repeated headers ('header_repeat') of accepted files.
     """
-    c = classified_lines(lines, files)
+    c = classified_lines(lines, files, headers=headers)
     reason = (
         F.when(F.col("header_status") == "bad", F.lit("rejected_file"))
         .when(F.col("kind") == "blank", F.lit("blank"))
