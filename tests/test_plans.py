@@ -39,3 +39,9 @@ def test_cleaning_parses_once_and_pushes_null_checks(spark, small_tables):
     text = plan(cleaning_run(tables.raw_log(spark, small_tables)).cleaned())
     assert text.count("RLIKE(") == 1
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(action), IsNotNull(source), IsNotNull(device_type)]" in text
+
+
+def test_report_has_no_global_sort(spark, small_tables):
+    text = plan(jobs.activity_report_exact_rows_job(spark, small_tables))
+    assert "rangepartitioning" not in text.lower()
+    assert text.lower().count("exchange hashpartitioning") == 2
