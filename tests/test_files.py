@@ -61,3 +61,22 @@ def test_preview_reads_the_written_report(spark, tmp_path):
     got = [tuple(r) for r in preview_report(spark, str(tmp_path / "report"), n=3).collect()]
     assert got == [(1, "1", "app", "mobile", "click", 5), (2, "1", "web", "desktop", "view", 2),
                    (3, "10", "web", "desktop", "view", 1)]
+
+
+def test_command_line_report(spark, tmp_path, capsys):
+    from logsieve.__main__ import main
+
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    # Made-up log lines for the test.
+    (folder / "part1.csv").write_text(
+        "user_id,timestamp,action,source,device_type\n"
+        "1,2026-03-02 10:00:00,click,web,désktop\n"
+        "1,2026-03-02 10:05:00,click,web,desktop\n"
+        "1,2026-13-02 10:05:00,view,web,desktop\n"
+        "2,2026-03-02 11:00:00,view,app,\n", encoding="utf-8")
+    code = main(["report", "--input", str(folder), "--staging", str(tmp_path / "staged"),
+                 "--output", str(tmp_path / "report"), "--relative-error", "0"], spark=spark)
+    assert code == 0
+    printed = capsys.readouterr().out.strip().splitlines()
+    assert printed == ["1\t1\tweb\tdesktop\tclick\t2", "2\t1\tweb\tdesktop\tview\t1"]
