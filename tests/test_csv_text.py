@@ -1,6 +1,8 @@
 import csv
 import io
 
+import pytest
+
 from logsieve.sources import csv_text
 
 HEADER = "user_id,timestamp,action,source,device_type"
@@ -83,3 +85,49 @@ def test_read_text_files_round_trip(spark, tmp_path):
     lines, files = csv_text.read_text_files(spark, str(folder))
     got = sorted((tuple(r) for r in csv_text.lines_to_rows(lines, files).collect()), key=repr)
     assert got == brute_force_rows({k: FILES[k] for k in (1, 2, 3)})
+
+
+def brute_force_validation(files: dict[int, list[str]]):
+    """(header_status, data, blank, short, long, header repeats) per file by the same rules."""
+    names = ["user_id", "timestamp", "action", "source", "device_type"]
+    out = {}
+    for fid, content in files.items():
+        if not content:
+            out[fid] = ("bad", 0, 0, 0, 0, 0)
+            continue
+        header = content[0].removeprefix("\ufeff").removesuffix("\r")
+        cols = header.split(",")
+        status = "ok" if header == ",".join(names) else (
+            "reordered" if len(cols) == 5 and sorted(cols) == sorted(names) else "bad")
+        data = blank = short = long_ = repeats = 0
+        for line in content[1:]:
+            text = line.removesuffix("\r")
+            if text == "":
+                blank += 1
+            elif text == header:
+                repeats += 1
+            else:
+                data += 1
+                n = len(next(csv.reader(io.StringIO(text))))
+                short += n < 5
+                long_ += n > 5
+        out[fid] = (status, data, blank, short, long_, repeats)
+    return out
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_real_landed_files_match_python_csv(spark, data_dir, which):
+    from pyspark.sql import functions as F
+
+    from logsieve import tables
+
+    folder = f"{data_dir}/{which}"
+    files_df = tables.landed_files(spark, folder).where(F.col("layout") == "csv_text").select("file_id")
+    lines_df = tables.log_lines(spark, folder).join(files_df, "file_id")
+    content: dict[int, list[str]] = {r["file_id"]: [] for r in files_df.collect()}
+    for r in sorted(lines_df.collect(), key=lambda r: (r["file_id"], r["line_no"])):
+        content[r["file_id"]].append(r["line"])
+    got = sorted((tuple(r) for r in csv_text.lines_to_rows(lines_df, files_df).collect()), key=repr)
+    assert got == brute_force_rows(content)
+    checked = {r["file_id"]: tuple(r)[1:] for r in csv_text.validate_files(lines_df, files_df).collect()}
+    assert checked == brute_force_validation(content)
