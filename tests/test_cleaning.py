@@ -210,3 +210,42 @@ def test_sketch_cleaning_statistics_within_rank_bounds(spark, small_tables):
     target = math.ceil(n / 2)
     assert first <= target + 0.01 * n and last >= target - 0.01 * n
     assert (approx["n"], approx["k"]) == (exact.n, exact.k)
+
+
+def test_until_stable_matches_python_iteration(spark, small_tables):
+    import math
+    from logsieve import jobs
+
+    log = jobs._with_t(jobs.tables.interaction_log(spark, small_tables))
+    values = sorted(r["__t"] for r in log.select("__t").where("__t is not null").collect())
+    kept = values
+    while True:
+        k = len(kept)
+        q1, q3 = kept[math.ceil(k / 4) - 1], kept[math.ceil(3 * k / 4) - 1]
+        low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        survivors = [v for v in kept if low <= v <= high]
+        if len(survivors) == len(kept):
+            break
+        kept = survivors
+    got = jobs.remove_outliers_until_stable_job(spark, small_tables)
+    got_t = sorted(r["__t"] for r in jobs._with_t(got).select("__t").collect())
+    assert got_t == kept
+
+
+def test_sketch_quartiles_within_rank_bounds_of_the_imputed_times(spark, small_tables):
+    import bisect
+    import math
+    from logsieve import jobs
+    from logsieve.plans import cleaning as plan
+
+    raw = jobs.tables.raw_log(spark, small_tables)
+    st_ = plan.cleaning_run(raw, relative_error=0.01).stats
+    typed = plan.typed_log(raw).where("complete").select("t").collect()
+    moved = sorted(r["t"] if r["t"] is not None else st_.median for r in typed)
+    k = len(moved)
+    for p, value in ((0.25, st_.q1), (0.75, st_.q3)):
+        first = bisect.bisect_left(moved, value) + 1
+        last = bisect.bisect_right(moved, value)
+        target = math.ceil(p * k)
+        assert first <= last
+        assert first - 0.01 * k <= target <= last + 0.01 * k
