@@ -93,7 +93,9 @@ def predict_missing(log: DataFrame, label: str = "device_type",
     missing = missing.withColumn("mask", _mask())
 
     a = SMOOTHING
-    seen = (_stacked(missing, keys + ["mask"]).join(counts, ["feature", "value"])
+    # Feature counts grow with the users; broadcast them only when proven
+    # small, otherwise a shuffle join whose hot keys adaptive execution splits.
+    seen = (_stacked(missing, keys + ["mask"]).join(broadcast_if_small(counts), ["feature", "value"])
             .groupBy(*keys, "mask", "label").agg(
                 F.sum(F.log(F.col("n_fd") + F.lit(a)) - F.lit(math.log(a))).alias("bonus"))
             .join(priors, "label")
