@@ -21,17 +21,21 @@ def counts_by_period(events: DataFrame, periods: Sequence[str] = PERIODS,
                      time_seconds: str = "clean_t") -> DataFrame:
     """(period, period_start, user_id, source, device_type, action, action_count).
 
-    Each row is expanded into its hour, day, week and month before a single
-    aggregation; map-side combining folds the copies, so one shuffle of
-    partial counts serves all periods.
+    Rows are counted once per UTC hour; days, Monday weeks and months are
+    unions of whole hours, so each hourly count is expanded into its
+    periods and summed again. Expanding after the first aggregation keeps
+    the fourfold copy off the raw rows.
     """
-    t = F.col(time_seconds)
-    spans = F.array(*[F.struct(F.lit(p).alias("period"), period_start_seconds(t, p).alias("start"))
+    hour = period_start_seconds(F.col(time_seconds), "hour").alias("hour_start")
+    hourly = events.groupBy(hour, *ACTION_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    spans = F.array(*[F.struct(F.lit(p).alias("period"),
+                               period_start_seconds(F.col("hour_start"), p).alias("start"))
                       for p in periods])
-    expanded = events.select(F.inline(spans), *ACTION_KEYS)
-    counts = expanded.groupBy("period", "start", *ACTION_KEYS).agg(F.count(F.lit(1)).alias("action_count"))
+    counts = (hourly.select(F.inline(spans), *ACTION_KEYS, "n")
+              .groupBy("period", "start", *ACTION_KEYS).agg(F.sum("n").alias("action_count")))
     return counts.select("period", seconds_to_timestamp(F.col("start")).alias("period_start"),
-                         "user_id", "source", "device_type", "action", "action_count")
+                         "user_id", "source", "device_type", "action",
+                         F.col("action_count").cast("long"))
 
 
 def top_actions_by_period(events: DataFrame, k: int = 3, periods: Sequence[str] = PERIODS,
