@@ -168,12 +168,10 @@ def stage_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_rejected_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows cleaning drops, with the reason, written beside the cleaned log."""
+    """Rows cleaning drops, with the reason, written beside the cleaned log in the same pass."""
     run = cleaning_run(tables.interaction_log(spark, folder))
-    out = work_folder(spark, "cleaned")
-    write_parquet(run.cleaned("text"), f"{out}/cleaned_log")
-    write_parquet(run.quarantine(), f"{out}/quarantine")
-    return read_parquet(spark, f"{out}/quarantine")
+    _, quarantine = run.write_outcomes(f"{work_folder(spark, 'cleaned')}/outcomes")
+    return quarantine
 
 
 def dropped_users_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -263,6 +263,39 @@ class CleaningRun:
         dropped = self.typed.where(~(F.col("complete") & self.inside_fences()))
         return dropped.select(*keep, reason.alias("reason"), F.col("t").isNull().alias("time_imputed"))
 
+    def write_outcomes(self, folder: str) -> tuple[DataFrame, DataFrame]:
+        """Write the cleaned log and the quarantine in one pass; return both, read back.
+
+        Every row goes to ``folder/outcome=cleaned`` or
+        ``folder/outcome=quarantine`` of one Parquet table, so the log is
+        read and parsed once for both outputs. Quarantined rows keep their
+        raw values; cleaned rows carry the cleaned time and corrected values.
+        """
+        raw = ("action", "source", "device_type")
+        kept = F.col("complete") & self.inside_fences()
+        flagged = self.typed.select("*", kept.alias("__kept"),
+                                    *[F.col(c).alias(f"__raw_{c}") for c in raw])
+        fixed = self._fixed(flagged)
+        reason = F.when(~F.col("complete"), F.lit("incomplete")).otherwise(F.lit("outlier"))
+        rows = fixed.select(
+            F.when(F.col("__kept"), F.lit("cleaned")).otherwise(F.lit("quarantine")).alias("outcome"),
+            "file_id", "user_id", F.col("timestamp").alias("raw_timestamp"),
+            *[F.col(f"__raw_{c}").alias(f"raw_{c}") for c in raw],
+            F.when(F.col("__kept"), format_epoch_seconds(self.cleaned_time())).alias("clean_timestamp"),
+            *[F.when(F.col("__kept"), F.col(c)).alias(f"clean_{c}") for c in raw],
+            F.when(~F.col("__kept"), reason).alias("reason"),
+            F.when(~F.col("__kept"), F.col("t").isNull()).alias("time_imputed"))
+        rows.write.mode("overwrite").partitionBy("outcome").parquet(folder)
+        spark = self.typed.sparkSession
+        both = spark.read.parquet(folder)
+        cleaned = both.where(F.col("outcome") == "cleaned").select(
+            "user_id", F.col("clean_timestamp").alias("timestamp"),
+            *[F.col(f"clean_{c}").alias(c) for c in raw])
+        quarantine = both.where(F.col("outcome") == "quarantine").select(
+            "file_id", "user_id", F.col("raw_timestamp").alias("timestamp"),
+            *[F.col(f"raw_{c}").alias(c) for c in raw], "reason", "time_imputed")
+        return cleaned, quarantine
+
     def audit(self, time_column: str = "timestamp") -> DataFrame:
         """Rows in, rows out and values changed per cleaning step, in one aggregation.
 

@@ -249,3 +249,13 @@ def test_sketch_quartiles_within_rank_bounds_of_the_imputed_times(spark, small_t
         target = math.ceil(p * k)
         assert first <= last
         assert first - 0.01 * k <= target <= last + 0.01 * k
+
+
+def test_outcomes_written_in_one_pass_split_every_row(spark, small_tables, tmp_path):
+    from logsieve import jobs
+
+    run = cleaning_run(jobs.tables.interaction_log(spark, small_tables))
+    cleaned, quarantine = run.write_outcomes(str(tmp_path / "outcomes"))
+    assert sorted(map(tuple, cleaned.collect())) == sorted(map(tuple, run.cleaned().collect()))
+    assert sorted(map(tuple, quarantine.collect()), key=repr) == sorted(map(tuple, run.quarantine().collect()), key=repr)
+    assert cleaned.count() + quarantine.count() == run.typed.count()
