@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsieve.operators import stats
-from logsieve.plans.joins import broadcast_if_small
 
 # The one correction the original cleaning applies: a device-type typo with
 # a precomposed e-acute (U+00E9), replaced by exact whole-value match.
@@ -83,12 +82,14 @@ def fix_values_from_table(df: DataFrame, fixes: DataFrame,
     best = fixes.groupBy("column_name", "wrong_value").agg(
         F.min_by("right_value", "fix_id").alias("right_value")
     )
+    # One size check covers every per-column lookup cut from the table.
+    small = best.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
     out = df
     for i, c in enumerate(columns):
         key, rep = f"__fix_key_{i}", f"__fix_value_{i}"
         lookup = best.where(F.col("column_name") == c).select(
             F.col("wrong_value").alias(key), F.col("right_value").alias(rep))
-        lookup = broadcast_if_small(lookup, max_broadcast_rows)
+        lookup = F.broadcast(lookup) if small else lookup
         out = (out.join(lookup, F.col(c) == F.col(key), "left")
                .withColumn(c, F.coalesce(F.col(rep), F.col(c))).drop(key, rep))
     return out.select(*df.columns)
