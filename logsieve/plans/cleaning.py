@@ -299,14 +299,23 @@ class CleaningRun:
     def audit(self, time_column: str = "timestamp") -> DataFrame:
         """Rows in, rows out and values changed per cleaning step, in one aggregation.
 
-        The fix step counts rows whose fixed column holds a mapped wrong value
-        (the single-column corrections; a fix table is not counted here).
+        The fix step counts complete rows in which the corrections change at
+        least one value (the single device typo, a mapping, or a fix table).
         """
         t_null = F.col("t").isNull()
-        mapping = self.fixes if isinstance(self.fixes, Mapping) else DEVICE_TYPO_FIX
-        wrong = F.col(self.fix_column).isin(list(mapping))
         has_median = F.lit(self.stats.median is not None)
-        counts = self.typed.agg(
+        if isinstance(self.fixes, DataFrame):
+            cols = list(self.fix_columns)
+            base = self.typed.select("*", *[F.col(c).alias(f"__was_{c}") for c in cols])
+            source = fix_values_from_table(base, self.fixes, cols)
+            wrong = F.lit(False)
+            for c in cols:
+                wrong = wrong | ~F.col(c).eqNullSafe(F.col(f"__was_{c}"))
+        else:
+            mapping = self.fixes if isinstance(self.fixes, Mapping) else DEVICE_TYPO_FIX
+            source = self.typed
+            wrong = F.col(self.fix_column).isin(list(mapping))
+        counts = source.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col(time_column).isNotNull() & t_null).alias("unparsed"),
             F.count_if(t_null & has_median).alias("imputed"),

@@ -259,3 +259,16 @@ def test_outcomes_written_in_one_pass_split_every_row(spark, small_tables, tmp_p
     assert sorted(map(tuple, cleaned.collect())) == sorted(map(tuple, run.cleaned().collect()))
     assert sorted(map(tuple, quarantine.collect()), key=repr) == sorted(map(tuple, run.quarantine().collect()), key=repr)
     assert cleaned.count() + quarantine.count() == run.typed.count()
+
+
+def test_audit_counts_rows_changed_by_a_fix_table(spark):
+    rows = [("1", text(100), "clik", "web", "mobil"), ("1", text(101), "view", "APP", "mobile"),
+            ("1", text(102), "view", "web", "mobile"), (None, text(103), "clik", "web", "mobil")]
+    raw = spark.createDataFrame(rows, SCHEMA)
+    fixes = spark.createDataFrame(
+        [(1, "action", "clik", "click"), (2, "device_type", "mobil", "mobile"), (3, "source", "APP", "app")],
+        "fix_id long, column_name string, wrong_value string, right_value string")
+    audit = {r["step"]: r for r in cleaning_run(raw, fixes=fixes).audit().collect()}
+    assert (audit["fix_values"]["rows_in"], audit["fix_values"]["values_changed"]) == (3, 2)
+    plain = {r["step"]: r for r in cleaning_run(raw).audit().collect()}
+    assert plain["fix_values"]["values_changed"] == 0
