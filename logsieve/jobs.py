@@ -441,3 +441,8 @@ def activity_report_incremental_job(spark: SparkSession, folder: str) -> DataFra
                                       tables.interaction_log(spark, folder), table)
     staged = incremental.staged_rows(spark, table).drop("file_id")
     return report.activity_report_rows(staged, 0.0)
+
+
+def stage_audit_fixed_values_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-step audit of the cleaning that applies the whole correction table."""
+    return cleaning_run(tables.raw_log(spark, folder), fixes=tables.value_fixes(spark, folder)).audit()
