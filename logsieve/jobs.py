@@ -446,3 +446,8 @@ def activity_report_incremental_job(spark: SparkSession, folder: str) -> DataFra
 def stage_audit_fixed_values_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-step audit of the cleaning that applies the whole correction table."""
     return cleaning_run(tables.raw_log(spark, folder), fixes=tables.value_fixes(spark, folder)).audit()
+
+
+def repeated_rows_by_user_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact repeated rows per user across all deliveries."""
+    return quality.repeated_rows_by_user(tables.interaction_log(spark, folder))

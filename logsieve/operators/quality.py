@@ -79,6 +79,20 @@ def repeated_rows(df: DataFrame, file_column: str = "file_id") -> DataFrame:
                            (F.col("rows") - F.col("distinct_rows")).cast("long").alias("repeated"))
 
 
+def repeated_rows_by_user(df: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> DataFrame:
+    """Per non-null user: rows, distinct rows over the log fields (any delivery), repeated.
+
+    Repeats across deliveries count too, which is how much duplicate
+    logging adds to the user's action counts.
+    """
+    groups = (df.where(F.col("user_id").isNotNull()).groupBy(*fields)
+              .agg(F.count(F.lit(1)).alias("copies")))
+    per_user = groups.groupBy("user_id").agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    return per_user.select("user_id", F.col("rows").cast("long"), F.col("distinct_rows").cast("long"),
+                           (F.col("rows") - F.col("distinct_rows")).cast("long").alias("repeated"))
+
+
 def duplicate_deliveries(files: DataFrame) -> DataFrame:
     """File names delivered more than once, with their deliveries in arrival order."""
     order = F.struct("received_at", "file_id")
