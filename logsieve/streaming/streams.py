@@ -142,21 +142,30 @@ def latest_top(spark: SparkSession, out: str) -> DataFrame:
 # -- hourly windows with a watermark and a late-row side output -----------------------------
 
 def _read_seen(spark: SparkSession, out: str, batch_id: int) -> tuple[int | None, str | None]:
-    """Greatest used time and open-window folder committed before batch_id (None if none)."""
+    """Greatest used time and open-window folder committed before batch_id (None if none).
+
+    Micro-batch ids are consecutive and every batch writes its state, so the
+    previous batch's folder is looked up directly; the folder is listed only
+    when that lookup misses (the first batch, or a read after the stream).
+    """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(f"{out}/state")
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None, None
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and int(name.split("=", 1)[1]) < batch_id and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "seen/_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    if not ids:
+
+    def committed(i: int) -> bool:
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{_batch_dir(f'{out}/state', i)}/seen/_SUCCESS"))
+
+    previous = None
+    if batch_id > 0 and committed(batch_id - 1):
+        previous = batch_id - 1
+    elif fs.exists(root):
+        ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(root)
+               if st.getPath().getName().startswith("batch_id=")]
+        ids = [i for i in ids if i < batch_id and committed(i)]
+        previous = max(ids) if ids else None
+    if previous is None:
         return None, None
-    last = _batch_dir(f"{out}/state", max(ids))
+    last = _batch_dir(f"{out}/state", previous)
     return spark.read.parquet(f"{last}/seen").first()["seen"], f"{last}/open"
 
 
