@@ -16,7 +16,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from logsieve.plans.report import activity_report, preview_report
-from logsieve.sources.csv_text import read_csv_rows
+from logsieve.sources.csv_text import lines_to_rows, read_csv_rows, read_text_files
 from logsieve.sources.parquet import read_parquet
 from logsieve.tables import LOG_FIELDS
 
@@ -26,7 +26,9 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     sub = parser.add_subparsers(dest="command", required=True)
     rep = sub.add_parser("report", help="stage, clean and rank a raw interaction log")
     rep.add_argument("--input", required=True, help="folder or file of the raw log")
-    rep.add_argument("--format", choices=("csv", "parquet"), default="csv")
+    rep.add_argument("--format", choices=("csv", "csv-text", "parquet"), default="csv",
+                     help="csv: Spark's CSV reader; csv-text: each file bound by its own header, "
+                          "rejecting files with a bad header; parquet: staged or split rows")
     rep.add_argument("--staging", required=True, help="where the typed log is staged (replaced)")
     rep.add_argument("--output", required=True, help="where the report is written (replaced)")
     rep.add_argument("--relative-error", type=float, default=0.01,
@@ -41,6 +43,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     spark = spark or SparkSession.builder.appName("logsieve-report").getOrCreate()
     if args.format == "csv":
         raw = read_csv_rows(spark, args.input)
+    elif args.format == "csv-text":
+        lines, files = read_text_files(spark, args.input)
+        raw = lines_to_rows(lines, files)
     else:
         raw = read_parquet(spark, args.input).select(*LOG_FIELDS)
     activity_report(raw, args.staging, args.output, input_path=args.input,

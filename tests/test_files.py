@@ -80,3 +80,18 @@ def test_command_line_report(spark, tmp_path, capsys):
     assert code == 0
     printed = capsys.readouterr().out.strip().splitlines()
     assert printed == ["1\t1\tweb\tdesktop\tclick\t2", "2\t1\tweb\tdesktop\tview\t1"]
+
+
+def test_command_line_binds_each_file_by_its_header(spark, tmp_path, capsys):
+    from logsieve.__main__ import main
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # Made-up landed files for the test: one with reordered columns, one with a bad header.
+    (folder / "a.csv").write_text("user_id,action,timestamp,source,device_type\n"
+                                  "5,view,2026-03-02 10:00:00,web,mobile\n", encoding="utf-8")
+    (folder / "b.csv").write_text("User_ID,Timestamp,Action,Source,Device_Type\n"
+                                  "6,2026-03-02 10:00:00,view,web,mobile\n", encoding="utf-8")
+    main(["report", "--input", str(folder), "--format", "csv-text", "--staging", str(tmp_path / "s"),
+          "--output", str(tmp_path / "r"), "--relative-error", "0"], spark=spark)
+    assert capsys.readouterr().out.strip().splitlines() == ["1\t5\tweb\tmobile\tview\t1"]
