@@ -45,3 +45,22 @@ def test_report_has_no_global_sort(spark, small_tables):
     text = plan(jobs.activity_report_exact_rows_job(spark, small_tables))
     assert "rangepartitioning" not in text.lower()
     assert text.lower().count("exchange hashpartitioning") == 2
+
+
+def test_header_table_broadcast_only_within_its_bound(spark, small_tables):
+    from pyspark.sql import functions as F
+
+    from logsieve.sources import csv_text
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        lines = tables.log_lines(spark, small_tables)
+        files = tables.landed_files(spark, small_tables).where(F.col("layout") == "csv_text").select("file_id")
+        small = plan(csv_text.classified_lines(lines, files))
+        large = plan(csv_text.classified_lines(lines, files, max_broadcast_files=0))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
