@@ -51,8 +51,11 @@ def parse_timestamp_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def to_epoch_seconds_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct parseable time text and its whole epoch seconds."""
-    parsed = parse_timestamp_job(spark, folder).where(F.col("parsed").isNotNull())
-    return parsed.select("timestamp_text", to_epoch_seconds(F.col("parsed")).alias("epoch_seconds"))
+    texts = tables.interaction_log(spark, folder).select("timestamp").where(
+        F.col("timestamp").isNotNull()).distinct()
+    seconds = with_epoch_seconds(texts, "timestamp", "epoch_seconds")
+    return seconds.where(F.col("epoch_seconds").isNotNull()).select(
+        F.col("timestamp").alias("timestamp_text"), "epoch_seconds")
 
 
 def format_epoch_seconds_job(spark: SparkSession, folder: str) -> DataFrame:
