@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve import tables
-from logsieve.functions.times import format_epoch_seconds, parse_timestamp, to_epoch_seconds, \
-    with_epoch_seconds
+from logsieve.functions.times import format_epoch_seconds, parse_timestamp, with_epoch_seconds
 from logsieve.operators import cleaning, quality, ranking, stats
 from logsieve.plans import periods, report
 from logsieve.plans.cleaning import cleaning_run
@@ -97,7 +96,8 @@ def range_filter_job(spark: SparkSession, folder: str) -> DataFrame:
 def impute_median_job(spark: SparkSession, folder: str, relative_error: float = 0.0) -> DataFrame:
     """The stored log with times as epoch seconds and missing ones set to the median."""
     log = tables.interaction_log(spark, folder)
-    typed = log.withColumn("timestamp", to_epoch_seconds(parse_timestamp(F.col("timestamp"))))
+    typed = _with_t(log).select(*[F.col("__t").alias(c) if c == "timestamp" else F.col(c)
+                                  for c in log.columns])
     return cleaning.impute_median(typed, "timestamp", relative_error)
 
 
