@@ -33,7 +33,7 @@ def test_report_reads_only_needed_columns(spark, small_tables):
     assert "ReadSchema: struct<user_id:string,action:string,source:string,device_type:string>" in text
 
 
-def test_cleaning_parses_once_and_pushes_null_checks(spark, small_tables):
+def test_cleaning_parses_once_and_pushes_null_filters(spark, small_tables):
     from logsieve.plans.cleaning import cleaning_run
 
     text = plan(cleaning_run(tables.raw_log(spark, small_tables)).cleaned())
