@@ -15,8 +15,11 @@ Each part holds a range of document ids, in ascending order.
 
 from __future__ import annotations
 
+import string
+import unicodedata
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,67 +28,178 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from logsieve.llm.hashing import Texts
+
 LANES = 1024
 BLOCK_IDS = 1 << 20
 CHECKPOINT_STEPS = 256
 PART_IDS = 1 << 25
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 21
 LOW = np.uint64(1 << 31)
 BLOCKS = ("part int, block int, doc_ids binary, counts binary, steps binary, offsets binary, states binary, "
           "coded binary, coded_crc32 long, ids_crc32 long")
 
 
 class Encoder:
-    """Token ids of texts, as little-endian unsigned 32-bit integers.
-
-    by_word: encode and remember each stretch between ASCII white space by
-    itself. This equals encoding whole texts for tokenizers that drop white
-    space before they split.
-    """
+    """Token ids of texts, as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, tokenizer_file: str, by_word: bool):
+    def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.by_word = by_word
-        self.known: dict[str, bytes] = {}
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        return [np.array(self.tokenizer.encode(t.decode(), add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
+MARKS = string.punctuation.encode()
+#: Byte-level vocabularies write printable Latin-1 bytes as themselves and the others as letters from U+0100 on.
+_HIDDEN = [b for b in range(256) if b < 33 or 127 <= b <= 160 or b == 173]
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+
+
+class WordEncoder(Encoder):
+    """Encodes each distinct word once, for tokenizers whose tokens stay inside words.
 
-    def _word(self, word: str) -> bytes:
-        found = self.known.get(word)
+    This equals encoding whole texts where the tokenizer lower-cases, drops
+    white space, splits letters from marks, and then merges bytes. Words are
+    remembered by their hashes, in a table of bounded size.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        super().__init__(tokenizer_file)
+        self.parts: dict[bytes, list[int]] = {}
+        self.words = WordTable()
+
+    def _part(self, part: bytes) -> list[int]:
+        """Ids of a run of letters or of marks."""
+        found = self.parts.get(part)
         if found is None:
-            body = word[:-1]
-            if word[-1] in ".," and body.isalpha():  # letters and a mark are never in one token
-                found = self._word(body) + self._word(word[-1])
+            text = part.decode()
+            if text.isalpha() and unicodedata.is_normalized("NFC", text) and "\u03a3" not in text:  # sigma lower-cases by its place
+                text = text.lower().encode().decode("latin-1").translate(_BYTE_LETTERS)
+                found = [t.id for t in self.tokenizer.model.tokenize(text)]
             else:
-                found = self._encode(word)
-            self.known[word] = found
+                found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            self.parts[part] = found
         return found
 
-    def __call__(self, text: str) -> bytes:
-        if not self.by_word:
-            return self._encode(text)
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        words = text.translate(_SPACES).split(" ")
-        found = list(map(self.known.get, words))
-        if None in found:
-            found = [self._word(w) if f is None and w else f or b"" for w, f in zip(words, found, strict=True)]
-        return b"".join(found)
-
-
-_SPACES = dict.fromkeys(range(9, 14), " ")
+    def _word(self, word: bytes) -> list[int]:
+        letters = word.rstrip(MARKS)
+        if letters and len(letters) < len(word) and letters.decode().isalpha():
+            return self._part(letters) + self._part(word[len(letters):])
+        return self._part(word)
+
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        text = Texts([t.lower() if b"<|" not in t else _lower_but_tags(t) for t in texts])
+        if self.words.count > CACHED_WORDS:
+            self.words, self.parts = WordTable(), {}
+        place = self.words.find(text.words)
+        missing = np.flatnonzero(place < 0)
+        if len(missing):
+            new, first = np.unique(text.words[missing], return_index=True)
+            at = missing[first]
+            data = text.data
+            self.words.add(new, [self._word(data[s:e]) for s, e in zip(text.starts[at].tolist(), text.ends[at].tolist(), strict=True)])
+            place[missing] = self.words.find(text.words[missing])
+        ids, ends = self.words.values(place)
+        cuts = np.concatenate(([0], ends))[text.first]
+        return [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
+def _lower_but_tags(text: bytes) -> bytes:
+    """Special tokens are matched before lower-casing, so their spelling counts."""
+    return b"<|".join([(parts := text.split(b"<|"))[0].lower(), *(
+        tag + b"|>" + rest.lower() if mark and tag.islower() else part if mark else part.lower()
+        for part in parts[1:] for tag, mark, rest in [part.partition(b"|>")])])
+
+
+class WordTable:
+    """Lists of ids by 64-bit key, with open addressing on whole arrays."""
+
+    def __init__(self, bits: int = 22):
+        self.mask = np.uint64((1 << bits) - 1)
+        self.keys = np.zeros(1 << bits, np.uint64)
+        self.place = np.zeros(1 << bits, np.int32)
+        self.starts, self.ids, self.count = np.zeros(1, np.int64), np.zeros(0, "<u4"), 0
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1."""
+        slot = keys & self.mask
+        held = self.keys[slot]
+        out = np.where(held == keys, self.place[slot], -1)
+        left = np.flatnonzero((held != keys) & (held != 0))
+        while len(left):
+            slot[left] = slot[left] + np.uint64(1) & self.mask
+            held = self.keys[slot[left]]
+            same = held == keys[left]
+            out[left[same]] = self.place[slot[left[same]]]
+            left = left[~same & (held != 0)]
+        return out
+
+    def add(self, keys: np.ndarray, lists: list[list[int]]) -> None:
+        """Add distinct keys that are not in the table."""
+        if self.count + len(keys) > len(self.keys) // 2:  # keep half of the slots free
+            self._grow(self.count + len(keys))
+        self._put(keys, np.arange(self.count, self.count + len(keys), dtype=np.int32))
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(sizes)))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(lists), "<u4", int(sizes.sum()))))
+        self.count += len(keys)
+
+    def _put(self, keys: np.ndarray, places: np.ndarray) -> None:
+        slot, left = keys & self.mask, np.arange(len(keys))
+        while len(left):
+            free = left[self.keys[slot[left]] == 0]
+            self.keys[slot[free]] = keys[free]
+            self.place[slot[free]] = places[free]
+            own = self.keys[slot[left]] == keys[left]
+            left = left[~own]
+            slot[left] = slot[left] + np.uint64(1) & self.mask
+        # Where two keys wrote one free slot, the last of them stays, with its own place.
+
+    def _grow(self, count: int) -> None:
+        used = np.flatnonzero(self.keys)
+        keys, places = self.keys[used], self.place[used]
+        size = 1 << (2 * count).bit_length()
+        self.mask, self.keys, self.place = np.uint64(size - 1), np.zeros(size, np.uint64), np.zeros(size, np.int32)
+        self._put(keys, places)
+
+    def values(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the places in a row, and where each place's ids end."""
+        sizes = self.starts[places + 1] - self.starts[places]
+        ends = np.cumsum(sizes)
+        shift = np.repeat(self.starts[places] - ends + sizes, sizes)
+        return self.ids[np.arange(len(shift)) + shift], ends
+
+
+_encoders: dict[tuple[str, bool], Encoder] = {}
+
+
+def _batches(column: pa.Array, size: int = 1 << 22) -> Iterator[list[bytes]]:
+    """Texts in lists of about `size` bytes."""
+    held, total = [], 0
+    for text in column.cast(pa.binary()):
+        held.append(text.as_py() or b"")
+        total += len(held[-1])
+        if total >= size:
+            yield held
+            held, total = [], 0
+    yield held
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = None, by_word: bool = False,
              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id and token_ids (little-endian unsigned 32-bit integers) of every row; null texts count as empty."""
+    """doc_id and token_ids (little-endian unsigned 32-bit integers) of every row; null texts count as empty.
+
+    by_word: see WordEncoder for the tokenizers that allow it.
+    """
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+    key = tokenizer_file, by_word
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_file, by_word)
+        if key not in _encoders:  # a worker keeps what it has learned for its next tasks
+            _encoders[key] = (WordEncoder if by_word else Encoder)(tokenizer_file)
         for batch in batches:
-            ids = pa.array([encoder(t.as_py() or "") + end for t in batch.column("text")], pa.binary())
+            ids = pa.array([ids + end for texts in _batches(batch.column("text")) for ids in _encoders[key](texts)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "token_ids"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(

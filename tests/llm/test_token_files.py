@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logsieve.llm import token_files
-from logsieve.llm.token_files import Encoder, Table, read_token_files, tokenize, write_token_files
+from logsieve.llm.token_files import Encoder, Table, WordEncoder, read_token_files, tokenize, write_token_files
 
 
 @pytest.fixture(scope="module")
@@ -26,11 +26,14 @@ def test_coder_round_trip(n):
 
 
 def test_words_encode_as_whole_texts_do(vocabulary):
-    texts = ["It's  the\tO'Neil's, end...\n42nd x.y, ,. ÉTÉ, été., é. don't.", "<|endoftext|>. ΣΑΣ, ΣΑΣ   x y.", " ", "",
+    texts = ["It's  the\tO'Neil's, end...\n42nd x.y, ,. ÉTÉ, été., é. don't.", "<|endoftext|>. A<|EndOfText|>B <|END <|endoftext|>c ΣΑΣ, ΣΑΣ   x y.", " ", "",
              "\x1c a\x85b \x0b", "日本語。 テスト, ok", "ǅ. ʰ, á, İI."]
-    whole, by_word = Encoder(vocabulary, False), Encoder(vocabulary, True)
-    for text in texts * 2:
-        assert by_word(text) == whole(text)
+    texts += [f"w{i}x word{chr(97 + i % 26)}{'abc' * (i % 5)}, {i}." for i in range(500)]
+    texts = [t.encode() for t in texts]
+    whole, by_word = Encoder(vocabulary), WordEncoder(vocabulary)
+    by_word.words = token_files.WordTable(bits=4)
+    assert by_word(texts[:3]) == whole(texts[:3])
+    assert by_word(texts * 2) == whole(texts * 2)
 
 
 def test_files_round_trip(spark, vocabulary, tmp_path, monkeypatch):
