@@ -7,8 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsieve.llm import quality, toxicity
 from logsieve.llm.decontaminate import find_benchmark_text
+from logsieve.llm.embedding_dedup import similar_vectors
 from logsieve.llm.folders import new_folder, remove_folder
+from logsieve.llm.html_text import render_pages
+from logsieve.llm.near_dedup import near_duplicate_classes
+from logsieve.llm.pieces import encode_pieces
 from logsieve.llm.sharding import kd_tree_shards, text_as_number
 from logsieve.llm.substring_dedup import remove_repeated_passages
 from logsieve.llm.token_files import read_token_files, tokenize, write_token_files
@@ -34,8 +39,9 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """Tokenize all documents, write their ids as files, and check what the files give back."""
     docs = _table(spark, folder, "documents")
     staged, files = new_folder(spark, "tokens"), new_folder(spark, "token-files")
-    tokenize(docs, tokenizer_path("word_bpe_49k.json"), end_id=1, by_word=True).write.option("compression", "zstd").parquet(staged)
-    write_token_files(spark.read.parquet(staged), files)
+    tokens = tokenize(docs, tokenizer_path("word_bpe_49k.json"), end_id=1, by_word=True, id_type="<u2")
+    tokens.write.option("compression", "zstd").parquet(staged)
+    write_token_files(spark.read.parquet(staged), files, id_type="<u2")
     remove_folder(spark, staged)
     return read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
@@ -57,3 +63,37 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     out = kd_tree_shards(docs, 8, dimensions)
     return out.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                       F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page."""
+    return render_pages(_table(spark, folder, "pages")).select("page.page_id", "page.url", "text")
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document: how many, a checksum, and whether they decode to the text."""
+    out = encode_pieces(_table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    return out.select("doc_id", "n_pieces", F.crc32("piece_ids").alias("ids_crc32"), "lossless")
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-equal vectors within each label."""
+    return similar_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, with its source as host and its language there as path."""
+    docs = _table(spark, folder, "documents")
+    scores = quality.score_quality(docs, quality.fit(docs, _table(spark, folder, "labels")), F.col("source"), F.col("lang"))
+    return scores.withColumn("kept", F.col("quality") >= 0.5)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of toxic text in every document."""
+    docs = _table(spark, folder, "documents")
+    return toxicity.score_toxicity(docs, toxicity.fit(docs, _table(spark, folder, "labels")))

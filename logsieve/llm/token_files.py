@@ -33,7 +33,7 @@ from logsieve.llm.hashing import Texts
 LANES = 1024
 BLOCK_IDS = 1 << 20
 CHECKPOINT_STEPS = 256
-PART_IDS = 1 << 25
+PART_IDS = 1 << 24
 CACHED_WORDS = 1 << 21
 LOW = np.uint64(1 << 31)
 BLOCKS = ("part int, block int, doc_ids binary, counts binary, steps binary, offsets binary, states binary, "
@@ -74,7 +74,7 @@ class WordEncoder(Encoder):
         found = self.parts.get(part)
         if found is None:
             text = part.decode()
-            if text.isalpha() and unicodedata.is_normalized("NFC", text) and "\u03a3" not in text:  # sigma lower-cases by its place
+            if text.isalpha() and text.lower().isalpha() and unicodedata.is_normalized("NFC", text) and "\u03a3" not in text:  # sigma lower-cases by its place
                 text = text.lower().encode().decode("latin-1").translate(_BYTE_LETTERS)
                 found = [t.id for t in self.tokenizer.model.tokenize(text)]
             else:
@@ -187,19 +187,22 @@ def _batches(column: pa.Array, size: int = 1 << 22) -> Iterator[list[bytes]]:
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = None, by_word: bool = False,
-             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id and token_ids (little-endian unsigned 32-bit integers) of every row; null texts count as empty.
+             id_type: str = "<u4", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """doc_id and token_ids (integers of id_type) of every row; null texts count as empty.
 
     by_word: see WordEncoder for the tokenizers that allow it.
+    id_type: "<u2" halves what is stored and shuffled for vocabularies of at most 65,536 ids.
     """
-    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+    end = np.array([] if end_id is None else [end_id], id_type).tobytes()
+    if Tokenizer.from_file(tokenizer_file).get_vocab_size() > np.iinfo(id_type).max + 1:
+        raise ValueError(f"the vocabulary has more ids than {id_type} holds")
     key = tokenizer_file, by_word
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in _encoders:  # a worker keeps what it has learned for its next tasks
             _encoders[key] = (WordEncoder if by_word else Encoder)(tokenizer_file)
         for batch in batches:
-            ids = pa.array([ids + end for texts in _batches(batch.column("text")) for ids in _encoders[key](texts)], pa.binary())
+            ids = pa.array([np.frombuffer(ids, "<u4").astype(id_type).tobytes() + end for texts in _batches(batch.column("text")) for ids in _encoders[key](texts)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "token_ids"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
@@ -271,16 +274,18 @@ class Table:
         return np.concatenate(out)[first - begin:last - begin]
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1, np.int64)
-    for batch in batches:
-        for ids in batch.column("token_ids"):
-            more = np.bincount(np.frombuffer(ids.as_py(), "<u4"))
-            if len(more) > len(total):
-                total, more = more, total
-            total[:len(more)] += more
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
+def _counter(id_type: str):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1, np.int64)
+        for batch in batches:
+            for texts in _batches(batch.column("token_ids")):
+                more = np.bincount(np.frombuffer(b"".join(texts), id_type))
+                if len(more) > len(total):
+                    total, more = more, total
+                total[:len(more)] += more
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
+    return count
 
 
 def _table(frequencies: DataFrame) -> Table:
@@ -292,12 +297,13 @@ def _table(frequencies: DataFrame) -> Table:
     return Table(counts)
 
 
-def write_token_files(tokens: DataFrame, path: str) -> None:
-    """Write doc_id and token_ids in ascending doc_id order; null ids come first.
+def write_token_files(tokens: DataFrame, path: str, id_type: str = "<u4") -> None:
+    """Write doc_id and token_ids (integers of id_type) in ascending doc_id order; null ids come first.
 
     tokens is read three times and should be a stored table.
     """
-    frequencies = tokens.select("token_ids").mapInArrow(_counts, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    width = np.dtype(id_type).itemsize
+    frequencies = tokens.select("token_ids").mapInArrow(_counter(id_type), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     frequencies.coalesce(1).write.parquet(f"{path}/frequencies")
     shared = tokens.sparkSession.sparkContext.broadcast(_table(tokens.sparkSession.read.parquet(f"{path}/frequencies")))
     size = tokens.agg(F.sum(F.octet_length("token_ids"))).first()[0] or 0
@@ -306,11 +312,11 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
         part, number, docs, held = TaskContext.get().partitionId(), 0, [], 0
 
         def block() -> pa.RecordBatch:
-            data = b"".join(ids for _, ids in docs)
+            data = np.frombuffer(b"".join(ids for _, ids in docs), id_type).astype("<u4").tobytes()
             coded = shared.value.encode(np.frombuffer(data, "<u4"))
             row = {"part": part, "block": number,
                    "doc_ids": pa.array([d for d, _ in docs], pa.int64()),
-                   "counts": np.array([len(ids) // 4 for _, ids in docs], "<i8").tobytes()} | coded
+                   "counts": np.array([len(ids) // width for _, ids in docs], "<i8").tobytes()} | coded
             known = np.array([d is not None for d, _ in docs])
             row["doc_ids"] = np.packbits(known).tobytes() + np.array([d or 0 for d, _ in docs], "<i8").tobytes()
             row |= {"coded_crc32": zlib.crc32(coded["coded"]), "ids_crc32": zlib.crc32(data)}
@@ -319,14 +325,14 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
         for batch in batches:
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("token_ids"), strict=True):
                 docs.append((doc_id, ids.as_py()))
-                held += len(docs[-1][1]) // 4
+                held += len(docs[-1][1]) // width
                 if held >= BLOCK_IDS:
                     yield block()
                     number, docs, held = number + 1, [], 0
         if docs:
             yield block()
 
-    parts = size // 4 // PART_IDS + 4
+    parts = size // width // PART_IDS + 4
     (tokens.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id").mapInArrow(blocks, BLOCKS)
      .write.option("compression", "none").parquet(f"{path}/blocks"))
 

@@ -40,7 +40,7 @@ def test_files_round_trip(spark, vocabulary, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 50)
     rows = [(i * 7 % 100, f"document number {i}, " * (i % 9), "x") for i in range(100)] + [(500, None, "x"), (None, "no id", "x"), (3, "again", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start string")
-    write_token_files(tokenize(docs, vocabulary, end_id=1, by_word=True), str(tmp_path / "t"))
+    write_token_files(tokenize(docs, vocabulary, end_id=1, by_word=True, id_type="<u2"), str(tmp_path / "t"), id_type="<u2")
     back = read_token_files(spark, str(tmp_path / "t")).orderBy("start").collect()
     assert [r.doc_id for r in back] == sorted((r[0] for r in rows), key=lambda i: (i is not None, i))
     tokenizer, start, texts = Tokenizer.from_file(vocabulary), 0, {}
