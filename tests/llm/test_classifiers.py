@@ -9,9 +9,9 @@ ODD = [(None, 1, "s", "en"), ("", 2, None, None), ("a", None, "s", "en"), ("word
 SCHEMA = "text string, doc_id long, source string, lang string"
 
 
-def parts(spark, data_dir):
-    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
-    labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
+def parts(spark, data_dir, size="sf0.01"):
+    docs = spark.read.parquet(f"{data_dir}/{size}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/{size}/labels.parquet")
     held = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     return docs, labels.where(~held), {r.doc_id: r for r in labels.where(held).collect()}
 
@@ -35,7 +35,8 @@ def test_sparse_sites_shrink_towards_their_host(spark):
 
 
 def test_toxicity_on_held_out_documents(spark, data_dir):
-    docs, known, held = parts(spark, data_dir)
+    """About three in ten toxic labels stand on documents without any toxic word."""
+    docs, known, held = parts(spark, data_dir, "sf0.1")
     model = toxicity.fit(docs, known)
     assert (np.diff(model.thresholds) > 0).all()
     out = [r for r in toxicity.score_toxicity(docs, model).collect() if r.doc_id in held]
