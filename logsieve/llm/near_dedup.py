@@ -7,10 +7,13 @@ documents share with a probability equal to their weighted Jaccard
 similarity. Bands of samples make buckets, and documents that meet in a bucket
 are compared by their texts.
 
-A bucket of any size costs a number of comparisons in line with its rows.
-First, each document is compared with the smallest id of its buckets, which
-settles most groups. Then only documents that share a bucket but are not yet
-in one class are compared with each other. Equal texts are one document all along.
+Equal texts are one document all along. Each document is first compared with
+its buckets' leaders, the members that share most buckets with others, which
+settles most groups at a cost in line with their size. Only buckets whose
+members are then still in several classes are searched further: documents of
+one leader are compared in blocks of bounded size, and of the links found only
+those leave a task that join classes. So no link inside a bucket is lost, and
+no pairs are listed.
 
 Document frequencies are counted over all documents in a table of fixed size,
 so words that share a counter share a weight.
@@ -32,6 +35,7 @@ BANDS, ROWS = 14, 4
 SHINGLE = 5
 COUNTERS = 1 << 16
 BATCH_BYTES = 1 << 20
+GROUP_BYTES = 1 << 20
 _rng = np.random.Generator(np.random.PCG64(11))
 _SEEDS = np.random.PCG64(12).random_raw(BANDS * ROWS) | np.uint64(1)
 #: Draws of the two gamma variables, looked up by 16 bits of a shingle's hash.
@@ -158,6 +162,50 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights, threshold: float) ->
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _links_between(texts: list[bytes], left: np.ndarray, right: np.ndarray, component: np.ndarray, weights: np.ndarray,
+                   threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of a left text with a right one of another component, enough to join what they connect."""
+    hashes, weight, first = weighted_shingles(texts, weights)
+    owner = np.repeat(np.arange(len(texts)), np.diff(first))
+    total = np.bincount(owner, weights=weight, minlength=len(texts))
+    known = np.flatnonzero(np.isin(owner, right))
+    known = known[np.argsort(hashes[known], kind="stable")]
+    lists, posted, held = hashes[known], owner[known], weight[known]
+    found: tuple[list[int], list[int]] = [], []
+    for i in left.tolist():
+        own = slice(first[i], first[i + 1])
+        low, high = np.searchsorted(lists, hashes[own]), np.searchsorted(lists, hashes[own], side="right")
+        n = high - low
+        at = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+        both = np.bincount(posted[at], weights=np.minimum(np.repeat(weight[own], n), held[at]), minlength=len(texts))
+        near = np.flatnonzero((both >= threshold * (total + total[i] - both)) & (both > 0) & (component != component[i]))
+        near = near[np.unique(component[near], return_index=True)[1]]  # one link for each component
+        found[0].extend([i] * len(near))
+        found[1].extend(near.tolist())
+    return np.array(found[0], np.int64), np.array(found[1], np.int64)
+
+
+def _linked_in_groups(rows: DataFrame, texts: DataFrame, weights, threshold: float) -> DataFrame:
+    """Links between components among the documents that share a leader.
+
+    rows: leader, id, component. A group is compared in pairs of blocks of
+    bounded size, and only links leave a task, at most one for each document
+    and component.
+    """
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        ids, component, block = (table[c].to_numpy() for c in ("id", "component", "block"))
+        left, right = (np.flatnonzero(block == k.as_py()) for k in key[1:])
+        a, b = _links_between([t.lower() for t in table["text"].cast(pa.binary()).to_pylist()], left, right, component, weights.value, threshold)
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    rows = rows.join(texts, "id")
+    sizes = rows.groupBy("leader").agg(F.floor(F.sum(F.octet_length("text")) / GROUP_BYTES).alias("last"))
+    dealt = rows.join(sizes, "leader").withColumn("block", F.pmod(F.xxhash64("id"), F.col("last") + 1)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last"))))
+    return dealt.select("leader", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "component", "block", "text").groupBy(
+        "leader", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of every document: the smallest id linked to it by similar texts.
 
@@ -184,20 +232,19 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str
         sign, "id long, x long, y long, bands array<long>").checkpoint()
     first = signed.groupBy("x", "y").agg(F.min("id").alias("first"), F.min_by("bands", "id").alias("bands"))
     buckets = first.where("bands[0] <> 0").select(F.col("first").alias("id"), F.posexplode("bands").alias("band", "key"))
-    shared = buckets.groupBy("band", "key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    met = buckets.join(shared.drop("n"), ["band", "key"]).checkpoint()
+    shared = buckets.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    met = buckets.join(shared, ["band", "key"]).checkpoint()
+    central = met.groupBy("id").agg(F.sum("n").alias("company"))
+    leaders = met.join(central, "id").groupBy("band", "key").agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("leader"))
+    met = met.join(leaders, ["band", "key"]).select("band", "key", "id", "leader").checkpoint()
     stars = met.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
     # Texts that may be needed: one pass over the documents, however many rounds follow.
     texts = given.join(met.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
     links = _verified(stars, texts, weights, threshold).checkpoint()
-    found = connected_components(links)
-    placed = met.select("band", "key", "id").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = met.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("band", "key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
-    open_rows = placed.join(mixed.select("band", "key"), ["band", "key"]).checkpoint()
-    other = open_rows.select("band", "key", F.col("id").alias("b"), F.col("component").alias("other"))
-    rest = (open_rows.withColumnRenamed("id", "a").join(other, ["band", "key"]).where("component < other")
-            .select("a", "b").distinct().join(stars.union(stars.select("b", "a")), ["a", "b"], "left_anti"))
-    more = _verified(rest, texts, weights, threshold)
+    open_rows = placed.join(mixed.select("band", "key"), ["band", "key"]).select("leader", "id", "component").distinct()
+    more = _linked_in_groups(open_rows, texts, weights, threshold)
     classes = connected_components(links.union(more))
     members = signed.select("id", "x", "y").join(first.select("x", "y", "first"), ["x", "y"]).select("id", "first")
     named = (members.join(classes.withColumnRenamed("id", "first"), "first", "left")

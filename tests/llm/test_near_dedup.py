@@ -4,7 +4,9 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
+from logsieve.llm import near_dedup
 from logsieve.llm.components import connected_components
 from logsieve.llm.near_dedup import BANDS, near_duplicate_classes, signatures, similarity, word_weights
 
@@ -44,8 +46,12 @@ def test_samples_agree_as_often_as_texts_are_similar():
     assert abs(same / want - 1) < 0.07
 
 
-def test_classes_equal_all_pairs(spark):
+@pytest.mark.parametrize("group_bytes", [1 << 20, 3000])
+def test_classes_equal_all_pairs(spark, monkeypatch, group_bytes):
+    monkeypatch.setattr(near_dedup, "GROUP_BYTES", group_bytes)
     rng, rows = random.Random(8), []
+    text = " ".join(f"h{i}" for i in range(150))
+    rows += [changed(rng, text, rng.randint(0, 7)) for _ in range(60)]  # many pairs a little below the threshold
     for _ in range(25):
         text = " ".join(f"w{rng.randrange(3000)}" for _ in range(rng.choice([8, 60, 300])))
         rows.append(text)
