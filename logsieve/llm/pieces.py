@@ -157,14 +157,14 @@ class Pieces:
         data = np.frombuffer(text.data, np.uint8)
         # A unit is a word with the white space before it; what follows a text's last word is one, too.
         limits = np.cumsum([len(t) + 1 for t in marked]) - 1
-        cuts = np.unique(np.concatenate((text.ends, limits, limits[:-1] + 1, [0])))
-        cuts = cuts[cuts <= limits[-1]]
-        begins, ends = cuts[:-1], cuts[1:]
-        own = ~np.isin(begins, limits)  # not the byte that joins two texts
-        begins, ends = begins[own], ends[own]
-        word = np.searchsorted(text.ends, ends)
-        has_word = (word < len(text.ends))
-        has_word[has_word] = text.ends[word[has_word]] == ends[has_word]
+        ends_word, ends_text, cut = (np.zeros(len(data) + 1, bool) for _ in range(3))
+        ends_word[text.ends] = ends_text[limits] = True
+        cut[text.ends] = cut[limits] = cut[limits[:-1] + 1] = cut[0] = True
+        cuts = np.flatnonzero(cut[:limits[-1] + 1])
+        own = ~ends_text[cuts[:-1]]  # not the byte that joins two texts
+        begins, ends = cuts[:-1][own], cuts[1:][own]
+        has_word = ends_word[ends]
+        word = np.cumsum(has_word) - has_word
         keys = np.zeros(len(begins), np.uint64)
         keys[has_word] = text.words[word[has_word]]
         plain = has_word.copy()

@@ -74,7 +74,9 @@ class WordEncoder(Encoder):
         found = self.parts.get(part)
         if found is None:
             text = part.decode()
-            if text.isalpha() and text.lower().isalpha() and unicodedata.is_normalized("NFC", text) and "\u03a3" not in text:  # sigma lower-cases by its place
+            if part.isalpha():  # ASCII letters, lower-cased already
+                found = [t.id for t in self.tokenizer.model.tokenize(text)]
+            elif text.isalpha() and text.lower().isalpha() and unicodedata.is_normalized("NFC", text) and "\u03a3" not in text:  # sigma lower-cases by its place
                 text = text.lower().encode().decode("latin-1").translate(_BYTE_LETTERS)
                 found = [t.id for t in self.tokenizer.model.tokenize(text)]
             else:
@@ -83,6 +85,8 @@ class WordEncoder(Encoder):
         return found
 
     def _word(self, word: bytes) -> list[int]:
+        if word.isalpha():
+            return self._part(word)
         letters = word.rstrip(MARKS)
         if letters and len(letters) < len(word) and letters.decode().isalpha():
             return self._part(letters) + self._part(word[len(letters):])
