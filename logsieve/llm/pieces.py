@@ -28,6 +28,8 @@ from logsieve.llm.token_files import WordTable
 SPACE = "▁"
 BATCH_BYTES = 1 << 21
 REMEMBERED = 1 << 21
+#: Parts take ten times the memory of words, so fewer are kept.
+REMEMBERED_PARTS = 1 << 19
 
 
 class Pieces:
@@ -151,7 +153,9 @@ class Pieces:
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Piece ids of every text; an empty text has none."""
         if self.words.count > REMEMBERED:
-            self.words, self.parts, self.apart = WordTable(), {}, {}
+            self.words = WordTable()
+        if len(self.parts) > REMEMBERED_PARTS:
+            self.parts, self.apart = {}, {}
         marked = [b" " + t if t else b"" for t in texts]
         text = Texts(marked)
         data = np.frombuffer(text.data, np.uint8)

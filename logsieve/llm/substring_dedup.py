@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from logsieve.llm.hashing import Texts
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 BUCKET_RUNS = 1 << 21
 NO_SOURCE = np.iinfo(np.int64).max
 
