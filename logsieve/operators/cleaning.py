@@ -8,6 +8,8 @@ once more and never gathered.
 
 from __future__ import annotations
 
+from itertools import count
+
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -160,8 +162,7 @@ def remove_outliers(df: DataFrame, column: str, multiplier: float = 1.5,
     return df.where(within(F.col(column), low, high))
 
 
-def remove_outliers_until_stable(df: DataFrame, column: str, multiplier: float = 1.5,
-                                 max_passes: int = 1000) -> tuple[DataFrame, DataFrame]:
+def remove_outliers_until_stable(df: DataFrame, column: str, multiplier: float = 1.5) -> tuple[DataFrame, DataFrame]:
     """Repeat exact Tukey outlier removal on the survivors until nothing changes.
 
     The survivors of every pass are the rows inside the intersection of all
@@ -174,7 +175,7 @@ def remove_outliers_until_stable(df: DataFrame, column: str, multiplier: float =
     hist = stats.histogram(df, column).persist()
     low = high = None
     passes = []
-    for number in range(1, max_passes + 1):
+    for number in count(1):
         current = hist if low is None else hist.where(F.col("value").between(low, high))
         q = stats.values_at_ranks(current, (0.25, 0.75))
         row = q.agg(

@@ -40,7 +40,7 @@ _QUOTED = r'^"(.*)"$'
 
 def without_line_end(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def header_text(line: Column) -> Column:

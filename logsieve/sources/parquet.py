@@ -25,12 +25,11 @@ def write_parquet(df: DataFrame, path: str) -> str:
 
 
 def _normal(path: str) -> str:
-    p = path
-    for prefix in ("file://", "file:"):
-        if p.startswith(prefix):
-            p = p[len(prefix):]
-            break
-    return posixpath.normpath(p) + "/"
+    """The full path with its file system, as the session resolves it."""
+    context = SparkSession.active().sparkContext
+    where = context._jvm.org.apache.hadoop.fs.Path(path)
+    full = where.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(where).toUri()
+    return f"{full.getScheme()}://{full.getAuthority() or ''}{posixpath.normpath(full.getPath())}/"
 
 
 def check_separate_paths(**paths: str) -> None:

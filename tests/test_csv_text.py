@@ -131,3 +131,9 @@ def test_real_landed_files_match_python_csv(spark, data_dir, which):
     assert got == brute_force_rows(content)
     checked = {r["file_id"]: tuple(r)[1:] for r in csv_text.validate_files(lines_df, files_df).collect()}
     assert checked == brute_force_validation(content)
+
+
+def test_one_trailing_carriage_return_is_dropped(spark):
+    df = spark.createDataFrame([("a\r\r",), ("b\r",), ("c",)], "line string")
+    out = df.select(csv_text.without_line_end(df.line)).collect()
+    assert [r[0] for r in out] == ["a\r", "b", "c"]

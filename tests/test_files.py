@@ -13,15 +13,16 @@ def test_overwrite_replaces(spark, tmp_path):
 
 @pytest.mark.parametrize("paths", [
     {"input": "/a/b", "staging": "/a/b"},
+    {"input": "/a/b", "staging": "file:///a/b"},
     {"input": "/a/b", "staging": "/a/b/c"},
     {"staging": "file:/x/y/", "output": "/x/y/z"},
 ])
-def test_equal_or_nested_paths_are_rejected(paths):
+def test_equal_or_nested_paths_are_rejected(spark, paths):
     with pytest.raises(ValueError):
         check_separate_paths(**paths)
 
 
-def test_separate_paths_pass():
+def test_separate_paths_pass(spark):
     check_separate_paths(input="/a/b", staging="/a/bc", output="/a/d")
 
 
