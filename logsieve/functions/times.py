@@ -30,11 +30,6 @@ def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def utc_instant(wall_clock: Column) -> Column:
-    """The instant at which a zone-free UTC wall-clock time occurs."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), wall_clock))
-
-
 def _locate(needle: str, text: Column, start: Column | None = None) -> Column:
     args = [F.lit(needle), text] + ([start] if start is not None else [])
     return F.call_function("locate", *args)
@@ -46,17 +41,16 @@ def parse_timestamp(text: Column | str) -> Column:
     Impossible dates (month 13, 30 February, day 32), hour 24, other layouts
     such as dd/MM/yyyy, words and blanks all become NULL instead of failing
     the job. Text without an offset is read as UTC whatever the session
-    time zone: it is cast to a zone-free time and placed on the UTC clock.
+    time zone: it gets the offset +00:00 before the cast.
     Text that passes the pattern has an offset exactly when it holds a third
     colon. Per row: one pattern test, up to three character searches and
-    one cast (casts trim surrounding white space themselves).
+    one cast.
     """
     c = _col(text)
     third_colon = _locate(":", c, _locate(":", c, _locate(":", c) + 1) + 1)
-    with_offset = c.try_cast("timestamp")
-    without_offset = utc_instant(c.try_cast("timestamp_ntz"))
-    return F.when(c.rlike(TIME_TEXT_PATTERN),
-                  F.when(third_colon > 0, with_offset).otherwise(without_offset))
+    offset = F.when(third_colon > 0, "").when(_locate(":", c) > 0, "+00:00").otherwise(" 00:00:00+00:00")
+    full = F.concat(F.btrim(c, F.lit(" \t\n\x0b\f\r")), offset)
+    return F.when(c.rlike(TIME_TEXT_PATTERN), full.try_cast("timestamp"))
 
 
 def with_epoch_seconds(df, text_column: str, name: str = "t"):

@@ -287,7 +287,7 @@ class CleaningRun:
             F.when(~F.col("__kept"), F.col("t").isNull()).alias("time_imputed"))
         rows.write.mode("overwrite").partitionBy("outcome").parquet(folder)
         spark = self.typed.sparkSession
-        both = spark.read.parquet(folder)
+        both = spark.read.schema(rows.schema).parquet(folder)  # also for an empty log
         cleaned = both.where(F.col("outcome") == "cleaned").select(
             "user_id", F.col("clean_timestamp").alias("timestamp"),
             *[F.col(f"clean_{c}").alias(c) for c in raw])

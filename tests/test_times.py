@@ -1,6 +1,8 @@
 from datetime import datetime
 
 import pytest
+
+from logsieve.functions import times
 from pyspark.sql import functions as F
 
 from logsieve.functions.times import format_epoch_seconds, parse_timestamp, period_start_seconds, \
@@ -72,3 +74,14 @@ def test_period_starts(spark, period, expected):
     df = spark.range(1).select(F.lit(1772631910).cast("long").alias("t"))
     got = df.select(format_epoch_seconds(period_start_seconds("t", period)).alias("s")).first()["s"]
     assert got == expected
+
+
+def test_times_that_summer_time_skips(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2026-03-08 02:30:00",), ("2026-03-08",)], "t string")
+        seconds = [r[0] for r in df.select(times.to_epoch_seconds(times.parse_timestamp("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert seconds == [1772937000, 1772928000]
