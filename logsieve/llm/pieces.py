@@ -26,10 +26,12 @@ from logsieve.llm.hashing import Texts, mix
 from logsieve.llm.token_files import WordTable
 
 SPACE = "▁"
-BATCH_BYTES = 1 << 21
-REMEMBERED = 1 << 21
+BATCH_BYTES = 1 << 19
+#: Characters of new parts that are searched at once; every one takes about 600 bytes for the time.
+LEARN_CHARS = 1 << 16
+REMEMBERED = 1 << 20
 #: Parts take ten times the memory of words, so fewer are kept.
-REMEMBERED_PARTS = 1 << 19
+REMEMBERED_PARTS = 1 << 18
 
 
 class Pieces:
@@ -54,9 +56,10 @@ class Pieces:
         if self.unknown >= 0:
             self.output[self.unknown] = " ⁇ ".encode()
         self.crossed = {p[i:i + 2] for p in self.score for i in range(len(p) - 1)}
-        self.apart: dict[tuple[int, int], bool] = {}
-        self.parts: dict[str, list[int]] = {}
-        self.words = WordTable()
+        self.apart: dict[int, bool] = {}
+        self.parts: dict[str, tuple[int, ...]] = {}
+        self.number = list(ids)  # one object for each id, shared by all parts
+        self.words = WordTable(20)
         codes = sorted(set("".join(self.score)))
         self.code = {c: k + 1 for k, c in enumerate(codes)}
         self.keys = np.array([self._key(p) for p in self.score], f"S{2 * self.longest}")
@@ -111,9 +114,21 @@ class Pieces:
         return (starts + sizes)[order], sizes[order], ids[order]
 
     def _learn(self, parts: list[str]) -> None:
+        """Encode new parts, a bounded number of characters at a time."""
+        held, total = [], 0
+        for part in parts:
+            held.append(part)
+            total += len(part)
+            if total >= LEARN_CHARS:
+                self._relax(held)
+                held, total = [], 0
+        if held:
+            self._relax(held)
+
+    def _relax(self, parts: list[str]) -> None:
         """Relax the edges of new parts from left to right."""
         ends, sizes, ids = (x.tolist() for x in self._edges(parts))
-        begin, e, apart = 0, 0, self.apart
+        begin, e, apart, number, pieces = 0, 0, self.apart, self.number, len(self.number)
         ends.append(-1)
         for part in parts:
             piece, size = [-1], [0]  # of the edge that ends at each position
@@ -122,10 +137,11 @@ class Pieces:
                 width = 1
                 while ends[e] == end:
                     if found < 0:
-                        pair = piece[end - begin - sizes[e]], ids[e]
+                        left = piece[end - begin - sizes[e]]
+                        pair = left * pieces + ids[e] if left >= 0 else ids[e] - pieces
                         good = apart.get(pair)
                         if good is None:
-                            good = apart[pair] = self._stay_apart(*pair)
+                            good = apart[pair] = self._stay_apart(left, ids[e])
                         if good:
                             found, width = ids[e], sizes[e]
                     e += 1
@@ -133,9 +149,12 @@ class Pieces:
                 size.append(width)
             out, at = [], len(part)
             while at:
-                out.append([piece[at]] if piece[at] >= 0 else self._bytes(part[at - 1]))
+                if piece[at] >= 0:
+                    out.append(number[piece[at]])
+                else:
+                    out.extend(reversed(self._bytes(part[at - 1])))
                 at -= size[at]
-            self.parts[part] = [i for own in reversed(out) for i in own]
+            self.parts[part] = tuple(reversed(out))
             begin += len(part) + 1
 
     def _bytes(self, letter: str) -> list[int]:
@@ -153,9 +172,11 @@ class Pieces:
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Piece ids of every text; an empty text has none."""
         if self.words.count > REMEMBERED:
-            self.words = WordTable()
+            self.words = WordTable(20)
         if len(self.parts) > REMEMBERED_PARTS:
-            self.parts, self.apart = {}, {}
+            self.parts = {}
+        if len(self.apart) > REMEMBERED_PARTS:
+            self.apart = {}
         marked = [b" " + t if t else b"" for t in texts]
         text = Texts(marked)
         data = np.frombuffer(text.data, np.uint8)
