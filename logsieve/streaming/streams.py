@@ -169,7 +169,7 @@ def _read_seen(spark: SparkSession, out: str, batch_id: int) -> tuple[int | None
     return spark.read.parquet(f"{last}/seen").first()["seen"], f"{last}/open"
 
 
-def start_windowed_counts(stream: DataFrame, manifest: DataFrame, out: str, checkpoint: str,
+def start_windowed_counts(stream: DataFrame, manifest: DataFrame | Callable[[], DataFrame], out: str, checkpoint: str,
                           low: int, high: int, delay_seconds: int = 3600, window_seconds: int = 3600,
                           available_now: bool = True) -> StreamingQuery:
     """Hourly event-time counts per action with a per-delivery watermark and late rows kept aside.
@@ -184,11 +184,15 @@ def start_windowed_counts(stream: DataFrame, manifest: DataFrame, out: str, chec
     on how deliveries are grouped. Windows are emitted to ``out/emitted``
     once the watermark passes their end; open windows and the greatest
     time seen are kept per micro-batch in ``out/state``.
+
+    A delivery that is not in the manifest stops the stream before anything of
+    its micro-batch is written; a restart takes it up again. For a manifest
+    that grows while the stream runs, give a function that reads it: it is
+    called for every micro-batch.
     """
     t = to_epoch_seconds(parse_timestamp(F.col("timestamp")))
     used = (stream.withColumn("t", t)
             .where(F.col("action").isNotNull() & F.col("t").between(low, high)))
-    arrivals = manifest.select("file_id", "received_at")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -196,12 +200,16 @@ def start_windowed_counts(stream: DataFrame, manifest: DataFrame, out: str, chec
         rows = batch.withColumn("window_start", F.col("t") - F.pmod(F.col("t"), F.lit(window_seconds)))
         per_delivery = rows.groupBy("file_id").agg(F.max("t").alias("mx"))
         order = Window.orderBy("received_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
-        marks = (per_delivery.join(arrivals, "file_id")
-                 .select("file_id", "mx", F.max("mx").over(order).alias("earlier")))
+        arrivals = (manifest() if callable(manifest) else manifest).select("file_id", "received_at", F.lit(True).alias("listed"))
+        marks = (per_delivery.join(arrivals, "file_id", "left")
+                 .select("file_id", "mx", "listed", F.max("mx").over(order).alias("earlier")))
         mark = F.greatest(F.col("earlier"), F.lit(seen).cast("long")) - F.lit(delay_seconds)
-        marks = marks.select("file_id", "mx", mark.alias("watermark")).persist()
+        marks = marks.select("file_id", "mx", "listed", mark.alias("watermark")).persist()
         try:
-            batch_max = marks.agg(F.max("mx")).first()[0]
+            batch_max, unlisted, example = marks.agg(
+                F.max("mx"), F.count_if(F.col("listed").isNull()), F.min(F.when(F.col("listed").isNull(), F.col("file_id")))).first()
+            if unlisted:
+                raise ValueError(f"{unlisted} deliveries are not in the manifest, such as {example}")
             tagged = rows.join(F.broadcast(marks.select("file_id", "watermark")), "file_id")
             is_late = F.coalesce((F.col("window_start") + window_seconds) <= F.col("watermark"), F.lit(False))
             tagged.where(is_late).drop("window_start", "watermark").write.mode("overwrite").parquet(

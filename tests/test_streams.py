@@ -2,6 +2,8 @@
 
 from datetime import datetime, timedelta
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logsieve.streaming import streams
@@ -82,3 +84,22 @@ def test_windowed_counts_drop_late_rows_across_a_restart(spark, tmp_path):
                    (14, "search", 1), (14, "share", 1)]
     late = spark.read.parquet(f"{out}/late").collect()
     assert [(r["user_id"], r["timestamp"]) for r in late] == [("1", "2026-03-02 08:10:00")]
+
+
+def test_windowed_counts_stop_at_an_unlisted_delivery_and_take_it_after_a_restart(spark, tmp_path):
+    landing, out, ck = (str(tmp_path / name) for name in ("landing", "out", "ck"))
+    delivery(spark, landing, 1, BATCHES[1])
+    start, listed = datetime(2026, 3, 1), []
+
+    def manifest():
+        return spark.createDataFrame(listed, "file_id long, received_at timestamp")
+
+    def go():
+        stream = streams.delivery_stream(spark, landing, files_per_batch=1)
+        streams.run(streams.start_windowed_counts, stream, manifest, out, ck, low=1772409600, high=1774828799)
+
+    with pytest.raises(StreamingQueryException, match="1 deliveries are not in the manifest, such as 1"):
+        go()
+    listed.append((1, start))
+    go()
+    assert sum(r["event_count"] for r in streams.windowed_result(spark, out).collect()) == 4
