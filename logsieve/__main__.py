@@ -16,7 +16,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from logsieve.plans.report import activity_report, preview_report
-from logsieve.sources.csv_text import lines_to_rows, read_csv_rows, read_text_files
+from logsieve.sources.csv_text import lines_to_rows, read_csv_rows, read_text_files, rejected_files
 from logsieve.sources.parquet import read_parquet
 from logsieve.tables import LOG_FIELDS
 
@@ -46,6 +46,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.format == "csv-text":
         lines, files = read_text_files(spark, args.input)
         raw = lines_to_rows(lines, files)
+        for row in rejected_files(lines, files).select("file_id").join(files, "file_id").toLocalIterator():
+            print(f"rejected for its header: {row['file_name']}", file=sys.stderr)
     else:
         raw = read_parquet(spark, args.input).select(*LOG_FIELDS)
     activity_report(raw, args.staging, args.output, input_path=args.input,

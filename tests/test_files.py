@@ -95,4 +95,7 @@ def test_command_line_binds_each_file_by_its_header(spark, tmp_path, capsys):
                                   "6,2026-03-02 10:00:00,view,web,mobile\n", encoding="utf-8")
     main(["report", "--input", str(folder), "--format", "csv-text", "--staging", str(tmp_path / "s"),
           "--output", str(tmp_path / "r"), "--relative-error", "0"], spark=spark)
-    assert capsys.readouterr().out.strip().splitlines() == ["1\t5\tweb\tmobile\tview\t1"]
+    said = capsys.readouterr()
+    assert said.out.strip().splitlines() == ["1\t5\tweb\tmobile\tview\t1"]
+    rejected = [line for line in said.err.splitlines() if line.startswith("rejected for its header: ")]
+    assert [line.rsplit("/", 1)[1] for line in rejected] == ["b.csv"]
