@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from logsieve import tables
 from logsieve.functions.times import format_epoch_seconds, parse_timestamp, with_epoch_seconds
 from logsieve.operators import cleaning, quality, ranking, stats
-from logsieve.plans import periods, report
+from logsieve.plans import periods, report, visits
 from logsieve.plans.cleaning import cleaning_run
 from logsieve.session import work_folder
 from logsieve.sources import csv_text
@@ -119,12 +119,18 @@ def remove_outliers_approx_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_outliers_until_stable_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows left once repeated Tukey passes stop removing anything."""
+    """Rows left once repeated Tukey passes stop removing anything; the passes are written as a report."""
     log = tables.interaction_log(spark, folder)
-    kept, _ = cleaning.remove_outliers_until_stable(_with_t(log), "__t")
+    kept, passes = cleaning.remove_outliers_until_stable(_with_t(log), "__t")
+    write_parquet(passes, f"{work_folder(spark, 'outliers')}/passes")
     return kept.select(*log.columns)
 
 
+def outlier_passes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, quartiles, fences and losses of each pass of repeated outlier removal."""
+    return cleaning.remove_outliers_until_stable(_with_t(tables.interaction_log(spark, folder)), "__t")[1]
+
+
 # -- statistics ------------------------------------------------------------------
 
 def quantiles_job(spark: SparkSession, folder: str, relative_error: float = 0.0) -> DataFrame:
@@ -253,7 +259,7 @@ def top_actions_overall_job(spark: SparkSession, folder: str) -> DataFrame:
 def most_active_users_job(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """The n users with the most cleaned events, with their share of all events."""
     run = cleaning_run(tables.raw_log(spark, folder))
-    per_user = run.survivors().groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))
+    per_user = run.survivors().groupBy("user_id").agg(F.count(F.lit(1)).alias("events")).checkpoint()
     total = per_user.agg(F.sum("events")).scalar()
     order = [F.col("events").desc(), F.col("user_id").asc_nulls_first()]
     top = ranking.first_rows(per_user, order, n, name="rank")
@@ -279,6 +285,48 @@ def activity_report_fixed_values_job(spark: SparkSession, folder: str) -> DataFr
                                        fixes=tables.value_fixes(spark, folder))
 
 
+# -- visits and users over time ----------------------------------------------------
+
+def _timed_events(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.timed_events(cleaning_run(tables.raw_log(spark, folder)))
+
+
+def session_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of every user, with length, events and purchases, written as Parquet."""
+    out = f"{work_folder(spark, 'sessions')}/sessions"
+    write_parquet(visits.sessions(_timed_events(spark, folder)), out)
+    return read_parquet(spark, out)
+
+
+def action_transitions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What users do next within a visit."""
+    return visits.action_transitions(_timed_events(spark, folder))
+
+
+def conversion_funnel_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who view, add to the cart and purchase, per source and device type."""
+    return visits.conversion_funnel(_timed_events(spark, folder))
+
+
+def active_users_by_period_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Active users and their events per day, week and month, with totals."""
+    return visits.active_users_by_period(_timed_events(spark, folder))
+
+
+def weekly_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users first seen in a week come back in later weeks."""
+    return visits.weekly_retention(_timed_events(spark, folder))
+
+
+def likely_buyers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's learned chance of a purchase in the log's last seven days."""
+    from logsieve.operators.buyers import likely_buyers, user_days
+
+    days = f"{work_folder(spark, 'buyers')}/user_days"
+    write_parquet(user_days(_timed_events(spark, folder)), days)
+    return likely_buyers(read_parquet(spark, days))
+
+
 # -- whole jobs with files -----------------------------------------------------------
 
 def activity_report_job(spark: SparkSession, folder: str, relative_error: float = 0.01) -> DataFrame:
@@ -323,8 +371,12 @@ def _csv_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
 
 
 def csv_scan_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the landed CSV text files, all fields as text, bound by each header."""
+    """Rows of the landed CSV text files, all fields as text, bound by each header.
+
+    Files rejected for their header are written as a report.
+    """
     lines, files = _csv_inputs(spark, folder)
+    write_parquet(csv_text.rejected_files(lines, files), f"{work_folder(spark, 'csv_scan')}/rejected_files")
     return csv_text.lines_to_rows(lines, files)
 
 
@@ -427,7 +479,9 @@ def predict_device_type_job(spark: SparkSession, folder: str) -> DataFrame:
     """The stored log with missing device types predicted instead of the rows dropped."""
     from logsieve.operators.predict import predict_missing
 
-    return predict_missing(tables.interaction_log(spark, folder))
+    log = tables.interaction_log(spark, folder)
+    corrected = cleaning.fix_values_from_table(log, tables.value_fixes(spark, folder), ("device_type",))
+    return predict_missing(log, training=corrected)
 
 
 def cleaning_statistics_approx_job(spark: SparkSession, folder: str) -> DataFrame:

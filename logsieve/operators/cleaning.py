@@ -8,8 +8,6 @@ once more and never gathered.
 
 from __future__ import annotations
 
-from itertools import count
-
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -22,6 +20,8 @@ from logsieve.operators import stats
 # The one correction the original cleaning applies: a device-type typo with
 # a precomposed e-acute (U+00E9), replaced by exact whole-value match.
 DEVICE_TYPO_FIX = {"d\u00e9sktop": "desktop"}
+PASS_SCHEMA = (("pass", "int"), ("rows_in", "bigint"), ("q1", "bigint"), ("q3", "bigint"),
+               ("low", "double"), ("high", "double"), ("removed", "bigint"))
 
 
 def _is_float(df: DataFrame, column: str) -> bool:
@@ -118,10 +118,6 @@ def range_filter(df: DataFrame, column: Column | str, low, high) -> DataFrame:
 def quantile_values(df: DataFrame, column: str, probabilities: Sequence[float],
                     relative_error: float = 0.0) -> list:
     """The quantiles of a column as Python values (None without any value)."""
-    if not relative_error:
-        found = stats.summary_quantiles(df, F.col(column), probabilities)
-        if found is not None:
-            return [found[float(p)] for p in probabilities]
     rows = stats.quantiles(df, column, probabilities, relative_error).collect()
     by_p = {r["probability"]: r["value"] for r in rows}
     return [by_p.get(float(p)) for p in probabilities]
@@ -135,8 +131,7 @@ def impute_median(df: DataFrame, column: str, relative_error: float = 0.0) -> Da
     median is computed once, and enters the row plan as a literal.
     """
     (median,) = quantile_values(df, column, (0.5,), relative_error)
-    fill = F.lit(median).cast(df.schema[column].dataType)
-    return df.withColumn(column, F.coalesce(F.col(column), fill))
+    return df if median is None else fill_nulls(df, column, median)
 
 
 def fence_bounds(df: DataFrame, column: str, multiplier: float = 1.5,
@@ -159,6 +154,8 @@ def remove_outliers(df: DataFrame, column: str, multiplier: float = 1.5,
     low, high = fence_bounds(df, column, multiplier, relative_error)
     if low is None:
         return df.where(F.lit(False))
+    if not stats.is_whole(df, column):
+        return df.where(F.col(column).between(low, high))
     return df.where(within(F.col(column), low, high))
 
 
@@ -168,34 +165,28 @@ def remove_outliers_until_stable(df: DataFrame, column: str, multiplier: float =
     The survivors of every pass are the rows inside the intersection of all
     fences so far, so the passes run on a persisted (value, weight)
     histogram instead of the rows, and only one small row per pass returns
-    to the driver. Returns the surviving rows and a table of
-    (pass, rows_in, rows_removed, low, high), one row per pass.
+    to the driver. The column must hold whole numbers. Returns the surviving
+    rows and a table of (pass, rows_in, q1, q3, low, high, removed) with one
+    row per pass, the last of which removes nothing; none without any value.
     """
-    spark = df.sparkSession
+    if not stats.is_whole(df, column):
+        raise TypeError(f"column {column!r} must hold whole numbers")
     hist = stats.histogram(df, column).persist()
-    low = high = None
+    low, high = -math.inf, math.inf
     passes = []
-    for number in count(1):
-        current = hist if low is None else hist.where(F.col("value").between(low, high))
-        q = stats.values_at_ranks(current, (0.25, 0.75))
-        row = q.agg(
-            F.max(F.when(F.col("probability") == 0.25, F.col("value"))).alias("q1"),
-            F.max(F.when(F.col("probability") == 0.75, F.col("value"))).alias("q3"),
-        ).select(*stats.fences_from_quartiles(F.col("q1"), F.col("q3"), multiplier)).first()
-        rows_in = current.agg(F.sum("weight")).first()[0] or 0
-        if row["low"] is None:
-            passes.append((number, rows_in, 0, None, None))
-            low, high = 1.0, 0.0
-            break
-        new_low = row["low"] if low is None else max(low, row["low"])
-        new_high = row["high"] if high is None else min(high, row["high"])
-        kept = hist.where(F.col("value").between(new_low, new_high)).agg(F.sum("weight")).first()[0] or 0
-        passes.append((number, rows_in, rows_in - kept, float(row["low"]), float(row["high"])))
-        low, high = new_low, new_high
+    rows_in = hist.agg(F.sum("weight")).first()[0] or 0
+    while rows_in:
+        inside = hist.where(F.col("value").between(low, high))
+        q = {r["probability"]: r["value"] for r in stats.values_at_ranks(inside, (0.25, 0.75)).collect()}
+        q1, q3 = q[0.25], q[0.75]
+        fences = q1 - multiplier * (q3 - q1), q3 + multiplier * (q3 - q1)
+        low, high = max(low, fences[0]), min(high, fences[1])
+        kept = hist.where(F.col("value").between(low, high)).agg(F.sum("weight")).first()[0]
+        passes.append({"pass": len(passes) + 1, "rows_in": rows_in, "q1": q1, "q3": q3,
+                       "low": fences[0], "high": fences[1], "removed": rows_in - kept})
         if kept == rows_in:
             break
+        rows_in = kept
     hist.unpersist()
-    survivors = df.where(within(F.col(column), low, high))
-    report = spark.createDataFrame(
-        passes, "pass int, rows_in bigint, rows_removed bigint, low double, high double")
-    return survivors, report
+    survivors = df.where(within(F.col(column), low, high) if passes else F.lit(False))
+    return survivors, stats.literal_rows(df.sparkSession, passes, PASS_SCHEMA)

@@ -1,123 +1,83 @@
 """Fill missing device types from user, source, action and hour of day.
 
-A multinomial naive Bayes model with add-one smoothing, learned from the
-complete rows by plain grouped counts:
-
-    score(d | x) = log(n_d + a) + sum over present features f of
-                   log(n(f = x_f, d) + a) - log(n_d + a * V_f)
-
-where n_d counts training rows of device d, n(f = v, d) rows of device d
-whose feature f is v, and V_f the number of distinct values of f. The
-sum splits into a per-device base, which depends only on which features
-a row has, and a bonus that is non-zero only for devices seen together
-with the row's feature values. Scoring therefore joins each row's
-features to the feature counts (no pairing of rows with every device):
-the best device is the best of the devices seen with the row and the
-device with the best base. Ties go to the smaller device name.
+A naive Bayes model learned from grouped counts. The user's own record gives
+the starting odds of each device type, drawn toward the overall shares as if
+``USER_WEIGHT`` more rows had been seen; source, action and hour of day then
+shift the odds:
+
+    score(d) = log((n(user, d) + w * share(d)) / (n(user) + w))
+               + sum over source, action, hour of log((n(value, d) + 1) / (n(d) + 1))
+
+Values that are missing or never seen with a known device type shift nothing.
+Each row is joined to one row of counts per feature, so the work grows with
+the rows to fill, not with the variety of device types in the log.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.functions.times import parse_timestamp, to_epoch_seconds
+from logsieve.functions.times import with_epoch_seconds
 from logsieve.plans.joins import broadcast_if_small
 
-FEATURES = ("user_id", "source", "action", "hour")
-SMOOTHING = 1.0
-
-
-def _features(df: DataFrame, time_column: str = "timestamp") -> DataFrame:
-    t = to_epoch_seconds(parse_timestamp(F.col(time_column)))
-    hour = F.floor(F.pmod(t, F.lit(86400)) / 3600).cast("string")
-    return df.withColumn("hour", hour)
-
-
-def _stacked(df: DataFrame, keep: list[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES])
-    return df.select(*keep, F.inline(pairs)).where(F.col("value").isNotNull())
+DEVICE_TYPES = ("desktop", "mobile", "tablet")
+FEATURES = ("source", "action", "hour")
+USER_WEIGHT = 10.0
 
 
-def _mask(names: list[str] | tuple[str, ...] = FEATURES) -> Column:
-    bits = F.lit(0)
-    for i, f in enumerate(names):
-        bits = bits + F.when(F.col(f).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
-    return bits
+def _with_hour(df: DataFrame, time_column: str) -> DataFrame:
+    hour = F.floor(F.pmod(F.col("__t"), F.lit(86400)) / 3600).cast("string")
+    return with_epoch_seconds(df, time_column, "__t").withColumn("hour", hour).drop("__t")
 
 
-def fit(training: DataFrame, label: str = "device_type") -> tuple[DataFrame, DataFrame, dict[str, int]]:
-    """Count tables of the model: (priors, feature counts, distinct values per feature).
+def learn(training: DataFrame, label: str, labels: Sequence[str], time_column: str) -> DataFrame:
+    """(feature, value, n): per feature value, its rows with each label, in the order of labels.
 
-    One pass over the training rows builds the feature counts, which are
-    persisted (one row per feature value and label, far fewer than rows).
-    Every training row has a source, so the priors are the source counts
-    summed per label.
+    The feature 'all' counts every row. Rows with another label are left out.
     """
-    rows = _features(training).where(F.col(label).isNotNull()).withColumnRenamed(label, "label")
-    counts = _stacked(rows, ["label"]).groupBy("feature", "value", "label").agg(
-        F.count(F.lit(1)).alias("n_fd")).persist()
-    priors = counts.where(F.col("feature") == "source").groupBy("label").agg(
-        F.sum("n_fd").alias("n_d"))
-    distinct = {r["feature"]: r["v"] for r in counts.groupBy("feature").agg(
-        F.countDistinct("value").alias("v")).collect()}
-    return priors, counts, {f: distinct.get(f, 0) for f in FEATURES}
-
-
-def _base(mask: Column, distinct: dict[str, int]) -> Column:
-    a = SMOOTHING
-    score = F.log(F.col("n_d") + F.lit(a))
-    for i, f in enumerate(FEATURES):
-        term = F.lit(math.log(a)) - F.log(F.col("n_d") + F.lit(a * distinct[f]))
-        score = score + F.when((mask.bitwiseAND(F.lit(1 << i))) != 0, term).otherwise(F.lit(0.0))
+    known = _with_hour(training.where(F.col(label).isin(list(labels))), time_column)
+    pairs = [F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in ("user_id",) + FEATURES]
+    pairs.append(F.struct(F.lit("all").alias("feature"), F.lit("").alias("value")))
+    return (known.select(F.col(label).alias("label"), F.inline(F.array(*pairs)))
+            .where(F.col("value").isNotNull()).groupBy("feature", "value")
+            .agg(*[F.count_if(F.col("label") == d).alias(f"n{i}") for i, d in enumerate(labels)])
+            .select("feature", "value", F.array(*[f"n{i}" for i in range(len(labels))]).alias("n")))
+
+
+def _score(i: int, totals: Sequence[int]) -> Column:
+    share = (totals[i] + 1) / (sum(totals) + len(totals))
+    of_user = F.aggregate("n_user_id", F.lit(0).cast("long"), lambda a, b: a + b)
+    score = F.coalesce(F.log((F.col("n_user_id")[i] + USER_WEIGHT * share) / (of_user + USER_WEIGHT)),
+                       F.log(F.lit(share)))
+    for f in FEATURES:
+        score = score + F.coalesce(F.log((F.col(f"n_{f}")[i] + 1) / F.lit(totals[i] + 1)), F.lit(0.0))
     return score
 
 
-def predict_missing(log: DataFrame, label: str = "device_type",
-                    time_column: str = "timestamp") -> DataFrame:
+def predict_missing(log: DataFrame, label: str = "device_type", labels: Sequence[str] = DEVICE_TYPES,
+                    training: DataFrame | None = None, time_column: str = "timestamp") -> DataFrame:
     """The log with missing labels predicted; adds ``<label>_predicted`` (boolean).
 
-    Learns from rows where user_id, action, source and the label are all
-    present; predicts for rows whose label is NULL. Other rows are returned
-    unchanged.
+    ``labels`` lists the values to choose from. The model learns from the rows
+    of ``training`` (default: the log) that hold one of them; pass a log with
+    known typos corrected to learn from more. Rows with any label are
+    returned unchanged. Equal scores go to the smaller label.
     """
-    complete = (F.col("user_id").isNotNull() & F.col("action").isNotNull()
-                & F.col("source").isNotNull() & F.col(label).isNotNull())
-    priors, counts, distinct = fit(log.where(complete), label)
-    priors = broadcast_if_small(priors)
-
-    keys = [c for c in log.columns if c != label]
-    missing = _features(log.where(F.col(label).isNull()).select(*keys).distinct(), time_column)
-    missing = missing.withColumn("mask", _mask())
-
-    a = SMOOTHING
-    # Feature counts grow with the users; broadcast them only when proven
-    # small, otherwise a shuffle join whose hot keys adaptive execution splits.
-    seen = (_stacked(missing, keys + ["mask"]).join(broadcast_if_small(counts), ["feature", "value"])
-            .groupBy(*keys, "mask", "label").agg(
-                F.sum(F.log(F.col("n_fd") + F.lit(a)) - F.lit(math.log(a))).alias("bonus"))
-            .join(priors, "label")
-            .select(*keys, "label", (_base(F.col("mask"), distinct) + F.col("bonus")).alias("score")))
-
-    # The device with the best base score for each of the 16 feature masks.
-    n_masks = 1 << len(FEATURES)
-    best = priors.agg(*[
-        F.min_by(F.struct("label", _base(F.lit(m), distinct).alias("score")),
-                 F.struct((-_base(F.lit(m), distinct)).alias("s"), "label")).alias(f"m{m}")
-        for m in range(n_masks)])
-    best_base = best.select(F.inline(F.array(*[
-        F.struct(F.lit(m).alias("mask"), F.col(f"m{m}.label").alias("label"), F.col(f"m{m}.score").alias("score"))
-        for m in range(n_masks)])))
-    fallback = missing.select(*keys, "mask").join(F.broadcast(best_base), "mask").select(*keys, "label", "score")
-
-    chosen = seen.unionByName(fallback).groupBy(*keys).agg(
-        F.min_by("label", F.struct((-F.col("score")).alias("s"), "label")).alias("predicted"))
-
-    unlabelled = log.where(F.col(label).isNull())
-    filled = unlabelled.join(chosen, [unlabelled[k].eqNullSafe(chosen[k]) for k in keys], "left").select(
-        *[chosen["predicted"].alias(label) if c == label else unlabelled[c] for c in log.columns],
-        chosen["predicted"].isNotNull().alias(f"{label}_predicted"))
+    labels = sorted(labels)
+    counts = learn(log if training is None else training, label, labels, time_column).checkpoint()
+    everything = counts.where(F.col("feature") == "all").first()
+    totals = everything["n"] if everything else [0] * len(labels)
+
+    rows = _with_hour(log.where(F.col(label).isNull()), time_column)
+    for f in ("user_id",) + FEATURES:
+        of_value = counts.where(F.col("feature") == f).select(F.col("value").alias(f), F.col("n").alias(f"n_{f}"))
+        rows = rows.join(broadcast_if_small(of_value), f, "left")
+    best = F.array_max(F.array(*[
+        F.struct(_score(i, totals).alias("score"), F.lit(-i).alias("order"), F.lit(d).alias("label"))
+        for i, d in enumerate(labels)]))
+    filled = rows.withColumn(label, best["label"]).select(*log.columns, F.lit(True).alias(f"{label}_predicted"))
     kept = log.where(F.col(label).isNotNull()).withColumn(f"{label}_predicted", F.lit(False))
     return kept.unionByName(filled)

@@ -31,12 +31,16 @@ def profile_columns(df: DataFrame, columns: Sequence[str] = LOG_FIELDS,
     """Per column: rows, NULLs, blanks, distinct values, unparseable times, longest value.
 
     Values are first counted per (column, value), so each distinct time text
-    is parsed once and the per-column totals come from the small counts.
+    is parsed once and the per-column totals come from the small counts. An
+    empty log still gives one row per column.
     """
     values = stacked(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
     unparsed = v.isNotNull() & parse_timestamp(v).isNull()
-    out = values.groupBy("column_name").agg(
+    listed = df.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"), F.lit(None).cast("string").alias("value"),
+        F.lit(0).cast("long").alias("n"))
+    out = values.unionByName(listed).groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
         F.coalesce(F.sum(F.when(v.rlike(r"^\s*$"), F.col("n"))), F.lit(0)).alias("blanks"),

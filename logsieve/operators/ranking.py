@@ -70,11 +70,13 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     Rows are range-partitioned and sorted within partitions; each row's
     position is its index inside its partition plus the number of rows in
     all earlier partitions. Only the per-partition counts (one row per
-    partition) are combined in one place.
+    partition) are combined in one place. The sorted rows are checkpointed:
+    partition bounds come from a sample, so sorting twice could place a row
+    differently each time.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = sorted_df.withColumn("__row_id", F.monotonically_increasing_id())
+    tagged = sorted_df.withColumn("__row_id", F.monotonically_increasing_id()).checkpoint()
     tagged = tagged.withColumn("__part", F.shiftright("__row_id", 33)).withColumn(
         "__index", F.col("__row_id").bitwiseAND(F.lit((1 << 33) - 1)))
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))

@@ -24,11 +24,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from logsieve.operators.ranking import with_global_position
 
 DEFAULT_SHIFT = 16
-# Largest summary (buckets, or values inside the chosen buckets) whose rank
-# search is done on the driver; beyond it the search runs as Spark windows.
-SUMMARY_LIMIT = 1_000_000
 CHOSEN_SCHEMA = (("probability", "double"), ("bucket", "bigint"), ("rest", "bigint"))
 
 
@@ -115,60 +115,41 @@ def values_at_ranks(hist: DataFrame, probabilities: Sequence[float],
                                    locate_values(hist, chosen, shift))
 
 
-def rank_position(weights: Sequence[tuple[int, int]], target: int) -> tuple[int, int]:
-    """In (key, weight) pairs sorted by key, the key holding rank target and the rank left in it."""
-    before = 0
-    for key, w in weights:
-        if before + w >= target:
-            return key, target - before
-        before += w
-    raise ValueError("rank beyond the total weight")
+def is_whole(df: DataFrame, column: str) -> bool:
+    """Whether a column holds whole numbers."""
+    return isinstance(df.schema[column].dataType, T.IntegralType)
 
 
-def summary_quantiles(df: DataFrame, value: Column, probabilities: Sequence[float],
-                      shift: int = DEFAULT_SHIFT) -> dict[float, int | None] | None:
-    """Exact quantiles from two small summaries read back to the driver.
+def sorted_quantiles(df: DataFrame, column: str, probabilities: Sequence[float]) -> DataFrame:
+    """Exact quantiles of a column with fractions, by numbering its values in order.
 
-    Pass 1 brings back one (bucket, rows) pair per bucket of 2**shift
-    values; pass 2 the per-value counts inside the buckets holding the
-    target ranks. Both are bounded by construction; None when a summary
-    exceeds SUMMARY_LIMIT rows (use the distributed search then).
+    Such values have no buckets of bounded size, so this sorts the column
+    across the cluster. NaN counts as missing.
     """
-    v = value.cast("long")
-    coarse = (df.where(v.isNotNull()).groupBy(F.shiftright(v, shift).alias("b"))
-              .agg(F.count(F.lit(1)).alias("w")).limit(SUMMARY_LIMIT + 1).collect())
-    if len(coarse) > SUMMARY_LIMIT:
-        return None
-    buckets = sorted((r["b"], r["w"]) for r in coarse)
-    n = sum(w for _, w in buckets)
-    if n == 0:
-        return {float(p): None for p in probabilities}
-    targets = {float(p): rank_position(buckets, math.ceil(float(p) * n)) for p in probabilities}
-    wanted = sorted({b for b, _ in targets.values()})
-    fine = (df.where(F.shiftright(v, shift).isin(wanted)).groupBy(v.alias("v"))
-            .agg(F.count(F.lit(1)).alias("w")).collect())
-    out = {}
-    for p, (b, rest) in targets.items():
-        inside = sorted((r["v"], r["w"]) for r in fine if r["v"] >> shift == b)
-        out[p] = rank_position(inside, rest)[0]
-    return out
+    spark = df.sparkSession
+    values = df.select(F.col(column).cast("double").alias("value")).where(
+        F.col("value").isNotNull() & ~F.isnan("value"))
+    placed = with_global_position(values, [F.col("value").asc()])
+    n = placed.count()
+    ranks = {float(p): math.ceil(float(p) * n) for p in probabilities}
+    found = {r["position"]: r["value"] for r in
+             placed.where(F.col("position").isin(sorted(set(ranks.values())))).collect()}
+    return literal_rows(spark, [{"probability": p, "value": found.get(rank)} for p, rank in ranks.items()],
+                        (("probability", "double"), ("value", "double")))
 
 
 def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float] = (0.25, 0.5, 0.75),
                     shift: int = DEFAULT_SHIFT) -> DataFrame:
     """Exact quantiles (observed values) of a column: one row per probability.
 
-    Two passes over df: the coarse bucket counts, then the per-value counts
-    of the rows inside the located buckets only. The rank search runs on
-    the driver over those bounded summaries, or as Spark windows when a
-    summary is larger than SUMMARY_LIMIT.
+    Whole numbers take two passes over df: the coarse bucket counts, then the
+    per-value counts of the rows inside the located buckets only. Columns with
+    fractions are sorted.
     """
+    if not is_whole(df, column):
+        return sorted_quantiles(df, column, probabilities)
     spark = df.sparkSession
     v = F.col(column).cast("long")
-    found = summary_quantiles(df, v, probabilities, shift)
-    if found is not None:
-        rows = [{"probability": float(p), "value": found[float(p)]} for p in probabilities]
-        return literal_rows(spark, rows, (("probability", "double"), ("value", "bigint")))
     chosen_rows = [r.asDict() for r in locate_buckets(coarse_histogram(df, v, shift), probabilities).collect()]
     chosen = literal_rows(spark, chosen_rows, CHOSEN_SCHEMA)
     if not chosen_rows:
@@ -189,8 +170,9 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: Sequence[float]
     probs = [float(p) for p in probabilities]
     qs = F.percentile_approx(F.col(column), probs, accuracy)
     one = df.agg(qs.alias("qs"))
+    out = "long" if is_whole(df, column) else "double"
     rows = F.array(*[
-        F.struct(F.lit(p).alias("probability"), F.col("qs")[i].cast("long").alias("value"))
+        F.struct(F.lit(p).alias("probability"), F.col("qs")[i].cast(out).alias("value"))
         for i, p in enumerate(probs)
     ])
     return one.select(F.inline(rows))

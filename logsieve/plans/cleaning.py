@@ -19,11 +19,10 @@ numbers come back to the driver.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve.functions.times import format_epoch_seconds, seconds_to_timestamp, to_epoch_seconds, \
@@ -80,116 +79,79 @@ def _fences(q1, q3, multiplier: float):
     return float(q1) - multiplier * iqr, float(q3) + multiplier * iqr
 
 
-def exact_statistics(typed: DataFrame, multiplier: float = 1.5,
-                     shift: int = stats.DEFAULT_SHIFT) -> CleaningStatistics:
+def _ranks_held(counts: DataFrame, key: str, group: Sequence[str], n: Column, k: Column,
+                untimed: Column, before: tuple[Column, Column]) -> DataFrame:
+    """Of (key, timed, whole) counts, those keys that hold the median or a quartile.
+
+    Keys are searched in order, per group. ``timed`` counts all rows of a key
+    and ``whole`` the complete ones; ``untimed`` complete rows without a time
+    join the key that holds the median. ``before`` gives how many of each lie
+    ahead of the group.
+    """
+    upto = Window.partitionBy(*group).orderBy(key)
+
+    def holds(rank: Column, through: str, rows: str) -> Column:
+        return (F.col(through) >= rank) & (F.col(through) - F.col(rows) < rank)
+
+    medians = (counts.select("*", n.alias("n"), k.alias("k"), untimed.alias("untimed"))
+               .withColumn("timed_through", before[0] + F.sum("timed").over(upto))
+               .withColumn("median", holds(F.ceil(F.col("n") / 2), "timed_through", "timed")))
+    return (medians.withColumn("whole", F.col("whole") + F.when(F.col("median"), F.col("untimed")).otherwise(0))
+            .withColumn("whole_through", before[1] + F.sum("whole").over(upto))
+            .withColumn("q1", holds(F.ceil(F.col("k") / 4), "whole_through", "whole"))
+            .withColumn("q3", holds(F.ceil(F.col("k") * 3 / 4), "whole_through", "whole"))
+            .where(F.col("median") | F.col("q1") | F.col("q3")))
+
+
+def _near(typed: DataFrame, time_column: str, buckets: Sequence[int], shift: int) -> Column:
+    """For stored timestamps, a filter on the buckets' time ranges that the scan can use."""
+    if typed.schema[time_column].dataType.typeName() != "timestamp":
+        return F.lit(True)
+    near = F.lit(False)
+    for b in buckets:
+        near = near | F.col(time_column).between(F.timestamp_seconds(F.lit((b << shift) - 1)),
+                                                 F.timestamp_seconds(F.lit((b + 1) << shift)))
+    return near
+
+
+def exact_statistics(typed: DataFrame, multiplier: float = 1.5, shift: int = stats.DEFAULT_SHIFT,
+                     time_column: str = "timestamp") -> CleaningStatistics:
     """Exact median, quartiles and fences in two passes over the log.
 
-    Pass 1 reads back one (bucket, complete, rows) triple per time bucket of
-    2**shift seconds; pass 2 the per-second counts inside the (at most
-    three) buckets that hold the median and the quartiles. Every imputed
-    time equals the median, so it lands in the median's bucket and the
-    quartile buckets are known after pass 1. The rank search over these
-    bounded summaries runs on the driver; when a summary is larger than
-    SUMMARY_LIMIT rows the search runs as Spark windows instead.
+    Pass 1 counts rows per time bucket of 2**shift seconds and finds the
+    buckets of the median and the quartiles; every imputed time equals the
+    median, so it is known then in which bucket it lies. Pass 2 counts rows per
+    second inside those (at most three) buckets. Both passes shuffle small
+    counts, never the rows, and at most three rows return to the driver.
     """
-    bucket = F.shiftright("t", shift)
-    coarse = (typed.groupBy(bucket.alias("b"), "complete").agg(F.count(F.lit(1)).alias("w"))
-              .limit(stats.SUMMARY_LIMIT + 1).collect())
-    if len(coarse) > stats.SUMMARY_LIMIT:
-        return distributed_exact_statistics(typed, multiplier, shift)
-    n = sum(r["w"] for r in coarse if r["b"] is not None)
-    untimed = sum(r["w"] for r in coarse if r["b"] is None and r["complete"])
-    timed = sum(r["w"] for r in coarse if r["b"] is not None and r["complete"])
-    if n == 0:
+    timed = F.when(F.col("bucket").isNotNull(), F.col("rows")).otherwise(0)
+    every = Window.partitionBy()
+    coarse = (typed.groupBy(F.shiftright("t", shift).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("complete").alias("complete"))
+        .select("bucket", timed.alias("timed"), "complete",
+                F.when(F.col("bucket").isNotNull(), F.col("complete")).otherwise(0).alias("whole")))
+    zero = F.lit(0)
+    found = _ranks_held(coarse, "bucket", (), F.sum("timed").over(every), F.sum("complete").over(every),
+                        F.sum(F.col("complete") - F.col("whole")).over(every), (zero, zero)).collect()
+    found = [r for r in found if r["bucket"] is not None]
+    if not any(r["median"] for r in found):
         return CleaningStatistics(0, None, 0, None, None, None, None)
-    all_buckets: dict[int, int] = {}
-    complete_buckets: dict[int, int] = {}
-    for r in coarse:
-        if r["b"] is None:
-            continue
-        all_buckets[r["b"]] = all_buckets.get(r["b"], 0) + r["w"]
-        if r["complete"]:
-            complete_buckets[r["b"]] = complete_buckets.get(r["b"], 0) + r["w"]
-    bm, rest_m = stats.rank_position(sorted(all_buckets.items()), math.ceil(n / 2))
-    k = timed + untimed
-    if k == 0:
-        fine_m = (typed.where(bucket == F.lit(bm)).groupBy("t").agg(F.count(F.lit(1)).alias("w")).collect())
-        median = stats.rank_position(sorted((r["t"], r["w"]) for r in fine_m), rest_m)[0]
-        return CleaningStatistics(n, median, 0, None, None, None, None)
-    complete_buckets[bm] = complete_buckets.get(bm, 0) + untimed
-    ordered = sorted(complete_buckets.items())
-    b1, rest_1 = stats.rank_position(ordered, math.ceil(k / 4))
-    b3, rest_3 = stats.rank_position(ordered, math.ceil(3 * k / 4))
-
-    fine = (typed.where(bucket.isin(sorted({bm, b1, b3}))).groupBy("t", "complete")
-            .agg(F.count(F.lit(1)).alias("w")).collect())
-
-    def value_in(b, rest, extra=None, complete_only=False):
-        counts: dict[int, int] = {}
-        for r in fine:
-            if r["t"] >> shift == b and (r["complete"] or not complete_only):
-                counts[r["t"]] = counts.get(r["t"], 0) + r["w"]
-        if extra is not None and extra[0] >> shift == b:
-            counts[extra[0]] = counts.get(extra[0], 0) + extra[1]
-        return stats.rank_position(sorted(counts.items()), rest)[0]
-
-    median = value_in(bm, rest_m)
-    q1 = value_in(b1, rest_1, (median, untimed), complete_only=True)
-    q3 = value_in(b3, rest_3, (median, untimed), complete_only=True)
-    low, high = _fences(q1, q3, multiplier)
-    return CleaningStatistics(n, median, k, q1, q3, low, high)
+    n, k, untimed = found[0]["n"], found[0]["k"], found[0]["untimed"]
 
-
-def distributed_exact_statistics(typed: DataFrame, multiplier: float = 1.5,
-                                 shift: int = stats.DEFAULT_SHIFT) -> CleaningStatistics:
-    """Exact median, quartiles and fences with the rank search in Spark windows.
-
-    Pass 1 counts rows per (time bucket, complete); it locates the bucket
-    of the median and, since every imputed time lands in that bucket, the
-    buckets of both quartiles too. Pass 2 counts rows per second inside
-    those (at most three) buckets only. Both passes shuffle small summaries,
-    never the rows.
-    """
-    spark = typed.sparkSession
+    buckets = [r["bucket"] for r in found]
+    ahead = literal_rows(typed.sparkSession, [
+        {"bucket": r["bucket"], "timed_before": r["timed_through"] - r["timed"],
+         "whole_before": r["whole_through"] - r["whole"]} for r in found],
+        (("bucket", "bigint"), ("timed_before", "bigint"), ("whole_before", "bigint")))
     bucket = F.shiftright("t", shift)
-    coarse = typed.groupBy(bucket.alias("bucket"), "complete").agg(
-        F.count(F.lit(1)).alias("weight")).persist()
-    try:
-        has_t = F.col("bucket").isNotNull()
-        totals = coarse.agg(
-            F.coalesce(F.sum(F.when(has_t, F.col("weight"))), F.lit(0)).alias("n"),
-            F.coalesce(F.sum(F.when(F.col("complete") & has_t, F.col("weight"))), F.lit(0)).alias("timed"),
-            F.coalesce(F.sum(F.when(F.col("complete") & ~has_t, F.col("weight"))), F.lit(0)).alias("untimed"),
-        ).first()
-        timed = coarse.where(has_t).groupBy("bucket").agg(F.sum("weight").alias("weight"))
-        med = [r.asDict() for r in stats.locate_buckets(timed, (0.5,)).collect()]
-        if not med:
-            return CleaningStatistics(totals["n"], None, 0, None, None, None, None)
-        moved = literal_rows(spark, [{"bucket": med[0]["bucket"], "weight": totals["untimed"]}],
-                             (("bucket", "bigint"), ("weight", "bigint")))
-        qcoarse = (coarse.where(F.col("complete") & has_t).select("bucket", "weight")
-                   .unionByName(moved).groupBy("bucket").agg(F.sum("weight").alias("weight")))
-        quart = [r.asDict() for r in stats.locate_buckets(qcoarse, (0.25, 0.75)).collect()]
-    finally:
-        coarse.unpersist()
-
-    buckets = sorted({med[0]["bucket"]} | {r["bucket"] for r in quart})
-    fine = (typed.where(bucket.isin(buckets)).groupBy(F.col("t").alias("value"), "complete")
-            .agg(F.count(F.lit(1)).alias("weight")).persist())
-    try:
-        chosen_m = literal_rows(spark, med, stats.CHOSEN_SCHEMA)
-        median = stats.locate_values(fine.select("value", "weight"), chosen_m, shift).first()["value"]
-        imputed = literal_rows(spark, [{"value": median, "weight": totals["untimed"]}],
-                               (("value", "bigint"), ("weight", "bigint")))
-        qfine = fine.where(F.col("complete")).select("value", "weight").unionByName(imputed)
-        chosen_q = literal_rows(spark, quart, stats.CHOSEN_SCHEMA)
-        q = {r["probability"]: r["value"] for r in stats.locate_values(qfine, chosen_q, shift).collect()}
-    finally:
-        fine.unpersist()
-    q1, q3 = q.get(0.25), q.get(0.75)
+    fine = (typed.where(_near(typed, time_column, buckets, shift) & bucket.isin(buckets))
+            .groupBy("t").agg(F.count(F.lit(1)).alias("timed"), F.count_if("complete").alias("whole"))
+            .withColumn("bucket", bucket).join(F.broadcast(ahead), "bucket"))
+    held = _ranks_held(fine, "t", ("bucket",), F.lit(n), F.lit(k), F.lit(untimed),
+                       (F.col("timed_before"), F.col("whole_before"))).collect()
+    median, q1, q3 = (next((r["t"] for r in held if r[c]), None) for c in ("median", "q1", "q3"))
     low, high = _fences(q1, q3, multiplier)
-    k = totals["timed"] + totals["untimed"]
-    return CleaningStatistics(totals["n"], median, k, q1, q3, low, high)
+    return CleaningStatistics(n, median, k, q1, q3, low, high)
 
 
 def approx_statistics(typed: DataFrame, relative_error: float = 0.01,
@@ -346,15 +308,13 @@ def cleaning_run(raw: DataFrame, relative_error: float = 0.0, multiplier: float
                  time_column: str = "timestamp") -> CleaningRun:
     """Type the raw rows and compute the run's statistics.
 
-    Statistics are computed now (one histogram job and two small selection
-    jobs, or two sketch jobs when relative_error > 0); the row views stay
-    lazy.
+    Statistics are computed now, in two jobs; the row views stay lazy.
     """
     typed = typed_log(raw, time_column)
     if relative_error and relative_error > 0:
         st = approx_statistics(typed, relative_error, multiplier)
     else:
-        st = exact_statistics(typed, multiplier)
+        st = exact_statistics(typed, multiplier, time_column=time_column)
     return CleaningRun(typed=typed, stats=st, fixes=fixes)
 
 

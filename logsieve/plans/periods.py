@@ -23,11 +23,12 @@ def counts_by_period(events: DataFrame, periods: Sequence[str] = PERIODS,
 
     Rows are counted once per UTC hour; days, Monday weeks and months are
     unions of whole hours, so each hourly count is expanded into its
-    periods and summed again. Expanding after the first aggregation keeps
-    the fourfold copy off the raw rows.
+    periods and summed again. The hourly counts are placed by user, source
+    and device type before that, so neither the copies nor a ranking within
+    these groups moves again.
     """
     hour = period_start_seconds(F.col(time_seconds), "hour").alias("hour_start")
-    hourly = events.groupBy(hour, *ACTION_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    hourly = events.groupBy(hour, *ACTION_KEYS).agg(F.count(F.lit(1)).alias("n")).repartition(*GROUP_KEYS)
     spans = F.array(*[F.struct(F.lit(p).alias("period"),
                                period_start_seconds(F.col("hour_start"), p).alias("start"))
                       for p in periods])

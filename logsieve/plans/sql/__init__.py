@@ -10,7 +10,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-FRAGMENTS = ("typed_log", "cleaned_rows")
+FRAGMENTS = ("typed_log", "cleaned_rows", "timed_events")
 
 
 def _read(name: str) -> str:

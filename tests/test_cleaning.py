@@ -123,7 +123,7 @@ def test_remove_outliers_until_stable_is_a_fixed_point(spark):
     kept, passes = cleaning.remove_outliers_until_stable(df, "t")
     again = cleaning.remove_outliers(kept, "t")
     assert sorted(r[0] for r in kept.collect()) == sorted(r[0] for r in again.collect())
-    assert passes.orderBy("pass").collect()[-1]["rows_removed"] == 0
+    assert passes.orderBy("pass").collect()[-1]["removed"] == 0
 
 
 @pytest.mark.parametrize("shift", [2, 16])
@@ -143,22 +143,31 @@ def test_exact_quantiles_brute_force(spark, shift):
     assert [r["value"] for r in stats.exact_quantiles(empty, "v", (0.5,)).collect()] == [None]
 
 
-def test_distributed_statistics_agree_with_driver_search(spark, monkeypatch):
+@pytest.mark.parametrize("seed", range(4))
+def test_cleaning_statistics_brute_force(spark, seed):
+    import math
     import random
-    from logsieve.operators import stats
     from logsieve.plans import cleaning as plan
-    rnd = random.Random(11)
-    times = [rnd.choice([None] + list(range(10**6, 10**6 + 300_000, 997))) for _ in range(400)] + [7, 4 * 10**9]
-    actions = [rnd.choice(["view", None]) for _ in times]
-    raw = spark.createDataFrame([("u", text(t), a, "app", "desktop") for t, a in zip(times, actions)], SCHEMA)
-    typed = plan.typed_log(raw)
-    on_driver = plan.exact_statistics(typed)
-    assert plan.distributed_exact_statistics(typed) == on_driver
-    monkeypatch.setattr(stats, "SUMMARY_LIMIT", 0)
-    assert plan.exact_statistics(typed) == on_driver
-    values = spark.createDataFrame([(t,) for t in times], "v long")
-    assert [r["value"] for r in stats.exact_quantiles(values, "v", (0.25, 0.5, 0.75)).collect()] == \
-        [r["value"] for r in stats.values_at_ranks(stats.histogram(values, "v"), (0.25, 0.5, 0.75)).collect()]
+    rnd = random.Random(seed)
+    times = [rnd.choice([None] * 60 + list(range(10**6, 10**6 + 300_000, 997))) for _ in range(400)] + [7, 4 * 10**9]
+    rows = [("u", text(t), rnd.choice(["view", None]), "app", "desktop") for t in times]
+    known = sorted(t for t in times if t is not None)
+    median = known[math.ceil(len(known) / 2) - 1]
+    whole = sorted(median if t is None else t for t, r in zip(times, rows) if r[2])
+    q1, q3 = whole[math.ceil(len(whole) / 4) - 1], whole[math.ceil(3 * len(whole) / 4) - 1]
+    expected = plan.CleaningStatistics(len(known), median, len(whole), q1, q3,
+                                       q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
+    raw = spark.createDataFrame(rows, SCHEMA)
+    assert plan.exact_statistics(plan.typed_log(raw)) == expected
+    stored = raw.withColumn("timestamp", F.to_timestamp("timestamp"))
+    assert plan.exact_statistics(plan.typed_log(stored)) == expected
+
+
+def test_columns_with_fractions(spark):
+    df = spark.createDataFrame([(v,) for v in (1.5, 2.5, 3.5, None)], "v double")
+    assert sorted(r[0] for r in cleaning.impute_median(df, "v").collect()) == [1.5, 2.5, 2.5, 3.5]
+    df = spark.createDataFrame([(v,) for v in (0.1, 0.2, 0.3, 0.4, 0.95, float("nan"))], "v double")
+    assert sorted(r[0] for r in cleaning.remove_outliers(df, "v").collect()) == [0.1, 0.2, 0.3, 0.4]
 
 
 def test_sketch_quantiles_within_rank_error_on_the_log(spark, data_dir):
@@ -183,7 +192,6 @@ def test_times_but_no_complete_row(spark):
     typed = plan.typed_log(raw)
     expected = plan.CleaningStatistics(3, 20, 0, None, None, None, None)
     assert plan.exact_statistics(typed) == expected
-    assert plan.distributed_exact_statistics(typed) == expected
     assert cleaning_run(raw).cleaned().count() == 0
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from logsieve import tables
-from logsieve.operators.predict import predict_missing
+from logsieve.operators.predict import DEVICE_TYPES, predict_missing
 
 
 def test_learns_a_user_device_habit(spark):
@@ -21,7 +21,7 @@ def test_learns_a_user_device_habit(spark):
 
 def test_held_out_accuracy_beats_the_majority_class(spark, small_tables):
     log = tables.interaction_log(spark, small_tables)
-    labelled = log.where(F.col("device_type").isNotNull() & F.col("user_id").isNotNull())
+    labelled = log.where(F.col("device_type").isin(list(DEVICE_TYPES)) & F.col("user_id").isNotNull())
     held = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in log.columns], F.rand(3)) % 5 == 0
     marked = labelled.withColumn("held", held).cache()
     truth = marked.where("held").drop("held")
@@ -32,4 +32,4 @@ def test_held_out_accuracy_beats_the_majority_class(spark, small_tables):
     joined = predicted.join(hidden.drop("device_type"), [c for c in log.columns if c != "device_type"])
     accuracy = joined.where(F.col("device_type") == F.col("truth")).count() / joined.count()
     majority = train.groupBy("device_type").count().orderBy(F.desc("count")).first()["count"] / train.count()
-    assert accuracy >= majority
+    assert accuracy > majority
