@@ -41,15 +41,18 @@ def parse_timestamp(text: Column | str) -> Column:
     Impossible dates (month 13, 30 February, day 32), hour 24, other layouts
     such as dd/MM/yyyy, words and blanks all become NULL instead of failing
     the job. Text without an offset is read as UTC whatever the session
-    time zone: it gets the offset +00:00 before the cast.
-    Text that passes the pattern has an offset exactly when it holds a third
-    colon. Per row: one pattern test, up to three character searches and
-    one cast.
+    time zone: it gets the zone Z before the cast (which reads it faster than
+    +00:00). Text that passes the pattern has an offset exactly when it holds
+    a third colon, and is then at least 20 characters long. Per row: one
+    pattern test, mostly one character search, and one cast.
     """
     c = _col(text)
     third_colon = _locate(":", c, _locate(":", c, _locate(":", c) + 1) + 1)
-    offset = F.when(third_colon > 0, "").when(_locate(":", c) > 0, "+00:00").otherwise(" 00:00:00+00:00")
-    full = F.concat(F.btrim(c, F.lit(" \t\n\x0b\f\r")), offset)
+    zone = (F.when((F.length(c) >= 20) & (third_colon > 0), "")
+            .when(_locate(":", c) > 0, "Z").otherwise(" 00:00:00Z"))
+    # The cast skips white space before the text; only some texts have any after it.
+    trimmed = F.when(F.substring(c, -1, 1) >= "0", c).otherwise(F.rtrim(c, F.lit(" \t\n\x0b\f\r")))
+    full = F.concat(trimmed, zone)
     return F.when(c.rlike(TIME_TEXT_PATTERN), full.try_cast("timestamp"))
 
 
