@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -170,18 +170,22 @@ def quarantined_lines(lines: DataFrame, files: DataFrame, headers: DataFrame | N
 def read_text_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read CSV files under path as (lines, files) tables for the functions above.
 
-    Each file is read whole (one task per file, as for any unsplittable
-    file), split into numbered lines, and identified by its path.
+    Large files are read by several tasks, a block each. A line's number is
+    its place in its block plus the lines of the file's earlier blocks. Files
+    are identified by their path. Spark passes over files of no bytes, so they
+    appear in neither table.
     """
-    whole = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), "value")
-    whole = whole.withColumn("file_id", F.xxhash64("file_name"))
-    # A final line break ends the last line; it does not start another one.
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    lines = whole.select(
-        "file_id", F.posexplode(F.split(body, "\n")).alias("pos", "line")
-    ).select("file_id", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
-    files = whole.select("file_id", "file_name")
+    where = F.col("_metadata.file_path")
+    read = spark.read.option("lineSep", "\n").text(path).select(
+        F.xxhash64(where).alias("file_id"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    blocks = read.groupBy("file_id", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("file_id").orderBy("block")) - F.col("n")
+    starts = blocks.select("file_id", "block", (earlier - F.col("first") + 1).alias("shift"))
+    lines = read.join(broadcast_if_small(starts), ["file_id", "block"]).select(
+        "file_id", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+    files = spark.read.format("binaryFile").load(path).select(
+        F.xxhash64(where).alias("file_id"), where.alias("file_name"))
     return lines, files
 
 

@@ -267,7 +267,7 @@ def start_csv_ingest(stream: DataFrame, out: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         files = batch.select(F.xxhash64("file_name").alias("file_id"), "file_name", "value")
-        body = F.regexp_replace(F.col("value"), r"\n$", "")
+        body = F.regexp_replace(F.col("value"), r"\n\z", "")
         lines = files.select("file_id", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
             "file_id", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
         names = files.select("file_id", "file_name")

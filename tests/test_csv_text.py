@@ -87,6 +87,24 @@ def test_read_text_files_round_trip(spark, tmp_path):
     assert got == brute_force_rows({k: FILES[k] for k in (1, 2, 3)})
 
 
+def test_large_files_are_read_in_blocks_with_their_line_numbers(spark, tmp_path):
+    texts = {"long": "".join(f"line {i}" + "x" * (i % 90) + "\n" for i in range(3000)),
+             "blank_end": "a\r\n\n\n", "open_end": "a\nb", "empty": ""}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_text(text, encoding="utf-8", newline="")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines, files = csv_text.read_text_files(spark, str(tmp_path))
+        got = {(r["file_name"].rsplit("/", 1)[1], r["line_no"], r["line"]) for r in lines.join(files, "file_id").collect()}
+        assert lines.select("line").rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert files.count() == 3  # Spark passes over the empty one
+    assert got == {(f"{name}.csv", i, line) for name, text in texts.items()
+                   for i, line in enumerate(text.removesuffix("\n").split("\n") if text else [], 1)}
+
+
 def brute_force_validation(files: dict[int, list[str]]):
     """(header_status, data, blank, short, long, header repeats) per file by the same rules."""
     names = ["user_id", "timestamp", "action", "source", "device_type"]
