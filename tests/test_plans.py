@@ -64,3 +64,24 @@ def test_header_table_broadcast_only_within_its_bound(spark, small_tables):
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert "BroadcastHashJoin" in small
     assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+
+
+def test_period_report_moves_rows_twice(spark, small_tables):
+    from logsieve import jobs
+
+    plan = jobs.top_actions_by_period_job(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_stored_times_are_filtered_by_range_in_the_scan(spark, small_tables, tmp_path):
+    from pyspark.sql import functions as F
+
+    from logsieve import tables
+    from logsieve.plans import cleaning
+
+    raw = tables.raw_log(spark, small_tables)
+    raw.withColumn("timestamp", F.expr("try_cast(timestamp as timestamp)")).write.parquet(str(tmp_path / "typed"))
+    typed = cleaning.typed_log(spark.read.parquet(str(tmp_path / "typed")))
+    near = typed.where(cleaning._near(typed, "timestamp", [27000], 16)).groupBy("t").count()
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(timestamp" in plan.split("PushedFilters")[1]
