@@ -15,6 +15,7 @@ Each part holds a range of document ids, in ascending order.
 
 from __future__ import annotations
 
+import re
 import string
 import unicodedata
 import zlib
@@ -66,6 +67,8 @@ class WordEncoder(Encoder):
 
     def __init__(self, tokenizer_file: str):
         super().__init__(tokenizer_file)
+        self.tags = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tag = re.compile(b"(" + b"|".join(map(re.escape, sorted(self.tags, key=len, reverse=True))) + b")", re.IGNORECASE)
         self.parts: dict[bytes, list[int]] = {}
         self.words = WordTable()
 
@@ -92,8 +95,15 @@ class WordEncoder(Encoder):
             return self._part(letters) + self._part(word[len(letters):])
         return self._part(word)
 
+    def _lower(self, text: bytes) -> bytes:
+        """Special tokens are matched before lower-casing, so their spelling counts."""
+        lower = text.lower()
+        if not any(t.lower() in lower for t in self.tags):
+            return lower
+        return b"".join(part if i % 2 else part.lower() for i, part in enumerate(self.tag.split(text)))
+
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        text = Texts([t.lower() if b"<|" not in t else _lower_but_tags(t) for t in texts])
+        text = Texts([self._lower(t) for t in texts])
         if self.words.count > CACHED_WORDS:
             self.words, self.parts = WordTable(), {}
         place = self.words.find(text.words)
@@ -109,13 +119,6 @@ class WordEncoder(Encoder):
         return [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
-def _lower_but_tags(text: bytes) -> bytes:
-    """Special tokens are matched before lower-casing, so their spelling counts."""
-    return b"<|".join([(parts := text.split(b"<|"))[0].lower(), *(
-        tag + b"|>" + rest.lower() if mark and tag.islower() else part if mark else part.lower()
-        for part in parts[1:] for tag, mark, rest in [part.partition(b"|>")])])
-
-
 class WordTable:
     """Lists of ids by 64-bit key, with open addressing on whole arrays."""
 
