@@ -35,11 +35,13 @@ def split_words(text: bytes) -> list[bytes]:
     return text.translate(_NORMAL).split()
 
 
-def patterns(items: list[tuple[int | None, str | None]], window: int) -> dict[bytes, tuple[int, list[int]]]:
-    """Each run of `window` words (or a shorter item's whole text), its length and the items that hold it."""
+def patterns(items: list[tuple[int | None, str | None]], window: int, short_items: bool = True) -> dict[bytes, tuple[int, list[int]]]:
+    """Each run of `window` words (or, with `short_items`, a shorter item's whole text), its length and the items that hold it."""
     found: dict[bytes, tuple[int, set[int]]] = defaultdict(lambda: (0, set()))
     for item_id, text in items:
         words = split_words((text or "").encode())
+        if len(words) < window and not short_items:
+            continue
         size = min(window, len(words))
         for i in range(len(words) - size + 1 if words else 0):
             run = b" ".join(words[i:i + size])
@@ -78,11 +80,11 @@ def _spans(text: bytes, hit: np.ndarray) -> list[tuple[int, int]]:
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
-                        item_text_col: str = "text", window: int = 10) -> DataFrame:
+                        item_text_col: str = "text", window: int = 10, short_items: bool = True) -> DataFrame:
     """Mark the words of each document that repeat benchmark text.
 
-    An item of fewer than `window` words counts as one run; an item without
-    words finds nothing.
+    An item of fewer than `window` words counts as one run, or finds nothing
+    if `short_items` is false; an item without words finds nothing.
 
     Returns one row per input row: `doc` (all input columns), `n_words`,
     `n_hit` (words inside any occurrence), `items` (ids whose runs occur,
@@ -128,10 +130,13 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str = "
     out = docs.select(F.struct("*").alias("doc"), F.lit(None).cast("array<long>").alias("items"), F.lit(None).cast("binary").alias("hit"))
     for pack in range(packs):
         items = [(r[0], r[1]) for r in numbered.where(F.col("pack") == pack).collect()]
-        out = out.mapInArrow(scanner(spark.sparkContext.broadcast(patterns(items, window))), result)
+        out = out.mapInArrow(scanner(spark.sparkContext.broadcast(patterns(items, window, short_items))), result)
     return out.drop("hit")
 
 
 def drop_benchmark_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Keep the documents that repeat no run of ten words of a benchmark text."""
-    return find_benchmark_text(docs, benchmark).where("n_hit = 0").select("doc.*")
+    """Keep the documents that repeat no run of ten words of a benchmark text.
+
+    Shorter items, such as the answer "yes", occur in any text and drop nothing.
+    """
+    return find_benchmark_text(docs, benchmark, short_items=False).where("n_hit = 0").select("doc.*")

@@ -4,7 +4,7 @@ import random
 import re
 
 from logsieve.llm import decontaminate
-from logsieve.llm.decontaminate import find_benchmark_text
+from logsieve.llm.decontaminate import drop_benchmark_documents, find_benchmark_text
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -44,6 +44,13 @@ def test_equals_direct_comparison(spark, monkeypatch):
         assert [r.doc.text[s.start:s.end] for r in [spans] for s in r.spans] == ["Q W e R,t"]
 
 
+def test_short_items_drop_no_documents(spark):
+    items = spark.createDataFrame([(1, "Paris"), (2, "a b c d e f g h i"), (3, "k l m n o p q r s t u")], "item_id long, text string")
+    docs = spark.createDataFrame([("We saw Paris.", 1), ("a b c d e f g h i", 2), ("x L m n o p q r s t u", 3), ("l m n o p q r s t", 4)], "text string, doc_id long")
+    assert sorted(r.doc_id for r in drop_benchmark_documents(docs, items).collect()) == [1, 2, 4]
+    assert [r.doc.doc_id for r in find_benchmark_text(docs, items).where("n_hit > 0").orderBy("doc.doc_id").collect()] == [1, 2, 3]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "text string, doc_id long")
     items = spark.createDataFrame([], "item_id long, text string")
