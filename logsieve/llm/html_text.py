@@ -29,8 +29,10 @@ STYLE = re.compile(r"(?:^|\s)style\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNOR
 NUMBER = {k: re.compile(rf"(?:^|\s){k}\s*=\s*[\"']?\s*(\d+)", re.IGNORECASE) for k in ("start", "colspan")}
 INPUT_HIDDEN = re.compile(r"\"[^\"]*\"|'[^']*'")
 
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("head script style template noscript title svg math object iframe audio video canvas datalist".split())
+#: What may stand in a page's head; anything else ends it.
+IN_HEAD = frozenset("title meta link base basefont bgsound style script noscript noframes template".split())
 RAW = frozenset("script style textarea title iframe noscript template".split())
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset".split())
 BLOCKS = APART | frozenset("address article aside body center dd details dialog div dt figcaption footer form header hgroup html "
@@ -153,6 +155,8 @@ def visible_text(page: str) -> str:
     at, size = 0, len(page)
 
     def write(text: str) -> None:
+        if stack[-1].tag == "head" and (html.unescape(text) if "&" in text else text).strip(" \t\n\f\r"):
+            _close(stack)
         if text and stack[-1].seen:
             stack[-1].target.inline.append(html.unescape(text) if "&" in text else text)
 
@@ -181,6 +185,9 @@ def visible_text(page: str) -> str:
                 if stack[k].tag in stop or stack[k].tag in ("td", "th") and tag not in ("tr", "tbody", "thead", "tfoot", "table", "body", "html"):
                     break
             continue
+        if top.tag == "head" and tag not in IN_HEAD:
+            _close(stack)
+            top = stack[-1]
         if tag in ("br", "hr"):
             if top.seen:
                 top.target.end_line(force=tag == "br")

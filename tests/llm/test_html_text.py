@@ -14,6 +14,10 @@ from logsieve.llm.html_text import render_pages, visible_text
     ("<table><tr><th>name<th>n<tr><td>apple<td>10<tr><td>fig<td>2</table>", "name   n\napple  10\nfig    2"),
     ("<table><tr><td colspan=2>a<td>b<tr><td>1<td>2<td>3</table>", "a     b\n1  2  3"),
     ("<head><title>t</title></head><body>seen<script>if (a<b) '</p>'</script><style>p{}</style>", "seen"),
+    ("<html><head><title>t</title><p>Hello</html>", "Hello"),
+    ("<head>\n<meta charset=utf-8><title>t</title>\n<style>p{}</style> Hello <b>you</b>", "Hello you"),
+    ("<head><title>t</title><img src=x>a</head>b", "ab"),
+    ("<head><head><html><p>a", "a"),
     ("a<span hidden>b</span><i style='display: none'>c<b>d</b></i><i data-x='hidden'>e</i>", "ae"),
     ("<pre>a  b\n  c</pre>", "a  b\n  c"),
     ("a <!-- no --> b <!-- never closed", "a b"),
