@@ -4,8 +4,10 @@ A tree builder opens and closes elements as browsers do: paragraphs, list
 items, table rows and cells end where the next one begins, and stray end tags
 are ignored. Elements are rendered when they close, so depth costs no
 recursion. Blocks begin new lines, paragraphs stand apart, lists are marked
-and indented, and the cells of a table are padded to common columns. Nothing
-visible is left out.
+and indented, and the cells of a table are padded to common columns. Formulas
+are written in one line, with a slash for fractions, and drawings give their
+labels. Nothing visible is left out, but for labels that a drawing only
+defines and shows by reference.
 """
 
 from __future__ import annotations
@@ -30,7 +32,15 @@ NUMBER = {k: re.compile(rf"(?:^|\s){k}\s*=\s*[\"']?\s*(\d+)", re.IGNORECASE) for
 INPUT_HIDDEN = re.compile(r"\"[^\"]*\"|'[^']*'")
 
 VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript title svg math object iframe audio video canvas datalist".split())
+UNSEEN = frozenset("head script style template noscript title object iframe audio video canvas datalist".split())
+#: What is not shown of drawings and formulas.
+UNSEEN_PARTS = {"svg": frozenset("desc metadata defs symbol clippath mask pattern marker".split()),
+                "math": frozenset("annotation annotation-xml mphantom".split())}
+PART_HIDDEN = re.compile(r"(?:^|\s)(?:display\s*=\s*[\"']?none|visibility\s*=\s*[\"']?(?:hidden|collapse))", re.IGNORECASE)
+#: Parts of drawings and formulas that hold ordinary page content, and page elements that end a drawing or formula elsewhere.
+HOLDS_PAGE = frozenset("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
+ENDS_PART = frozenset("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr "
+                      "ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
 #: What may stand in a page's head; anything else ends it.
 IN_HEAD = frozenset("title meta link base basefont bgsound style script noscript noframes template".split())
 RAW = frozenset("script style textarea title iframe noscript template".split())
@@ -51,12 +61,16 @@ GAP = None  # an empty line between blocks, however many ask for it
 class Box:
     """An open element; inline elements write into the nearest block above them."""
 
-    __slots__ = ("cells", "inline", "lines", "number", "pre", "rows", "seen", "span", "tag", "target")
+    __slots__ = ("after", "cells", "inline", "lines", "mute", "number", "part", "pre", "rows", "seen", "span", "tag", "target")
 
     def __init__(self, tag: str, parent: Box | None, seen: bool, attrs: str = ""):
         self.tag, self.seen = tag, seen
         self.target = self if parent is None or tag in BLOCKS else parent.target
         self.pre = tag == "pre" or tag == "textarea" or parent is not None and parent.pre
+        around = parent.part if parent is not None else ""
+        self.part = tag if tag in UNSEEN_PARTS else "" if tag in HOLDS_PAGE else around  # the drawing or formula around its content
+        self.mute = self.part == "svg" and tag != "text" and (tag == "svg" or parent.mute)  # drawings show text in labels only
+        self.after = ""
         self.lines: list[str | None] = []
         self.inline: list[str] = []
         self.rows: list[list[list[str]]] = []
@@ -104,6 +118,8 @@ def _table(rows: list[list[list[str]]]) -> Iterator[str]:
 def _close(stack: list[Box]) -> None:
     """Render the innermost element into the one around it."""
     box = stack.pop()
+    if box.after:
+        box.target.inline.append(box.after)
     if box.target is not box or not stack:
         return
     box.end_line()
@@ -121,7 +137,7 @@ def _close(stack: list[Box]) -> None:
         if table is not None and box.cells:
             table.rows.append(box.cells)
             box.cells = []
-    lines = box.lines
+    lines = [*box.lines, *(x for cell in box.cells for x in cell)] if tag == "tr" else box.lines
     if tag == "table":
         lines = [*lines, *_table(box.rows)]
     elif tag == "li":
@@ -140,15 +156,41 @@ def _close(stack: list[Box]) -> None:
         around.lines += gap + lines + gap
 
 
-def _hidden(tag: str, attrs: str) -> bool:
-    if tag in UNSEEN:
+def _hidden(tag: str, attrs: str, part: str) -> bool:
+    if tag in UNSEEN or part and tag in UNSEEN_PARTS[part]:
         return True
     if not attrs:
         return False
+    if part == "svg" and PART_HIDDEN.search(attrs):
+        return True
     style = STYLE.search(attrs)
     return bool(style and HIDDEN_STYLE.search(style[1]) or "hidden" in attrs.lower() and HIDDEN_ATTR.search(INPUT_HIDDEN.sub("''", attrs)))
 
 
+def _self_closed(attrs: str) -> bool:
+    """Whether a slash ends the tag; one at the end of a value without quotes belongs to the value."""
+    if not attrs.endswith("/"):
+        return False
+    *before, last = INPUT_HIDDEN.sub("'' ", attrs).split()
+    return "=" not in last and not (before and before[-1].endswith("="))
+
+
+def _open_part(stack: list[Box], tag: str) -> str:
+    """Set an element of a drawing or formula apart from what stands before it; returns what to write after it."""
+    around = stack[-1]
+    if around.tag == "mfrac":
+        around.number += 1
+        if around.number == 3:
+            around.target.inline.append("/")
+        if tag == "mrow":
+            around.target.inline.append("(")
+            return ")"
+    if tag in ("text", "mtd"):
+        around.target.inline.append(" ")
+        return " "
+    return ""
+
+
 def visible_text(page: str) -> str:
     """The text that a reader of the page sees."""
     stack = [Box("#page", None, True)]
@@ -157,7 +199,7 @@ def visible_text(page: str) -> str:
     def write(text: str) -> None:
         if stack[-1].tag == "head" and (html.unescape(text) if "&" in text else text).strip(" \t\n\f\r"):
             _close(stack)
-        if text and stack[-1].seen:
+        if text and stack[-1].seen and not stack[-1].mute:
             stack[-1].target.inline.append(html.unescape(text) if "&" in text else text)
 
     while at < size:
@@ -188,6 +230,10 @@ def visible_text(page: str) -> str:
         if top.tag == "head" and tag not in IN_HEAD:
             _close(stack)
             top = stack[-1]
+        if top.part and tag in ENDS_PART:
+            while stack[-1].part:
+                _close(stack)
+            top = stack[-1]
         if tag in ("br", "hr"):
             if top.seen:
                 top.target.end_line(force=tag == "br")
@@ -209,7 +255,15 @@ def visible_text(page: str) -> str:
                     while len(stack) > k:
                         _close(stack)
             stack[-1].target.end_line()
-        stack.append(Box(tag, stack[-1], stack[-1].seen and not _hidden(tag, attrs), attrs))
+        part = stack[-1].part
+        seen = stack[-1].seen and not _hidden(tag, attrs, part)
+        after = _open_part(stack, tag) if part and seen else ""
+        if (part or tag in UNSEEN_PARTS) and _self_closed(attrs):
+            if after:
+                stack[-1].target.inline.append(after)
+            continue
+        stack.append(Box(tag, stack[-1], seen, attrs))
+        stack[-1].after = after
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.IGNORECASE).search(page, at)
             write(page[at:end.start() if end else size])

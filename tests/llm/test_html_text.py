@@ -18,6 +18,14 @@ from logsieve.llm.html_text import render_pages, visible_text
     ("<head>\n<meta charset=utf-8><title>t</title>\n<style>p{}</style> Hello <b>you</b>", "Hello you"),
     ("<head><title>t</title><img src=x>a</head>b", "ab"),
     ("<head><head><html><p>a", "a"),
+    ("so <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mrow><mi>a</mi><mo>+</mo><mi>b</mi></mrow></mfrac></math>.", "so x=1/(a+b)."),
+    ("<math><semantics><mi>y</mi><annotation encoding='x'>\\y</annotation></semantics></math>", "y"),
+    ("<math><mtable><mtr><mtd><mn>1</mn></mtd><mtd><mn>2</mn></mtd></mtr></mtable></math>", "1 2"),
+    ("<svg viewBox='0 0 9 9'><title>t</title><g>no<text x=1>Cost</text><text>in <tspan>EUR</tspan></text></g></svg>!", "Cost in EUR !"),
+    ("<svg><text display='none'>a</text><defs><text>b</text></defs><foreignObject><div>c</div></foreignObject></svg>", "c"),
+    ("a<svg/>b<math />c<svg><path d='M0'/><style/><text>d</text></svg>", "abc d"),
+    ("<svg width=5/><text>a</text></svg>", "a"), ("<svg><path><p>a", "a"),
+    ("<tr><td>x</td><td>y</td></tr>z", "x\ny\nz"),
     ("a<span hidden>b</span><i style='display: none'>c<b>d</b></i><i data-x='hidden'>e</i>", "ae"),
     ("<pre>a  b\n  c</pre>", "a  b\n  c"),
     ("a <!-- no --> b <!-- never closed", "a b"),
