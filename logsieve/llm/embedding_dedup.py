@@ -50,6 +50,7 @@ class CoverTree:
                 self._node(own, away)
             self.children[node] = np.arange(first, len(self.centre))
         self.centres, self.radii = np.array(self.centre), np.array(self.radius)
+        self.inner = np.array([len(c) > 0 for c in self.children])
 
     def _distances(self, centre: int, points: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(0, 2 - 2 * (self.unit[points] @ self.unit[centre])))
@@ -84,8 +85,7 @@ def linked(a: CoverTree, b: CoverTree, reach: float) -> tuple[np.ndarray, np.nda
         gaps = np.sqrt(np.maximum(0, 2 - 2 * (a.unit[a.centres[left]] @ b.unit[b.centres[right]].T)))
         i, j = np.nonzero(gaps <= a.radii[left][:, None] + b.radii[right] + reach)
         i, j = left[i], right[j]
-        leaves = np.fromiter((not len(a.children[x]) and not len(b.children[y]) for x, y in zip(i, j, strict=True)), bool, len(i)) if (
-            a.radii[left].any() or b.radii[right].any()) else np.ones(len(i), bool)
+        leaves = ~(a.inner[i] | b.inner[j])  # a node of radius 0 may hold many vectors of one direction
         found.append((a.centres[i[leaves]], b.centres[j[leaves]]))
         todo.extend(zip(i[~leaves].tolist(), j[~leaves].tolist(), strict=True))
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])

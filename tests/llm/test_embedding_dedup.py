@@ -40,5 +40,12 @@ def test_equals_all_pairs(spark, monkeypatch, block):
     assert sorted(map(tuple, out)) == expected(rows, 0.93)
 
 
+def test_vectors_of_one_direction_link_at_any_length(spark):
+    rows = [([float(k), 0.0] if side else [0.0, float(k)], 2 * k + side, 0, 1, "x") for k in range(1, 14) for side in (0, 1)]
+    out = similar_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.n_links for r in out} == {12}
+    assert sorted(map(tuple, out)) == expected(rows, 0.93)
+
+
 def test_empty_table(spark):
     assert similar_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
