@@ -14,7 +14,7 @@ from logsieve.llm.folders import new_folder, remove_folder
 from logsieve.llm.html_text import render_pages
 from logsieve.llm.near_dedup import near_duplicate_classes
 from logsieve.llm.pieces import encode_pieces
-from logsieve.llm.sharding import kd_tree_shards, text_as_number
+from logsieve.llm.sharding import kd_tree_shards
 from logsieve.llm.substring_dedup import remove_repeated_passages
 from logsieve.llm.token_files import read_token_files, tokenize, write_token_files
 
@@ -59,7 +59,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Eight shards of near equal bytes, alike in source, language and length."""
     docs = _table(spark, folder, "documents")
-    dimensions = {"n_chars": F.log1p(F.greatest(F.length("text"), F.lit(0))), "source": text_as_number("source"), "lang": text_as_number("lang")}
+    dimensions = {"n_chars": F.log1p(F.greatest(F.length("text"), F.lit(0))), "source": F.col("source"), "lang": F.col("lang")}
     out = kd_tree_shards(docs, 8, dimensions)
     return out.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                       F.lit(None).cast("int").alias("grown_shard"))

@@ -14,6 +14,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from logsieve.operators.ranking import with_global_position
+from logsieve.plans.joins import broadcast_if_small
 
 DIGITS = 1 << 16
 #: Groups of equal texts up to this share of a shard's bytes are kept together.
@@ -21,9 +25,10 @@ WHOLE_GROUP = 0.01
 SLOT_ROWS = 50_000
 
 
-def text_as_number(name: str) -> Column:
-    """Numbers that sort as the first six UTF-8 bytes of a text column do."""
-    return F.conv(F.hex(F.rpad(F.substring(F.encode(F.coalesce(F.col(name).cast("string"), F.lit("")), "UTF-8"), 1, 6), 6, F.lit(b"\0"))), 16, 10).cast("double")
+def _ranked(rows: DataFrame, name: str) -> DataFrame:
+    """Replace a text column by the rank of its value among the column's distinct values."""
+    ranks = with_global_position(rows.groupBy(name).count().select(name), [F.col(name)], "rank").checkpoint()
+    return rows.join(broadcast_if_small(ranks), name).withColumn(name, F.col("rank").cast("double")).drop("rank")
 
 
 def _of_node(values: list) -> Column:
@@ -35,18 +40,24 @@ def kd_tree_shards(docs: DataFrame, shards: int, dimensions: dict[str, Column],
     """Assign every row to one of `shards` shards with near equal bytes.
 
     A row weighs the UTF-8 bytes of its text plus one. `dimensions` maps names
-    to numeric expressions over the input; null counts as 0.
+    to numeric or text expressions over the input; null counts as 0 or as an
+    empty text. Texts are ordered by their bytes and count by rank.
 
     Returns one row per input row: the id, `size`, `text_crc32` (null for a
     null text), `shard` (from 0) and `slot` (gapless from 0 in each shard).
     The number of shards is bounded by what one array in a plan may hold,
     about a hundred thousand.
     """
-    dims = [F.coalesce(c.cast("double"), F.lit(0.0)).alias(f"d{i}") for i, c in enumerate(dimensions.values())]
+    texts = [isinstance(f.dataType, T.StringType) for f in docs.select(*dimensions.values()).schema]
+    dims = [(F.coalesce(c, F.lit("")) if text else F.coalesce(c.cast("double"), F.lit(0.0))).alias(f"d{i}")
+            for i, (c, text) in enumerate(zip(dimensions.values(), texts, strict=True))]
     rows = docs.select(
         F.col(id_col).alias("id"), (F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + 1).alias("size"),
         F.crc32(text_col).alias("text_crc32"), *dims, F.pmod(F.xxhash64(text_col), F.lit(DIGITS)).alias("text_digit"),
-        F.pmod(F.xxhash64(F.lit(7), id_col), F.lit(DIGITS)).alias("id_digit")).checkpoint()
+        F.pmod(F.xxhash64(F.lit(7), id_col), F.lit(DIGITS)).alias("id_digit"))
+    for i, text in enumerate(texts):
+        rows = _ranked(rows, f"d{i}") if text else rows
+    rows = rows.checkpoint()
     ranges = [c for i in range(len(dims)) for c in (F.min(f"d{i}"), F.max(f"d{i}"))]
     node = F.lit(0)
     parts = [shards]  # shards below each node

@@ -6,14 +6,14 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from logsieve.llm.sharding import kd_tree_shards, text_as_number
+from logsieve.llm.sharding import kd_tree_shards
 
 
 SCHEMA = "text string, doc_id long, source string, shard int, node string"
 
 
 def dimensions():
-    return {"source": text_as_number("source"), "length": F.length("text")}
+    return {"source": F.col("source"), "length": F.length("text")}
 
 
 
@@ -47,6 +47,14 @@ def test_small_groups_of_equal_texts_stay_together(spark):
     assert all(len(s) == 1 for s in shards.values())
 
 
+def test_sources_with_a_long_common_start_are_told_apart(spark):
+    rows = [(f"text {i:04}", i, f"https://{'ab'[i % 2]}.example", 1, "x") for i in range(1000)]
+    shards = {}
+    for r in deal(spark, rows, 2):
+        shards.setdefault(r.doc_id % 2, set()).add(r.shard)
+    assert sorted(map(sorted, shards.values())) == [[0], [1]]
+
+
 def test_tiny_tables(spark):
     assert deal(spark, [], 8) == []
     assert len(deal(spark, [("a", 1, "s", 1, "x")] * 3, 8)) == 3
