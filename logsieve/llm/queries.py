@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from logsieve.llm import quality, toxicity
 from logsieve.llm.decontaminate import find_benchmark_text
 from logsieve.llm.embedding_dedup import similar_vectors
+from logsieve.llm.filter_audit import audit_text_filters
 from logsieve.llm.folders import new_folder, remove_folder
 from logsieve.llm.html_text import render_pages
+from logsieve.llm.lm_scoring import score_texts
 from logsieve.llm.near_dedup import near_duplicate_classes
 from logsieve.llm.pieces import encode_pieces
+from logsieve.llm.resampling import resample
 from logsieve.llm.sharding import kd_tree_shards
 from logsieve.llm.substring_dedup import remove_repeated_passages
 from logsieve.llm.token_files import read_token_files, tokenize, write_token_files
@@ -97,3 +100,20 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Expected severity of toxic text in every document."""
     docs = _table(spark, folder, "documents")
     return toxicity.score_toxicity(docs, toxicity.fit(docs, _table(spark, folder, "labels")))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents drawn for their likeness to the benchmark texts, with everybody's weight."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def filter_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in every order, per language."""
+    out = audit_text_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return out.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model learned from four fifths of them."""
+    fifth = F.crc32(F.col("doc_id").cast("string")) % 5
+    return score_texts(_table(spark, folder, "documents"), held_out=fifth == 1)
