@@ -18,7 +18,8 @@ V of them distinct.
 The whole model would grow with the corpus, so no task holds it. Documents are
 dealt into blocks; each block asks buckets of counters for the runs that it
 holds, once each, and gets a part of the model that is complete for its own
-texts. Runs are compared by 64-bit hashes.
+texts. Runs are compared by hashes, whose width follows the size of the corpus:
+one run in 2^SPARE_BITS is taken for another at most, up to 2^42 runs.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 END = np.uint64(0x2545F4914F6CDD1D)
 #: The lowest bits of a run's hash tell its length.
 LENGTH = np.uint64(7)
+SPARE_BITS = 22
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -55,17 +57,17 @@ def _unpack(data: bytes, count: int, kind: type) -> np.ndarray:
 class Block:
     """The tokens of some documents and all their runs of up to `order` tokens."""
 
-    def __init__(self, texts: list[bytes | None], order: int):
+    def __init__(self, texts: list[bytes | None], order: int, width: int = 64):
         found = Texts([(t or b"").translate(LOWER) for t in texts])
         tokens = np.insert(found.words, found.first[1:], END)
-        self.order = order
+        self.order, self.width = order, width
         self.first = found.first + np.arange(len(found.first))
         self.doc = np.repeat(np.arange(len(texts)), np.diff(self.first))
         hashes, self.starts = [], []
         for length in range(1, order + 1):
             runs = hash_runs(tokens, length)
             self.starts.append(np.flatnonzero(self.doc[:len(runs)] == self.doc[length - 1:]))
-            hashes.append(runs[self.starts[-1]] & ~LENGTH | np.uint64(length))
+            hashes.append(runs[self.starts[-1]] >> np.uint64(64 - width) & ~LENGTH | np.uint64(length))
         self.runs, self.example, self.run_at = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
 
     def counts(self, learns: np.ndarray) -> np.ndarray:
@@ -75,7 +77,7 @@ class Block:
 
     def by_bucket(self, buckets: int) -> np.ndarray:
         """Where the runs of each bucket begin; runs are sorted and buckets follow their leading bits."""
-        edges = np.arange(buckets, dtype=np.uint64) << np.uint64(64 - (buckets.bit_length() - 1))
+        edges = np.arange(buckets, dtype=np.uint64) << np.uint64(self.width - (buckets.bit_length() - 1))
         return np.append(np.searchsorted(self.runs, edges), len(self.runs))
 
 
@@ -204,11 +206,12 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3, doubt: float
     buckets = 256
     while size * order // 6 > buckets * BUCKET_RUNS:
         buckets *= 2
+    width = min(64, (size * order // 6 + 1).bit_length() + int(LENGTH).bit_length() + SPARE_BITS)
     rows = docs.select(F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).alias("block"), F.col(id_col).alias("id"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).cast("binary").alias("text"))
 
     def ask(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        block = Block(table["text"].to_pylist(), order)
+        block = Block(table["text"].to_pylist(), order, width)
         counts = block.counts(~table["held_out"].to_numpy())
         edges = block.by_bucket(buckets)
         held = np.flatnonzero(np.diff(edges))
@@ -218,23 +221,22 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3, doubt: float
             "hashes": pa.array([_pack(np.diff(block.runs[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
             "counts": pa.array([_pack(counts[p]) for p in parts], pa.binary())})
 
-    totals = (rows.groupBy("block").applyInArrow(ask, "block long, bucket long, n long, hashes binary, counts binary")
-              .groupBy("bucket").applyInArrow(
-                  _add_up, "block long, bucket long, totals binary, words long, occurrences array<long>, single array<long>").checkpoint())
-    lengths = range(1, order + 1)
-    sums = totals.agg(F.sum("words"), *[F.sum(F.col(c)[k]) for c in ("occurrences", "single") for k in lengths]).first()
-    words, *sums = [n or 0 for n in sums]
-    tokens = sums[0]
-    trust = [1 - once / every if every else 0.0 for every, once in zip(sums[:order], sums[order:], strict=True)]
+    totals = rows.groupBy("block").applyInArrow(ask, "block long, bucket long, n long, hashes binary, counts binary").groupBy(
+        "bucket").applyInArrow(_add_up, "block long, bucket long, totals binary, words long, occurrences array<long>, single array<long>")
+    sums = totals.agg(F.struct(F.sum("words").alias("words"), *[
+        F.array(*[F.sum(F.col(c)[k]) for k in range(1, order + 1)]).alias(c) for c in ("occurrences", "single")])).scalar()
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(table["text"].to_pylist(), order)
+        block = Block(table["text"].to_pylist(), order, width)
         edges = block.by_bucket(buckets)
+        whole = answers["sums"][0].as_py()
+        tokens = whole["occurrences"][0]
+        trust = [1 - once / every if every else 0.0 for every, once in zip(whole["occurrences"], whole["single"], strict=True)]
         counts = np.zeros(len(block.runs), np.int64)
         for bucket, packed in zip(answers["bucket"].to_pylist(), answers["totals"], strict=True):
             part = slice(edges[bucket], edges[bucket + 1])
             counts[part] = _unpack(packed.as_py(), part.stop - part.start, np.uint64)
-        model = Automaton(block, counts, tokens, words, trust, doubt)
+        model = Automaton(block, counts, tokens, whole["words"], trust, doubt)
         n = table.num_rows
         return pa.table({
             "id": table["id"], "held_out": table["held_out"], "n_tokens": np.diff(block.first),
@@ -242,6 +244,6 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3, doubt: float
             "base_score": np.bincount(block.doc, weights=model.plain, minlength=n), "score": model.read()})
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return rows.groupBy("block").cogroup(totals.select("block", "bucket", "totals").groupBy("block")).applyInArrow(
+    return rows.groupBy("block").cogroup(totals.select("block", "bucket", "totals", sums.alias("sums")).groupBy("block")).applyInArrow(
         score, f"id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     ).withColumnRenamed("id", id_col)
