@@ -13,9 +13,11 @@ Rules:
   case, any order) rejects the whole file;
 * other lines lose a trailing carriage return; blank lines and lines equal
   to the header are skipped;
-* fields split on commas outside double quotes; a quoted field loses its
-  quotes; an empty or quoted-empty field is NULL; missing trailing fields
-  are NULL and extra fields are ignored; nothing is trimmed.
+* fields split on commas outside double quotes: those with an even number of
+  quotes before them, so a quote that is never closed takes the rest of the
+  line into its field. A field in quotes loses them, and one with an opening
+  quote only loses that; an empty or quoted-empty field is NULL; missing
+  trailing fields are NULL and extra fields are ignored; nothing is trimmed.
 """
 
 from __future__ import annotations
@@ -33,9 +35,9 @@ LOG_COLUMNS = ("user_id", "timestamp", "action", "source", "device_type")
 CANONICAL_HEADER = ",".join(LOG_COLUMNS)
 ALL_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in LOG_COLUMNS])
 
-# A comma is a separator when an even number of double quotes follows it.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_QUOTED = r'^"(.*)"$'
+QUOTE = '"'
+# Marks the ends of fields while a line is split; no line holds a line feed.
+FIELD_END = "\n"
 
 
 def without_line_end(line: Column) -> Column:
@@ -49,14 +51,23 @@ def header_text(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The raw fields of a CSV line (quotes still on), split outside quotes."""
-    return F.split(line, _SEPARATOR, -1)
+    """The raw fields of a CSV line (quotes still on), split outside quotes.
+
+    Cut at its quotes, a line lies outside quotes in every other part, the
+    first one included. Only the commas of those parts end a field. The time
+    grows with the line's length alone, however many quotes it has.
+    """
+    parts = F.transform(F.split(line, QUOTE, -1), lambda part, i: F.when(
+        i % 2 == 0, F.replace(part, F.lit(","), F.lit(FIELD_END))).otherwise(part))
+    return F.when(F.contains(line, F.lit(QUOTE)), F.split(F.array_join(parts, QUOTE), FIELD_END, -1)).otherwise(F.split(line, ",", -1))
 
 
 def field_value(raw: Column) -> Column:
     """A raw field as text: outer quotes removed ("" inside becomes "), empty is NULL."""
-    inner = F.regexp_replace(F.regexp_extract(raw, _QUOTED, 1), '""', '"')
-    text = F.when(raw.rlike(_QUOTED), inner).otherwise(raw)
+    opened = F.startswith(raw, F.lit(QUOTE))
+    closed = opened & F.endswith(raw, F.lit(QUOTE)) & (F.length(raw) > 1)
+    inner = F.substring(raw, F.lit(2), F.length(raw) - F.when(closed, 2).otherwise(1))
+    text = F.when(opened, F.replace(inner, F.lit(QUOTE * 2), F.lit(QUOTE))).otherwise(raw)
     return F.when(text != F.lit(""), text)
 
 

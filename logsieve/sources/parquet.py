@@ -8,19 +8,54 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+class _Places:
+    """Where versions of a table lie: in place, beside it as the spare, and set aside during a switch."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self.table = path_of(path)
+        self.files = self.table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.spare, self.aside = (path_of(self.table.getParent(), f".{self.table.getName()}.{x}") for x in ("spare", "aside"))
+
+    def cut_off(self) -> bool:
+        """Whether a run stopped after it set the old table aside and before the new one, now the spare, took its place."""
+        return not self.files.exists(self.table) and self.files.exists(self.aside)
+
+    def move(self, source, target) -> None:
+        if not self.files.rename(source, target):
+            raise OSError(f"cannot move {source.toString()} to {target.toString()}")
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet with its stored schema."""
-    return spark.read.parquet(path)
+    """Read Parquet with its stored schema, also if a run of write_parquet stopped before its last step."""
+    places = _Places(spark, path)
+    return spark.read.parquet(places.spare.toString() if places.cut_off() else path)
 
 
 def write_parquet(df: DataFrame, path: str) -> str:
-    """Write unpartitioned Parquet to path, replacing whatever was there.
+    """Write unpartitioned Parquet to path, replacing whatever was there once the new table is complete.
 
-    Spark's commit protocol keeps task output in a hidden temporary folder
-    until the job commits, so readers never see a half-written table, and a
-    rerun after a failure simply replaces the path again.
+    The new table is written beside the old one, as ``.<name>.spare``, and two
+    renames then switch them. If the write fails, the old table is still in
+    place, whole; df may even read from path. The replaced table stays as the
+    spare, from which it can be taken back, until the next write puts its own
+    data there, so there are never more than two. A run that stops between the
+    renames is completed by the next write, and read_parquet finds its table.
+    The file system must be able to rename folders in one step, as HDFS and
+    local disks are; one run at a time may write to a path.
     """
-    df.write.mode("overwrite").parquet(path)
+    places = _Places(df.sparkSession, path)
+    if places.cut_off():
+        places.move(places.spare, places.table)
+    if places.files.exists(places.aside):
+        places.move(places.aside, places.spare)
+    df.write.mode("overwrite").parquet(places.spare.toString())
+    replaces = places.files.exists(places.table)
+    if replaces:
+        places.move(places.table, places.aside)
+    places.move(places.spare, places.table)
+    if replaces:
+        places.move(places.aside, places.spare)
     return path
 
 

@@ -1,7 +1,9 @@
 import csv
 import io
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from logsieve.sources import csv_text
 
@@ -59,6 +61,31 @@ def test_rows_match_python_csv(spark):
     assert got == brute_force_rows(FILES)
 
 
+def split_left_to_right(line: str) -> list[str | None]:
+    """Fields of a line, reading one character at a time."""
+    raw, inside = [""], False
+    for c in line:
+        inside ^= c == '"'
+        if c == "," and not inside:
+            raw.append("")
+        else:
+            raw[-1] += c
+    values = [(f[1:-1] if len(f) > 1 and f[-1] == '"' else f[1:]).replace('""', '"') if f[:1] == '"' else f for f in raw]
+    return [v or None for v in values]
+
+
+def test_any_quotes_match_a_plain_splitter(spark):
+    """Made-up lines: unclosed, doubled and stray quotes, very many of them, and unusual line ends inside quotes."""
+    rng = random.Random(4)
+    lines = ['1,2026-03-02,"view,web,desktop', '"', '""', '"""', ',"",,"a""b",', 'a"b,c"d,e', '"x\u2028,y",z', '"a,b"c,d', ' "a,b" ,c',
+             '"' * 40_000 + ",end", ('"a,b",' * 20_000) + '"', 'x"' * 40_001 + ",y,z"]
+    lines += ["".join(rng.choices(['"', ",", "a", " ", "\r"], k=rng.randint(1, 14))) for _ in range(500)]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    fields = F.transform(csv_text.split_fields(F.col("line")), csv_text.field_value)
+    got = {r.i: r.fields for r in df.select("i", fields.alias("fields")).collect()}
+    assert [i for i, line in enumerate(lines) if got[i] != split_left_to_right(line)] == []
+
+
 def test_validation_counts(spark):
     lines, files = files_and_lines(spark, FILES)
     got = {r["file_id"]: tuple(r)[1:] for r in csv_text.validate_files(lines, files).collect()}

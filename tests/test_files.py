@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from logsieve.sources import parquet
 from logsieve.sources.parquet import check_separate_paths, read_parquet, write_parquet
 
 
@@ -11,6 +13,48 @@ def test_overwrite_replaces(spark, tmp_path):
     assert back.columns == ["other"] and back.count() == 2
 
 
+def test_a_write_that_fails_halfway_leaves_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "t")
+    write_parquet(spark.range(5), path)
+    for _ in range(2):
+        rows = spark.range(0, 1000, 1, 8).select(F.when(F.col("id") == 900, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
+        with pytest.raises(Exception, match="stop"):
+            write_parquet(rows, path)
+        assert read_parquet(spark, path).count() == 5
+    write_parquet(spark.range(7), path)
+    assert read_parquet(spark, path).count() == 7
+
+
+def test_a_run_cut_off_between_the_renames_loses_no_table(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "t")
+    write_parquet(spark.range(5), path)
+    move, moves = parquet._Places.move, []
+
+    def stops(places, source, target):
+        moves.append(target)
+        if len(moves) == stop:
+            raise KeyboardInterrupt
+        move(places, source, target)
+
+    for stop, rows in ((1, 5), (2, 6), (3, 6)):
+        moves.clear()
+        monkeypatch.setattr(parquet._Places, "move", stops)
+        with pytest.raises(KeyboardInterrupt):
+            write_parquet(spark.range(6), path)
+        monkeypatch.setattr(parquet._Places, "move", move)
+        assert read_parquet(spark, path).count() == rows
+        write_parquet(spark.range(5), path)
+        assert spark.read.parquet(path).count() == 5
+
+
+def test_a_table_can_be_rewritten_from_itself(spark, tmp_path):
+    path = str(tmp_path / "t")
+    write_parquet(spark.range(5), path)
+    write_parquet(read_parquet(spark, path).where("id > 2"), path)
+    assert [r.id for r in read_parquet(spark, path).orderBy("id").collect()] == [3, 4]
+    assert sorted(p.name for p in tmp_path.iterdir()) == [".t.spare", "t"]
+
+
 @pytest.mark.parametrize("paths", [
     {"input": "/a/b", "staging": "/a/b"},
     {"input": "/a/b", "staging": "file:///a/b"},
