@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from logsieve.llm.hashing import Texts, hash_runs
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 BUCKET_RUNS = 1 << 21
 STRETCH = 256
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -62,13 +62,21 @@ class Block:
         tokens = np.insert(found.words, found.first[1:], END)
         self.order, self.width = order, width
         self.first = found.first + np.arange(len(found.first))
-        self.doc = np.repeat(np.arange(len(texts)), np.diff(self.first))
+        self.doc = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(self.first))
         hashes, self.starts = [], []
         for length in range(1, order + 1):
             runs = hash_runs(tokens, length)
-            self.starts.append(np.flatnonzero(self.doc[:len(runs)] == self.doc[length - 1:]))
+            self.starts.append(np.flatnonzero(self.doc[:len(runs)] == self.doc[length - 1:]).astype(np.int32))
             hashes.append(runs[self.starts[-1]] >> np.uint64(64 - width) & ~LENGTH | np.uint64(length))
-        self.runs, self.example, self.run_at = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        hashes = np.concatenate(hashes)
+        by_hash = np.argsort(hashes)
+        hashes = hashes[by_hash]
+        new = np.ones(len(hashes), bool)
+        new[1:] = hashes[1:] != hashes[:-1]
+        #: The different runs, one occurrence of each, and the run of each occurrence.
+        self.runs, self.example = hashes[new], by_hash[new].astype(np.int32)
+        self.run_at = np.empty(len(hashes), np.int32)
+        self.run_at[by_hash] = np.cumsum(new, dtype=np.int32) - 1
 
     def counts(self, learns: np.ndarray) -> np.ndarray:
         """How often each run occurs in the documents that the model learns from."""
@@ -87,13 +95,13 @@ class Automaton:
     def __init__(self, block: Block, counts: np.ndarray, tokens: int, words: int, trust: list[float], doubt: float):
         self.block, self.order = block, block.order
         sizes = np.cumsum([0, *map(len, block.starts)])
-        length = np.searchsorted(sizes, block.example, side="right")
+        length = np.searchsorted(sizes, block.example, side="right").astype(np.int32)
         start = np.concatenate(block.starts)[block.example]
-        runs = [np.zeros(len(block.doc) + 1, np.int64) for _ in block.starts]  # the run of each length at each token
+        runs = [np.zeros(len(block.doc) + 1, np.int32) for _ in block.starts]  # the run of each length at each token
         for k, at in enumerate(block.starts):
             runs[k][at] = block.run_at[sizes[k]:sizes[k + 1]]
         single = length == 1
-        number = np.cumsum(single) - 1
+        number = np.cumsum(single, dtype=np.int32) - 1
         self.words = number[runs[0][:-1]]
         self.width = int(single.sum())
         self.known = counts[runs[0][:-1]] > 0
@@ -103,14 +111,14 @@ class Automaton:
         chance = (counts + 0.5) / scale
         self.plain = np.log10(chance[runs[0][:-1]])
         self.unknown = np.log10(0.5 / scale)
-        before, after = np.full(len(length), -1), np.full(len(length), -1)  # runs without the last and the first token
+        before, after = np.full((2, len(length)), -1, np.int32)  # runs without the last and the first token
         for k in range(2, self.order + 1):
             own = np.flatnonzero(length == k)
             before[own], after[own] = runs[k - 2][start[own]], runs[k - 2][start[own] + 1]
             share = trust[k - 1] / (counts[before[own]] + doubt)
             chance[own] = share * counts[own] + (1 - share * counts[before[own]]) * chance[after[own]]
 
-        state = np.zeros(len(length) + 1, np.int64)  # the last entry is for the empty run
+        state = np.zeros(len(length) + 1, np.int32)  # the last entry is for the empty run
         last = start + length - 1
         lasting = np.flatnonzero((counts > 0) & (length < self.order) & ~ends[last])
         state[lasting] = np.arange(1, len(lasting) + 1)
@@ -118,7 +126,7 @@ class Automaton:
         share = np.array(trust)[length[lasting]] / (counts[lasting] + doubt)
         self.fail_weight = np.concatenate(([0.0], np.log10(1 - share * counts[lasting])))
         seen = np.flatnonzero(counts > 0)
-        keys = state[before[seen]] * self.width + self.words[last[seen]]
+        keys = state[before[seen]].astype(np.int64) * self.width + self.words[last[seen]]
         target = np.where(ends[last[seen]], 0, np.where(length[seen] < self.order, state[seen], state[after[seen]]))
         by_key = np.argsort(keys)
         self.arcs, self.arc_to, self.arc_weight = keys[by_key], target[by_key], np.log10(chance[seen])[by_key]
