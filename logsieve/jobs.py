@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from logsieve import tables
 from logsieve.functions.times import format_epoch_seconds, parse_timestamp, with_epoch_seconds
-from logsieve.operators import cleaning, quality, ranking, stats
-from logsieve.plans import periods, report, visits
+from logsieve.operators import changes, cleaning, quality, ranking, spelling, stats
+from logsieve.plans import journeys, periods, ranges, report, visits
 from logsieve.plans.cleaning import cleaning_run
 from logsieve.session import work_folder
 from logsieve.sources import csv_text
@@ -327,6 +327,53 @@ def likely_buyers_job(spark: SparkSession, folder: str) -> DataFrame:
     return likely_buyers(read_parquet(spark, days))
 
 
+def peak_visits_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The most visits open at the same moment on each day."""
+    return visits.peak_visits(_timed_events(spark, folder))
+
+
+def purchase_searches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every purchase with the search behind it, written as Parquet."""
+    out = f"{work_folder(spark, 'purchases')}/purchases"
+    write_parquet(journeys.searches_behind_purchases(_timed_events(spark, folder)), out)
+    return read_parquet(spark, out)
+
+
+def frequent_action_paths_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive actions that at least one in 1,000 visits hold."""
+    return journeys.frequent_paths(_timed_events(spark, folder))
+
+
+def traffic_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lasting changes in the hourly counts of every allowed action, source and device type."""
+    return changes.traffic_changes(_timed_events(spark, folder), tables.allowed_values(spark, folder))
+
+
+def user_segments_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Six segments of users by their actions, sources and device types."""
+    from logsieve.operators.segments import user_segments
+
+    allowed = tables.allowed_values(spark, folder).where(F.col("column_name").isin("action", "source", "device_type"))
+    return user_segments(_timed_events(spark, folder), allowed)
+
+
+# -- answers for date ranges from stored summaries -----------------------------------
+
+def users_by_date_range_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users of every range of dates, from one stored sketch a date."""
+    summaries = f"{work_folder(spark, 'daily_users')}/summaries"
+    ranges.store_daily_users(_timed_events(spark, folder), summaries)
+    return ranges.users_by_date_range(spark, summaries)
+
+
+def time_quartiles_by_date_range_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of event times for every range of arrival dates, from one stored sketch a delivery."""
+    summaries = f"{work_folder(spark, 'delivery_times')}/summaries"
+    files = tables.landed_files(spark, folder).where(F.col("layout") == "csv_rows")
+    ranges.add_delivery_times(tables.interaction_log(spark, folder), files, summaries)
+    return ranges.time_quartiles_by_date_range(spark, summaries, files)
+
+
 # -- whole jobs with files -----------------------------------------------------------
 
 def activity_report_job(spark: SparkSession, folder: str, relative_error: float = 0.01) -> DataFrame:
@@ -437,6 +484,24 @@ def unknown_value_report_job(spark: SparkSession, folder: str) -> DataFrame:
                                   tables.value_fixes(spark, folder))
 
 
+def spelling_suggestions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Allowed values within two edits of every value that is not allowed."""
+    allowed = tables.allowed_values(spark, folder)
+    unknown = quality.unknown_values(tables.raw_log(spark, folder), allowed, tables.value_fixes(spark, folder)).drop("suggested")
+    found = spelling.spelling_suggestions(unknown, allowed)
+    return found.select("column_name", "value", "suggestion", "edits", "rows")
+
+
+def day_completeness_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each day's log that had arrived after each number of days; redeliveries do not count."""
+    from logsieve.streaming.ledger import LEDGER_SCHEMA, pending_deliveries
+
+    none_taken = spark.createDataFrame([], LEDGER_SCHEMA)
+    taken = pending_deliveries(tables.landed_files(spark, folder), none_taken).where(F.col("status") == "taken")
+    events = _with_t(tables.interaction_log(spark, folder)).where(cleaning.within(F.col("__t"), epoch_of(RANGE_LOW), epoch_of(RANGE_HIGH)))
+    return quality.day_completeness(events.select("file_id", F.col("__t").alias("t")), taken)
+
+
 def repeated_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Exact repeated rows per delivered file."""
     return quality.repeated_rows(tables.interaction_log(spark, folder))

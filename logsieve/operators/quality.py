@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsieve.functions.times import parse_timestamp
+from logsieve.functions.times import parse_timestamp, utc_date
 from logsieve.plans.joins import broadcast_if_small
 
 LOG_FIELDS = ("user_id", "timestamp", "action", "source", "device_type")
@@ -126,3 +126,21 @@ def file_time_ranges(files: DataFrame, log: DataFrame, layout: str = "csv_rows")
         "file_id", "received_at", F.coalesce("rows", zero).alias("rows"),
         F.coalesce("timed_rows", zero).alias("timed_rows"), "min_event", "max_event",
         lag.alias("lag_seconds"))
+
+
+def day_completeness(events: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """How much of each UTC day's log had arrived after how many days.
+
+    ``events`` has file_id and t (epoch seconds), ``deliveries`` file_id and
+    received_at. Returns event_day, days_later, events so far and their share
+    of all events of the day, a row for each date on which some arrived.
+    Events dated after their arrival are left out.
+    """
+    arrived = utc_date(F.unix_timestamp("received_at")).alias("arrival_day")
+    per_file = events.groupBy("file_id", utc_date("t").alias("event_day")).agg(F.count(F.lit(1)).alias("n"))
+    per_day = (per_file.join(deliveries.select("file_id", arrived), "file_id").where(F.col("event_day") <= F.col("arrival_day"))
+               .groupBy("event_day", "arrival_day").agg(F.sum("n").alias("n")))
+    day = Window.partitionBy("event_day")
+    return per_day.select("event_day", F.date_diff("arrival_day", "event_day").alias("days_later"),
+                          F.sum("n").over(day.orderBy("arrival_day")).alias("events"), F.sum("n").over(day).alias("all_events")).select(
+        "event_day", "days_later", "events", (F.col("events") / F.col("all_events")).alias("share"))

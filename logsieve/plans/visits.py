@@ -13,13 +13,14 @@ bounded by the time that the log spans, not by the user's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.functions.times import period_start_seconds, seconds_to_timestamp, utc_date
 from logsieve.plans.cleaning import CleaningRun
 
 PAUSE_SECONDS = 1800
+DAY_SECONDS = 86400
 ACTIVITY_PERIODS = ("day", "week", "month")
 
 
@@ -29,7 +30,7 @@ def timed_events(run: CleaningRun) -> DataFrame:
         "user_id", "t", "action", "source", "device_type")
 
 
-def _cell(pause: int):
+def cell_of(pause: int) -> Column:
     return F.floor(F.col("t") / F.lit(pause)).alias("cell")
 
 
@@ -39,7 +40,7 @@ def sessions(events: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
     Returns user_id, session_start, session_end, events and purchases;
     repeated rows each count, and a visit may cross midnight.
     """
-    cells = events.groupBy("user_id", _cell(pause)).agg(
+    cells = events.groupBy("user_id", cell_of(pause)).agg(
         F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("action") == "purchase").alias("purchases"))
     in_order = Window.partitionBy("user_id").orderBy("cell")
@@ -59,7 +60,7 @@ def action_transitions(events: DataFrame, pause: int = PAUSE_SECONDS) -> DataFra
     other in the order of their actions. Neighbours are found inside each cell;
     the last event of a cell leads to the first of the user's next cell.
     """
-    cell = _cell(pause)
+    cell = cell_of(pause)
     inside = Window.partitionBy("user_id", "cell").orderBy("t", "action")
     followed = (events.distinct().select("user_id", cell, "t", "action")
                 .withColumn("next_action", F.lead("action").over(inside))
@@ -154,3 +155,30 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     still = F.coalesce(F.try_element_at("active", F.date_add("cohort_week", F.col("weeks_later") * 7)), F.lit(0))
     return grid.select("cohort_week", "weeks_later", users_in.alias("cohort_users"),
                        still.cast("long").alias("active_users"), (still / users_in).alias("share"))
+
+
+def peak_visits(events: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
+    """The most visits open in one second of each UTC day, and the first such second.
+
+    A visit is open from its first to its last second, both included. Visits
+    that start or end are first added up per second, and a day's count goes on
+    from the sum of all earlier days, so no task holds more than a day's
+    seconds. Days on which no visit is open are not listed.
+    """
+    visits = sessions(events, pause).select(
+        F.unix_timestamp("session_start").alias("first_t"), F.unix_timestamp("session_end").alias("last_t"))
+    midnight = lambda t: t - F.pmod(t, F.lit(DAY_SECONDS))
+    changes = F.concat(
+        F.array(F.struct(F.col("first_t").alias("t"), F.lit(1).alias("change")),
+                F.struct((F.col("last_t") + 1).alias("t"), F.lit(-1).alias("change"))),
+        # A day that a visit goes on into has a first second to look at.
+        F.transform(F.sequence(midnight(F.col("first_t")), midnight(F.col("last_t")), F.lit(DAY_SECONDS)),
+                    lambda t: F.struct(t.alias("t"), F.lit(0).alias("change"))))
+    seconds = visits.select(F.inline(changes)).groupBy("t").agg(F.sum("change").alias("change")).withColumn("day", midnight(F.col("t")))
+    days = seconds.groupBy("day").agg(F.sum("change").alias("net"))
+    carried = days.select("day", (F.sum("net").over(Window.orderBy("day")) - F.col("net")).alias("carried"))  # one row a day
+    open_now = F.col("carried") + F.sum("change").over(Window.partitionBy("day").orderBy("t"))
+    best = seconds.join(F.broadcast(carried), "day").withColumn("open", open_now).groupBy("day").agg(
+        F.max(F.struct("open", (-F.col("t")).alias("t"))).alias("best"))
+    return best.where("best.open > 0").select(
+        utc_date("day").alias("day"), F.col("best.open").alias("peak"), seconds_to_timestamp(-F.col("best.t")).alias("peak_at"))
