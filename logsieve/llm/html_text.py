@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,13 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARKUP = re.compile(
-    r"<!--.*?(?:--!?>|\Z)|<[!?][^>]*+>"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"<!--(?:-?>|.*?(?:--!?>|(?P<endless>\Z)))|<[!?][^>]*+>"
+    # A quote delimits a value right after the equals sign only.
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^>=]|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+|(?=>)))*+)>"
     r"|<(?P<end2>/?)(?P<tag2>[a-zA-Z][^\s/>]*+)(?P<attrs2>[^>]*+)>", re.DOTALL)
 HIDDEN_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)
 HIDDEN_ATTR = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.IGNORECASE)
 STYLE = re.compile(r"(?:^|\s)style\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-NUMBER = {k: re.compile(rf"(?:^|\s){k}\s*=\s*[\"']?\s*(\d+)", re.IGNORECASE) for k in ("start", "colspan")}
+NUMBER = {k: re.compile(rf"(?:^|\s){k}\s*=\s*[\"']?\s*(\d+)", re.IGNORECASE) for k in ("start", "colspan", "rowspan")}
 INPUT_HIDDEN = re.compile(r"\"[^\"]*\"|'[^']*'")
 
 VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
@@ -54,14 +57,18 @@ CLOSES = {
     **{t: ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}) for t in ("thead", "tbody", "tfoot")},
     "body": ({"head"}, {"html"}),
 }
+#: Longer lines of a column that others follow are folded at spaces.
 WIDEST_COLUMN = 40
+FOLDED = re.compile(rf"\S(?:.{{0,{WIDEST_COLUMN - 1}}}(?=\s|$)|\S*)")
+ROW_GROUPS = ("thead", "tbody", "tfoot")
+MOST_ROWS = 65534  # that a cell can span
 GAP = None  # an empty line between blocks, however many ask for it
 
 
 class Box:
     """An open element; inline elements write into the nearest block above them."""
 
-    __slots__ = ("after", "cells", "inline", "lines", "mute", "number", "part", "pre", "rows", "seen", "span", "tag", "target")
+    __slots__ = ("after", "cells", "down", "held", "inline", "lines", "mute", "number", "part", "pre", "rows", "seen", "span", "tag", "target")
 
     def __init__(self, tag: str, parent: Box | None, seen: bool, attrs: str = ""):
         self.tag, self.seen = tag, seen
@@ -78,6 +85,9 @@ class Box:
         number = NUMBER["start"].search(attrs) if tag == "ol" else NUMBER["colspan"].search(attrs) if tag in ("td", "th") else None
         self.number = int(number[1][:9]) if number else 1
         self.span = min(self.number, 100) if tag in ("td", "th") else 1
+        down = NUMBER["rowspan"].search(attrs) if tag in ("td", "th") else None
+        self.down = (min(int(down[1][:9]), MOST_ROWS) or MOST_ROWS) if down else 1
+        self.held: dict[int, int] = {}  # of a table: columns that cells from above take up, and for how many rows; of a row: those it adds
 
     def end_line(self, force: bool = False) -> None:
         if self.inline or force:
@@ -89,6 +99,37 @@ class Box:
                 self.lines.append(text)
 
 
+class Stack(list):
+    """The open elements, outermost first; knows where each kind lies, so that a page's depth costs no time."""
+
+    def __init__(self, root: Box):
+        super().__init__([root])
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.blocks = [0]
+
+    def push(self, box: Box) -> None:
+        self.places[box.tag].append(len(self))
+        if box.tag in BLOCKS:
+            self.blocks.append(len(self))
+        self.append(box)
+
+    def take(self) -> Box:
+        box = self.pop()
+        self.places[box.tag].pop()
+        if box.tag in BLOCKS:
+            self.blocks.pop()
+        return box
+
+    def last(self, tags: Iterable[str]) -> int:
+        """The place of the innermost of these elements, or 0."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
+    def first_above(self, low: int, tags: Iterable[str]) -> int | None:
+        """The place of the outermost of these elements inside the one at `low`."""
+        after = [(p, bisect_right(p, low)) for p in (self.places[t] for t in tags)]
+        return min((p[i] for p, i in after if i < len(p)), default=None)
+
+
 def _trim(lines: list[str | None]) -> list[str]:
     """Gaps become single empty lines, none at the ends."""
     out: list[str] = []
@@ -104,8 +145,13 @@ def _trim(lines: list[str | None]) -> list[str]:
     return out
 
 
+def _fold(line: str) -> list[str]:
+    return FOLDED.findall(line) if len(line) > WIDEST_COLUMN else [line]
+
+
 def _table(rows: list[list[list[str]]]) -> Iterator[str]:
     widths: dict[int, int] = {}
+    rows = [[[x for line in cell for x in _fold(line)] for cell in row[:-1]] + row[-1:] for row in rows]
     for row in rows:
         for k, cell in enumerate(row[:-1]):
             widths[k] = max([widths.get(k, 0), *(len(x) for x in cell if len(x) <= WIDEST_COLUMN)])
@@ -115,12 +161,19 @@ def _table(rows: list[list[list[str]]]) -> Iterator[str]:
             yield "  ".join(parts).rstrip()
 
 
-def _close(stack: list[Box]) -> None:
+def _end_row(table: Box, row: Box) -> None:
+    """Add a row to its table; cells that go on below keep their columns."""
+    table.rows.append(row.cells)
+    table.held = {k: n - 1 for k, n in table.held.items() if n > 1} | row.held
+    row.cells, row.held = [], {}
+
+
+def _close(stack: Stack) -> None:
     """Render the innermost element into the one around it."""
-    box = stack.pop()
+    box = stack.take()
     if box.after:
         box.target.inline.append(box.after)
-    if box.target is not box or not stack:
+    if box.target is not box:
         return
     box.end_line()
     around = stack[-1].target
@@ -128,22 +181,27 @@ def _close(stack: list[Box]) -> None:
         return
     tag = box.tag
     if tag in ("td", "th"):
-        row = next((b for b in reversed(stack) if b.tag in ("tr", "table")), None)
-        if row is not None:
+        row, table = stack[stack.last(("tr", "table"))], stack[stack.last(("table",))]
+        if row is not stack[0]:
+            while len(row.cells) in table.held:
+                row.cells.append([])
+            if box.down > 1:
+                row.held |= dict.fromkeys(range(len(row.cells), len(row.cells) + box.span), box.down - 1)
             row.cells += [_trim(box.lines)] + [[]] * (box.span - 1)
             return
     if tag == "tr" or tag == "table" and box.cells:
-        table = box if tag == "table" else next((b for b in reversed(stack) if b.tag == "table"), None)
-        if table is not None and box.cells:
-            table.rows.append(box.cells)
-            box.cells = []
+        table = box if tag == "table" else stack[stack.last(("table",))]
+        if table is not stack[0] and box.cells:
+            _end_row(table, box)
+    elif tag in ROW_GROUPS:
+        stack[stack.last(("table",))].held = {}
     lines = [*box.lines, *(x for cell in box.cells for x in cell)] if tag == "tr" else box.lines
     if tag == "table":
         lines = [*lines, *_table(box.rows)]
     elif tag == "li":
-        parent = next((b for b in reversed(stack) if b.tag in ("ol", "ul", "menu")), None)
+        parent = stack[stack.last(("ol", "ul", "menu"))]
         mark = "- "
-        if parent is not None and parent.tag == "ol":
+        if parent.tag == "ol":
             mark, parent.number = f"{parent.number}. ", parent.number + 1
         lines = [(" " * len(mark) if i else mark) + x if x or not i else x for i, x in enumerate(_trim(lines))]
         lines = [x.rstrip() for x in lines] or [mark.rstrip()]
@@ -175,7 +233,7 @@ def _self_closed(attrs: str) -> bool:
     return "=" not in last and not (before and before[-1].endswith("="))
 
 
-def _open_part(stack: list[Box], tag: str) -> str:
+def _open_part(stack: Stack, tag: str) -> str:
     """Set an element of a drawing or formula apart from what stands before it; returns what to write after it."""
     around = stack[-1]
     if around.tag == "mfrac":
@@ -193,8 +251,9 @@ def _open_part(stack: list[Box], tag: str) -> str:
 
 def visible_text(page: str) -> str:
     """The text that a reader of the page sees."""
-    stack = [Box("#page", None, True)]
+    stack = Stack(Box("#page", None, True))
     at, size = 0, len(page)
+    last = page.rfind(">") + 1  # no tag ends after it
 
     def write(text: str) -> None:
         if stack[-1].tag == "head" and (html.unescape(text) if "&" in text else text).strip(" \t\n\f\r"):
@@ -203,12 +262,15 @@ def visible_text(page: str) -> str:
             stack[-1].target.inline.append(html.unescape(text) if "&" in text else text)
 
     while at < size:
-        found = MARKUP.search(page, at)
+        found = MARKUP.search(page, at, last) if at < last else None
         if found is None:
-            write(page[at:])
+            comment = page.find("<!--", max(at, last - 3))
+            write(page[at:comment if comment >= 0 else size])
             break
         write(page[at:found.start()])
         at = found.end()
+        if found["endless"] is not None:  # a comment up to the end of the page
+            break
         tag = found["tag"] or found["tag2"]
         if not tag:
             continue
@@ -217,15 +279,11 @@ def visible_text(page: str) -> str:
         if found["end"] or found["end2"]:
             if tag == "br":
                 top.target.end_line(force=True)
-            stop = {"table"} if tag not in ("table", "body", "html") else set()
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k].tag == tag:
-                    if tag in BLOCKS or not stack[k].seen or not any(b.tag in BLOCKS for b in stack[k + 1:]):
-                        while len(stack) > k:
-                            _close(stack)
-                    break
-                if stack[k].tag in stop or stack[k].tag in ("td", "th") and tag not in ("tr", "tbody", "thead", "tfoot", "table", "body", "html"):
-                    break
+            k = stack.last((tag,))
+            stops = () if tag in ("table", "body", "html") else ("table",) if tag in ("tr", "tbody", "thead", "tfoot") else ("table", "td", "th")
+            if k and stack.last(stops) <= k and (tag in BLOCKS or not stack[k].seen or stack.blocks[-1] <= k):
+                while len(stack) > k:
+                    _close(stack)
             continue
         if top.tag == "head" and tag not in IN_HEAD:
             _close(stack)
@@ -243,17 +301,11 @@ def visible_text(page: str) -> str:
         if tag in BLOCKS:
             if tag in CLOSES:
                 closed, limit = CLOSES[tag]
-                low = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag in limit), 0)
-                first = next((k for k in range(low + 1, len(stack)) if stack[k].tag in closed), None)
-                while first is not None and len(stack) > first:
-                    _close(stack)
-            elif stack[-1].tag == "p":
-                _close(stack)
+                first = stack.first_above(stack.last(limit), closed)
             else:
-                k = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == "p" or stack[k].tag in BLOCKS), 0)
-                if stack[k].tag == "p":
-                    while len(stack) > k:
-                        _close(stack)
+                first = stack.blocks[-1] if stack[stack.blocks[-1]].tag == "p" else None
+            while first is not None and len(stack) > first:
+                _close(stack)
             stack[-1].target.end_line()
         part = stack[-1].part
         seen = stack[-1].seen and not _hidden(tag, attrs, part)
@@ -262,8 +314,10 @@ def visible_text(page: str) -> str:
             if after:
                 stack[-1].target.inline.append(after)
             continue
-        stack.append(Box(tag, stack[-1], seen, attrs))
+        stack.push(Box(tag, stack[-1], seen, attrs))
         stack[-1].after = after
+        if tag in ROW_GROUPS:
+            stack[stack.last(("table",))].held = {}
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.IGNORECASE).search(page, at)
             write(page[at:end.start() if end else size])

@@ -1,6 +1,7 @@
 """Rendering of made-up pages."""
 
 import re
+import time
 
 import pytest
 
@@ -33,6 +34,12 @@ from logsieve.llm.html_text import render_pages, visible_text
     ("<b><p>x</b>y</p></div>z", "xy\n\nz"),
     ("<a href=\"unclosed>text</a> more", "text more"),
     ("<p>a<table><tr><td>b</td></tr></table>c", "a\n\nb\n\nc"),
+    ("a<!-->b<p>c", "ab\n\nc"), ("a<!--->b<!---->c<!-- > -->d", "abcd"), ("a>b<!-- c", "a>b"), ("a<!-- b > c", "a"),
+    ("<a title=it's>x</a><p>don't</p>z", "x\n\ndon't\n\nz"),
+    ('<a href="x"">one</a> two <a href="y"">three</a> four', "one two three four"), ("<a b= 'x>y' c=>z</a>", "z"),
+    ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f<td>g<td>h</table>", "a  b  c\n   d  e\nf  g  h"),
+    ("<table><tr><td>a<td rowspan=0 colspan=2>b<td>c<tr><td>d<td>e<tbody><tr><td>f<td>g<td>h</table>", "a  b    c\nd       e\nf  g  h"),
+    (f"<table><tr><td>{'word ' * 12}<td>b<tr><td>c<td>d</table>", f"{'word ' * 7}word  b\n{'word ' * 3}word\n{'c':39}  d"),
     ("", ""), ("plain", "plain"), ("<", "<"), ("<td>lost cell", "lost cell"),
 ])
 def test_pages(page, text):
@@ -52,6 +59,17 @@ def test_deep_and_long_pages():
     assert visible_text('<a "' * 20_000).startswith("<a")
 
 
+@pytest.mark.parametrize("pattern", ["<b></i>", "<b></div>", "<b><div></b>", "<div><li>x", "<i><td></td>", "<b><p></b>", '<a "', "<table><td><b></p>"])
+def test_time_grows_with_the_page_alone(pattern):
+    """Made-up pages of tags that are never closed, beside end tags that close nothing."""
+    took = []
+    for n in (10_000, 40_000):
+        start = time.process_time()
+        visible_text(pattern * n)
+        took.append(time.process_time() - start)
+    assert took[1] < 10 * max(took[0], 0.05)
+
+
 def test_table_of_pages(spark):
     rows = [("<p>a", 1, "t"), (None, None, None), ("", 2, "u")]
     out = render_pages(spark.createDataFrame(rows, "html string, page_id long, text string")).collect()
