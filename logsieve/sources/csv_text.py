@@ -178,23 +178,31 @@ def quarantined_lines(lines: DataFrame, files: DataFrame, headers: DataFrame | N
     return c.select("file_id", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def read_text_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read CSV files under path as (lines, files) tables for the functions above.
+def numbered_lines(read: DataFrame) -> DataFrame:
+    """Number the lines of text files from 1: (file_id, line_no, line) of rows as the scan gives them.
 
-    Large files are read by several tasks, a block each. A line's number is
-    its place in its block plus the lines of the file's earlier blocks. Files
-    are identified by their path. Spark passes over files of no bytes, so they
-    appear in neither table.
+    ``read`` has file_id, block (where the scanned part of the file begins)
+    and line. A line's number is its place in its block plus the lines of the
+    file's earlier blocks.
     """
-    where = F.col("_metadata.file_path")
-    read = spark.read.option("lineSep", "\n").text(path).select(
-        F.xxhash64(where).alias("file_id"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    read = read.select("file_id", "block", F.monotonically_increasing_id().alias("place"), "line")
     blocks = read.groupBy("file_id", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     earlier = F.sum("n").over(Window.partitionBy("file_id").orderBy("block")) - F.col("n")
     starts = blocks.select("file_id", "block", (earlier - F.col("first") + 1).alias("shift"))
-    lines = read.join(broadcast_if_small(starts), ["file_id", "block"]).select(
+    return read.join(broadcast_if_small(starts), ["file_id", "block"]).select(
         "file_id", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
+def read_text_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read CSV files under path as (lines, files) tables for the functions above.
+
+    Large files are read by several tasks, a block each. Files are identified
+    by their path. Spark passes over files of no bytes, so they
+    appear in neither table.
+    """
+    where = F.col("_metadata.file_path")
+    lines = numbered_lines(spark.read.option("lineSep", "\n").text(path).select(
+        F.xxhash64(where).alias("file_id"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")))
     files = spark.read.format("binaryFile").load(path).select(
         F.xxhash64(where).alias("file_id"), where.alias("file_name"))
     return lines, files

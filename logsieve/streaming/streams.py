@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logsieve.functions.times import parse_timestamp, to_epoch_seconds
+from logsieve.operators.ranking import top_k_per_group
 from logsieve.operators.stats import literal_rows
 from logsieve.sources import csv_text
 
@@ -75,50 +76,50 @@ def start_action_counts(stream: DataFrame, out: str, checkpoint: str,
 
 
 TOP_SCHEMA = ("user_id string, source string, device_type string, top_action string, "
-              "action_count bigint, rank int")
-TOP_STATE_SCHEMA = "actions array<string>, counts array<bigint>"
+              "action_count bigint, rank int, batch_id bigint")
+# The current top actions are merged into one table after so many micro-batches.
+MERGE_EVERY = 16
 
 
-def _top_updater(k: int):
-    import pandas as pd
-
-    def update(key, batches, state):
-        counts: dict[str, int] = {}
-        if state.exists:
-            actions, values = state.get
-            counts = dict(zip(actions, values))
-        for pdf in batches:
-            for action, n in pdf["action"].value_counts().items():
-                counts[action] = counts.get(action, 0) + int(n)
-        state.update((list(counts), [int(v) for v in counts.values()]))
-        top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
-        yield pd.DataFrame({
-            "user_id": [key[0]] * len(top), "source": [key[1]] * len(top),
-            "device_type": [key[2]] * len(top), "top_action": [a for a, _ in top],
-            "action_count": [int(c) for _, c in top], "rank": list(range(1, len(top) + 1))})
-
-    return update
+def _committed(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the micro-batches with complete output under root."""
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    where = path_of(root)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in files.listStatus(where)] if files.exists(where) else []
+    return [int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=") and files.exists(path_of(f"{root}/{n}/_SUCCESS"))]
 
 
 def start_top_actions(stream: DataFrame, out: str, checkpoint: str, k: int = 3,
                       available_now: bool = True) -> StreamingQuery:
-    """Each group's current top k actions, re-emitted whenever the group changes.
-
-    A stateful operator keyed by (user, source, device) keeps that group's
-    count per action (a handful of entries) in the state store; each
-    micro-batch updates only the groups it touches and appends their new
-    top k, ties broken by action in code-point order, to ``out/top``.
+    """Each group's current top k actions, emitted again whenever the group changes.
+
+    Spark keeps running counts per (user, action, source, device), combined
+    before any shuffle, so a hot user costs no more than others. Counts only
+    grow, so an action that a micro-batch does not touch can stay in its
+    group's top k but never enter it: the new top k come from the touched
+    counts and the group's last top k. They are written to ``out/top``, ties
+    broken by action in code-point order. Every MERGE_EVERY micro-batches the
+    top actions of all groups are written to ``out/merged``, so that earlier
+    output need not be read again.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    rows = _complete(stream).select(*GROUP, "action")
-    tops = rows.groupBy(*GROUP).applyInPandasWithState(
-        _top_updater(k), TOP_SCHEMA, TOP_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    counts = _complete(stream).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("action_count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(f"{out}/top", batch_id))
+        spark = batch.sparkSession
+        changed = batch.persist()
+        try:
+            known = latest_top(spark, out, before=batch_id).join(changed.select(*GROUP).distinct(), list(GROUP), "left_semi")
+            both = changed.select(*KEYS, "action_count").unionByName(known.withColumnRenamed("top_action", "action").drop("rank"))
+            top = top_k_per_group(both.groupBy(*KEYS).agg(F.max("action_count").alias("action_count")), k)
+            top.select(*GROUP, F.col("action").alias("top_action"), "action_count", "rank").write.mode("overwrite").parquet(
+                _batch_dir(f"{out}/top", batch_id))
+        finally:
+            changed.unpersist()
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            latest_top(spark, out, before=batch_id + 1).write.mode("overwrite").parquet(_batch_dir(f"{out}/merged", batch_id))
 
-    writer = (tops.writeStream.outputMode("update").foreachBatch(write)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -131,11 +132,17 @@ def latest_counts(spark: SparkSession, out: str) -> DataFrame:
     return latest.select(*KEYS, F.col("action_count").cast("long"))
 
 
-def latest_top(spark: SparkSession, out: str) -> DataFrame:
-    """Each group's top rows as emitted by the last batch that touched the group."""
-    top = spark.read.parquet(f"{out}/top")
+def latest_top(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Each group's top rows as emitted by the last micro-batch (earlier than ``before``) that touched the group."""
+    before = 1 << 62 if before is None else before
+    merged = max((i for i in _committed(spark, f"{out}/merged") if i < before), default=-1)
+    later = [i for i in _committed(spark, f"{out}/top") if merged < i < before]
+    rows = spark.createDataFrame([], TOP_SCHEMA)
+    for root, ids in ((f"{out}/merged", [merged] if merged >= 0 else []), (f"{out}/top", later)):
+        if ids:
+            rows = rows.unionByName(spark.read.schema(TOP_SCHEMA).option("basePath", root).parquet(*[_batch_dir(root, i) for i in ids]))
     last = F.max("batch_id").over(Window.partitionBy(*GROUP))
-    return (top.withColumn("__last", last).where(F.col("batch_id") == F.col("__last"))
+    return (rows.withColumn("__last", last).where(F.col("batch_id") == F.col("__last"))
             .select(*GROUP, "top_action", "action_count", "rank"))
 
 
@@ -255,22 +262,22 @@ def windowed_result(spark: SparkSession, out: str, window_seconds: int = 3600) -
 # -- CSV text files to staged Parquet --------------------------------------------------------
 
 def csv_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 16) -> DataFrame:
-    """Whole CSV text files as they land: (file_name, value)."""
-    return (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-            .text(landing, wholetext=True)
-            .select(F.col("_metadata.file_path").alias("file_name"), "value"))
+    """Lines of CSV text files as they land, with their file and block: (file_name, block, line)."""
+    return (spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("lineSep", "\n").text(landing)
+            .select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+                    F.col("value").alias("line")))
 
 
 def start_csv_ingest(stream: DataFrame, out: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
-    """Stage landed CSV files as typed Parquet rows; rejected files go to a report."""
+    """Stage landed CSV files as typed Parquet rows; rejected files go to a report.
+
+    Large files are read by several tasks, a block each.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select(F.xxhash64("file_name").alias("file_id"), "file_name", "value")
-        body = F.regexp_replace(F.col("value"), r"\n\z", "")
-        lines = files.select("file_id", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
-            "file_id", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
-        names = files.select("file_id", "file_name")
+        lines = csv_text.numbered_lines(batch.withColumn("file_id", F.xxhash64("file_name")))
+        names = batch.select(F.xxhash64("file_name").alias("file_id"), "file_name").distinct()
         rows = csv_text.stage_rows(csv_text.lines_to_rows(lines, names))
         rows.write.mode("overwrite").parquet(_batch_dir(f"{out}/staged", batch_id))
         csv_text.rejected_files(lines, names).join(names, "file_id").write.mode("overwrite").parquet(

@@ -1,11 +1,13 @@
 """Streaming jobs: a restart continues from the checkpoint without loss or double counting."""
 
+import random
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from logsieve.operators.ranking import top_k_per_group
 from logsieve.streaming import streams
 
 SCHEMA = "user_id string, timestamp string, action string, source string, device_type string"
@@ -52,7 +54,7 @@ def complete_counts(rows):
 
 
 def table(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_counts_survive_a_restart(spark, tmp_path):
@@ -60,8 +62,61 @@ def test_counts_survive_a_restart(spark, tmp_path):
     assert table(streams.latest_counts(spark, out)) == table(complete_counts(all_rows))
 
 
+def test_top_actions_stay_exact_when_counts_overtake_each_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "MERGE_EVERY", 3)
+    rng, rows, landing = random.Random(1), [], str(tmp_path / "landing")
+    for fid in range(10):
+        new = [(rng.choice(["1", "1", "2", " 2"]), "t", rng.choice("abcdefg"[fid % 3:]), rng.choice(["web", "app"]), "mobile") for _ in range(40)]
+        delivery(spark, landing, fid, new)
+        rows += new
+        if fid in (3, 9):
+            streams.run(streams.start_top_actions, streams.delivery_stream(spark, landing), str(tmp_path / "out"), str(tmp_path / "ck"))
+            expected = top_k_per_group(complete_counts(spark.createDataFrame(rows, SCHEMA)), 3).select(
+                "user_id", "source", "device_type", F.col("action").alias("top_action"), "action_count", "rank")
+            assert table(streams.latest_top(spark, str(tmp_path / "out"))) == table(expected)
+    assert len(list((tmp_path / "out" / "merged").iterdir())) == 3
+
+
+def test_csv_ingest_takes_each_file_once_across_a_restart(spark, tmp_path, monkeypatch):
+    """Made-up files, one of them long enough to be read in several blocks, and a run that stops halfway."""
+    header, landing = "user_id,timestamp,action,source,device_type", tmp_path / "landing"
+    landing.mkdir()
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+
+    def go():
+        streams.run(streams.start_csv_ingest, streams.csv_file_stream(spark, str(landing), files_per_batch=1), out, ck)
+
+    try:
+        (landing / "a.csv").write_text(header + "\n" + "".join(f"{i},2026-03-02 10:00:00,view,web,mobile\n" for i in range(3000)))
+        (landing / "b.csv").write_text("no header\n1,2,3,4,5\n")
+        stage_rows, calls = streams.csv_text.stage_rows, []
+
+        def stops_once(rows):
+            calls.append(1)
+            if len(calls) == 2:
+                raise RuntimeError("stopped")
+            return stage_rows(rows)
+
+        monkeypatch.setattr(streams.csv_text, "stage_rows", stops_once)
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            go()
+        (landing / "c.csv").write_text('device_type,user_id,timestamp,action,source\r\n"a, b",x,13/13/2026,click,app\r\n\r\n')
+        go()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    staged = spark.read.parquet(f"{out}/staged")
+    assert staged.count() == 3001 and staged.where("timestamp is not null").select("user_id").distinct().count() == 3000
+    assert [tuple(r)[:5] for r in staged.where("timestamp is null").collect()] == [("x", None, "click", "app", "a, b")]
+    assert [r.file_name.rsplit("/", 1)[1] for r in spark.read.parquet(f"{out}/rejected").collect()] == ["b.csv"]
+
+
+def test_staging_takes_each_delivery_once_across_a_restart(spark, tmp_path):
+    staged, rows = run_in_two_parts(spark, tmp_path, streams.start_staging)
+    assert table(spark.read.parquet(staged).select("user_id", "action")) == table(rows.select("user_id", "action"))
+
+
 def test_top_actions_survive_a_restart(spark, tmp_path):
-    from logsieve.operators.ranking import top_k_per_group
     out, all_rows = run_in_two_parts(spark, tmp_path, streams.start_top_actions)
     expected = top_k_per_group(complete_counts(all_rows), 3).select(
         "user_id", "source", "device_type", F.col("action").alias("top_action"), "action_count", "rank")
