@@ -1,14 +1,11 @@
 """Removal of passages that occur earlier in the corpus.
 
-Relative Lempel-Ziv parsing against the whole corpus. The corpus is cut into
-blocks of documents, and every block is indexed: the hashes of its runs of
-`window` words go to index buckets by hash. Each document is then parsed from
-left to right: where the run that starts at a word has an earlier copy, a
-factor (start, length, source document) begins, and it grows greedily as long
-as the following runs have their earliest copy in the same source. Runs that
-cross from one factor into the next are looked up as well, so nothing is
-missed at factor boundaries. Factors are at least `window` words long, and
-the words that they cover are removed.
+The corpus is cut into blocks of documents, and every block is indexed: the
+hashes of its runs of `window` words go to index buckets by hash. Every run of
+a document is looked up, and the words of those with an earlier copy are
+removed. Neighbouring runs with their earliest copy in the same document are
+reported as one factor (start, length, source document). A source may hold
+the words of a factor in several pieces.
 
 Only hashes cross the network, once a block however often the block repeats a
 passage, so a passage that fills a third of the corpus loads no task more than
