@@ -41,6 +41,16 @@ def test_equals_direct_search(spark, monkeypatch, blocks):
     monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", sum(len((r[0] or "").encode()) for r in rows) // blocks + 1)
     assert removed(spark, rows, 5) == expected(rows, 5)
 
+    words = {r[1]: (r[0] or "").encode().split() for r in rows}
+    for row in remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), window=5).collect():
+        gone = set()
+        for start, length, source, there in row.factors:  # each is one earlier piece of its source
+            own = row.doc.doc_id
+            assert words[own][start:start + length] == words[source][there:there + length] and length >= 5
+            assert own is None or source < own or source == own and there < start
+            gone.update(range(start, start + length))
+        assert len(gone) == row.n_removed
+
 
 def test_long_words_and_repeated_rows(spark):
     rows = [("w" * 600_000 + " b c d e", 1, 1, "x")] * 2 + [("x y z", 2, 1, "x")]
@@ -56,7 +66,14 @@ def test_factors_name_their_source(spark):
     text = " ".join(map(str, range(40)))
     out = remove_repeated_passages(spark.createDataFrame([(text, 1, 1, "x"), ("new " + text, 2, 1, "x")], SCHEMA))
     row = out.where(F.col("doc.doc_id") == 2).first()
-    assert [tuple(f) for f in row.factors] == [(1, 40, 1)] and row.doc.text == "new"
+    assert [tuple(f) for f in row.factors] == [(1, 40, 1, 0)] and row.doc.text == "new"
+
+
+def test_factors_end_where_their_source_does(spark):
+    left, right = " ".join(map(str, range(30))), " ".join(map(str, range(30, 60)))
+    rows = [(f"{left} between {right}", 1, 1, "x"), (f"{right} {left}", 2, 1, "x")]
+    row = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).where(F.col("doc.doc_id") == 2).first()
+    assert [tuple(f) for f in row.factors] == [(0, 30, 1, 31), (30, 30, 1, 0)]
 
 
 def test_word_hashes_do_not_depend_on_position():
