@@ -1,18 +1,23 @@
 """Exact links between similar vectors by traversing pairs of cover trees.
 
 Unit vectors whose cosine is at least c lie within sqrt(2 - 2c) of each other.
-Vectors are compared within their label only. Each label's distinct vectors
-are dealt into blocks of bounded size, and every pair of blocks is one group:
-both blocks get a cover tree, whose nested levels halve the covering radius,
-and a walk over pairs of nodes drops those pairs whose balls are too far apart
-to hold a link. What is left at the leaves is checked in double precision.
+Vectors are compared within their label only. The upper levels of a label's
+cover tree are built across the cluster: while a cell holds several blocks of
+vectors, it is split around centres that cover a sample of it with half the
+radius. A vector moves to its nearest centre's cell and is copied only to those
+cells that may hold a link of it. What is left in a cell is dealt into blocks
+of bounded size, and every pair of blocks is one group: both blocks get the
+lower levels as cover trees of their own, and a walk over pairs of nodes drops
+those pairs whose balls are too far apart to hold a link. What is left at the
+leaves is checked in double precision.
 
 Groups return sums and a spanning forest, never the pairs: a cluster of n
 alike vectors gives n rows. Equal vectors are compared once.
 
 How much is pruned depends on the data. Where all vectors of a label are
-about equally far apart, as with random directions, work grows with the square
-of the label's distinct vectors.
+about equally far apart, as with random directions, cells are not split, since
+that would copy more than it saves, and work grows with the square of the
+label's distinct vectors.
 """
 
 from __future__ import annotations
@@ -21,10 +26,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logsieve.llm.components import connected_components
 
 BLOCK_VECTORS = 2048
+#: Vectors of a cell, on average, from which its centres are taken; all vectors are then placed.
+SAMPLE_VECTORS = 512
+CENTRES = 64
+CELL = ("label", "length", "cell")
 LEAVES = 24
 
 
@@ -104,17 +114,98 @@ def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return root
 
 
+def _scaled(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors, scaled to keep squares in range, and their lengths."""
+    vectors = table["vector"].combine_chunks()
+    vectors = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(table), -1)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors, np.sqrt((vectors * vectors).sum(axis=1))
+
+
+def cover(unit: np.ndarray) -> np.ndarray:
+    """Centres, farthest first, until they cover all vectors with half the first one's radius."""
+    centres, away = [0], np.sqrt(np.maximum(0, 2 - 2 * (unit @ unit[0])))
+    half = away.max() / 2
+    while len(centres) < CENTRES and away.max() > max(half, 1e-6):
+        centres.append(int(away.argmax()))
+        away = np.minimum(away, np.sqrt(np.maximum(0, 2 - 2 * (unit @ unit[centres[-1]]))))
+    return unit[centres]
+
+
+def place(unit: np.ndarray, centres: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest centre, and the earlier centres whose cells may hold vectors within `reach` of it.
+
+    Those lie beyond the plane halfway between the two centres, so the vector
+    must be within `reach` of that plane.
+    """
+    cosine = unit @ centres.T
+    home = cosine.argmax(axis=1)
+    gaps = np.sqrt(np.maximum(0, 2 - 2 * (centres @ centres.T)))[home]
+    near = cosine[np.arange(len(unit)), home][:, None] - cosine <= (reach + 1e-6) * gaps + 1e-9
+    return home, near & (np.arange(len(centres)) < home[:, None])
+
+
+def _split(level: int, reach: float):
+    def split(key: tuple[pa.Scalar, ...], table: pa.Table, sample: pa.Table) -> pa.Table:
+        parts = table["parts"][0].as_py() if len(table) else 0
+        rows = table.select([*CELL, "guest", "id", "copies", "vector"])
+        if len(table) and len(sample):
+            vectors, norms = _scaled(sample.sort_by("id"))
+            unit = vectors / norms[:, None]
+            centres = cover(unit)
+            home, near = place(unit, centres, reach)
+            share = (np.bincount(home, minlength=len(centres)) + near.sum(axis=0)) / len(unit)
+            if 2 * (share.sum() + (share * share).sum() * parts) < parts:  # halves the vectors that are copied
+                vectors, norms = _scaled(table)
+                home, near = place(vectors / norms[:, None], centres, reach)
+                guest, cell = np.nonzero(near)
+                rows = rows.take(pa.array(np.concatenate((np.arange(len(table)), guest))))
+                paths = [f"{key[2].as_py()}/{c}" for c in np.concatenate((home, cell)).tolist()]
+                mark = np.repeat([0, 1 << level], [len(table), len(guest)])
+                return (rows.set_column(2, "cell", pa.array(paths, pa.string()))
+                        .set_column(3, "guest", pa.array(rows["guest"].to_numpy() | mark))
+                        .append_column("split", pa.array(np.ones(len(rows), bool))))
+        return rows.append_column("split", pa.array(np.zeros(len(rows), bool)))
+    return split
+
+
+def cells(distinct: DataFrame, threshold: float) -> DataFrame:
+    """The vectors of each label in cells, such that each pair that may link meets once.
+
+    `guest` has a bit for each level at which a vector was copied to a cell
+    other than its own. Two vectors are to be compared in a cell only if no
+    bit is set in both.
+    """
+    rows = distinct.select("label", "length", F.lit("").alias("cell"), F.lit(0).cast("long").alias("guest"), "id", "copies", "vector")
+    names, settled = rows.columns, []
+    schema = T.StructType([*rows.schema.fields, T.StructField("split", T.BooleanType())])
+    for level in range(62):
+        n = F.count("*")
+        sizes = rows.groupBy(*CELL).agg((F.floor(n / BLOCK_VECTORS) + 1).alias("parts"), (F.floor(n / SAMPLE_VECTORS) + 1).alias("every"))
+        if sizes.where("parts > 2").isEmpty():
+            break
+        sized = rows.join(sizes, list(CELL))
+        large = sized.where("parts > 2")
+        sample = large.where(F.pmod(F.xxhash64(F.lit(level), "id"), F.col("every")) == 0).withColumn(
+            "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        sample = sample.toDF(*sample.columns)  # columns of its own, as both sides come from one table
+        moved = (large.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).groupBy(*CELL, "part")
+                 .cogroup(sample.groupBy(*CELL, "part")).applyInArrow(_split(level, float(np.sqrt(2 - 2 * threshold))), schema).checkpoint())
+        settled += [sized.where("parts <= 2").select(names), moved.where("not split").select(names)]
+        rows = moved.where("split").select(names)
+    for other in settled:
+        rows = rows.union(other)
+    return rows
+
+
 def _compare(threshold: float):
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        same = key[2] == key[3]
+        same = key[3] == key[4]
         table = table.sort_by("id")
-        ids, copies, block = (table[c].to_numpy() for c in ("id", "copies", "block"))
-        vectors = table["vector"].combine_chunks()
-        vectors = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(ids), -1)
-        vectors /= np.abs(vectors).max(axis=1, keepdims=True)  # keeps squares in range
-        norms = np.sqrt((vectors * vectors).sum(axis=1))
+        ids, copies, block, guest = (table[c].to_numpy() for c in ("id", "copies", "block", "guest"))
+        vectors, norms = _scaled(table)
         unit = vectors / norms[:, None]
-        sides = [np.flatnonzero(block == k.as_py()) for k in key[2:4]]
+        sides = [np.flatnonzero(block == k.as_py()) for k in key[3:5]]
         links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
         if all(map(len, sides)):
             trees = [CoverTree(unit[s]) for s in (sides[:1] if same else sides)]
@@ -122,6 +213,8 @@ def _compare(threshold: float):
             a, b = sides[0][a], sides[1][b]
             if same:
                 a, b = a[a < b], b[a < b]
+            once = (guest[a] & guest[b]) == 0
+            a, b = a[once], b[once]
             good = np.zeros(len(a), bool)
             for i in range(0, len(a), 1 << 16):
                 x, y = a[i:i + (1 << 16)], b[i:i + (1 << 16)]
@@ -152,12 +245,13 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str = "
     given = given.withColumns({"x": F.when(usable, F.xxhash64("vector", "label")), "y": F.when(usable, F.xxhash64(F.lit(1), "vector"))})
     distinct = given.where("x is not null").groupBy("label", F.size("vector").alias("length"), "x", "y").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    sizes = distinct.groupBy("label", "length").agg(F.floor(F.count("*") / BLOCK_VECTORS).alias("last"))
-    dealt = (distinct.join(sizes, ["label", "length"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("last") + 1))
+    parted = cells(distinct, threshold)
+    sizes = parted.groupBy(*CELL).agg(F.floor(F.count("*") / BLOCK_VECTORS).alias("last"))
+    dealt = (parted.join(sizes, list(CELL)).withColumn("block", F.pmod(F.xxhash64("id"), F.col("last") + 1))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last")))))
-    pairs = dealt.select("label", "length", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                         "id", "copies", "block", "vector")
-    found = pairs.groupBy("label", "length", "i", "j").applyInArrow(_compare(threshold), "id long, links long, root long").checkpoint()
+    pairs = dealt.select(*CELL, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                         "id", "copies", "block", "guest", "vector")
+    found = pairs.groupBy(*CELL, "i", "j").applyInArrow(_compare(threshold), "id long, links long, root long").checkpoint()
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links")).join(groups, "id", "left")
     placed = distinct.select("x", "y", "id", "copies").join(links, "id", "left").select(

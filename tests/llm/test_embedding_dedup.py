@@ -47,5 +47,19 @@ def test_vectors_of_one_direction_link_at_any_length(spark):
     assert sorted(map(tuple, out)) == expected(rows, 0.93)
 
 
+def test_clusters_are_parted_before_vectors_are_copied(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 20)
+    rng = np.random.default_rng(7)
+    rows = []
+    for i in range(480):
+        centre = np.eye(8)[i % 8] * (1 if i % 16 < 8 else -1) + rng.normal(size=8) * rng.choice([.05, .12, .3])
+        rows.append((centre.astype(np.float32).tolist(), i, 0, 1, "x"))
+    given = spark.createDataFrame(rows, SCHEMA)
+    parted = embedding_dedup.cells(given.selectExpr("label", "8 length", "cast(vec_id as long) id", "1L copies", "embedding vector"), 0.93)
+    sizes = [r["count"] for r in parted.groupBy("cell").count().collect()]
+    assert len(sizes) > 8 and sum(sizes) < 3 * len(rows) and max(sizes) < len(rows) / 4
+    assert sorted(map(tuple, similar_vectors(given).collect())) == expected(rows, 0.93)
+
+
 def test_empty_table(spark):
     assert similar_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
