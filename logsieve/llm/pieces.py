@@ -29,9 +29,13 @@ SPACE = "▁"
 BATCH_BYTES = 1 << 19
 #: Characters of new parts that are searched at once; every one takes about 600 bytes for the time.
 LEARN_CHARS = 1 << 16
+#: Longer text, which only a very long part makes, is searched in stretches of this many characters.
+STRETCH_CHARS = 1 << 17
 REMEMBERED = 1 << 20
 #: Parts take ten times the memory of words, so fewer are kept.
 REMEMBERED_PARTS = 1 << 18
+#: Words and parts are also forgotten once they hold this many ids, as encoded images in a text soon do.
+REMEMBERED_IDS = 1 << 23
 
 
 class Pieces:
@@ -58,6 +62,7 @@ class Pieces:
         self.crossed = {p[i:i + 2] for p in self.score for i in range(len(p) - 1)}
         self.apart: dict[int, bool] = {}
         self.parts: dict[str, tuple[int, ...]] = {}
+        self.held_ids = 0
         self.number = list(ids)  # one object for each id, shared by all parts
         self.words = WordTable(20)
         codes = sorted(set("".join(self.score)))
@@ -85,9 +90,20 @@ class Pieces:
         want = [self.name[i] for i in (left, right) if i >= 0]
         return self._merge("".join(want)) == want
 
-    def _edges(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """End position, size and id of every occurrence of a piece in the joined parts, by end and size."""
+    def _stretches(self, parts: list[str]) -> Iterator[tuple[int, list[int], list[int], list[int]]]:
+        """The edges of the joined parts, a stretch at a time, each with the last position it covers.
+
+        Stretches overlap by the longest piece, so that none is cut.
+        """
         text = np.frombuffer("\0".join([*parts, ""]).encode("utf-32-le"), "<u4")
+        for first in range(0, len(text), STRETCH_CHARS):
+            begin = max(0, first - self.longest)
+            ends, sizes, ids = self._edges(text[begin:first + STRETCH_CHARS])
+            own = np.searchsorted(ends, first - begin, side="right")
+            yield first + STRETCH_CHARS, [*(ends[own:] + begin).tolist(), -1], sizes[own:].tolist(), ids[own:].tolist()
+
+    def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """End position, size and id of every occurrence of a piece in a text, by end and size."""
         letters, place = np.unique(text, return_inverse=True)
         codes = np.array([self.code.get(chr(c), 0) for c in letters], np.uint16)[place]
         n, rank, width = len(codes), codes.astype(np.uint64), 1
@@ -127,12 +143,14 @@ class Pieces:
 
     def _relax(self, parts: list[str]) -> None:
         """Relax the edges of new parts from left to right."""
-        ends, sizes, ids = (x.tolist() for x in self._edges(parts))
-        begin, e, apart, number, pieces = 0, 0, self.apart, self.number, len(self.number)
-        ends.append(-1)
+        stretches, searched = self._stretches(parts), 0
+        begin, apart, number, pieces = 0, self.apart, self.number, len(self.number)
         for part in parts:
             piece, size = [-1], [0]  # of the edge that ends at each position
             for end in range(begin + 1, begin + len(part) + 1):
+                if end > searched:
+                    searched, ends, sizes, ids = next(stretches)
+                    e = 0
                 found = -2  # a character outside the vocabulary
                 width = 1
                 while ends[e] == end:
@@ -155,6 +173,7 @@ class Pieces:
                     out.extend(reversed(self._bytes(part[at - 1])))
                 at -= size[at]
             self.parts[part] = tuple(reversed(out))
+            self.held_ids += len(out)
             begin += len(part) + 1
 
     def _bytes(self, letter: str) -> list[int]:
@@ -171,10 +190,10 @@ class Pieces:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Piece ids of every text; an empty text has none."""
-        if self.words.count > REMEMBERED:
+        if self.words.count > REMEMBERED or len(self.words.ids) > REMEMBERED_IDS:
             self.words = WordTable(20)
-        if len(self.parts) > REMEMBERED_PARTS:
-            self.parts = {}
+        if len(self.parts) > REMEMBERED_PARTS or self.held_ids > REMEMBERED_IDS:
+            self.parts, self.held_ids = {}, 0
         if len(self.apart) > REMEMBERED_PARTS:
             self.apart = {}
         marked = [b" " + t if t else b"" for t in texts]

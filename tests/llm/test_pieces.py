@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from logsieve.llm import pieces as module
 from logsieve.llm.pieces import Pieces, encode_pieces
 
 
@@ -39,3 +40,24 @@ def test_table_of_texts(spark, model):
         if text is not None:
             assert np.frombuffer(found[i].piece_ids, "<u4").tolist() == library.encode(text)
             assert found[i].lossless and found[i].n_pieces == len(found[i].piece_ids) // 4
+
+
+@pytest.mark.parametrize("stretch", [17, 1 << 12])
+def test_long_words_are_searched_in_stretches(model, monkeypatch, stretch):
+    monkeypatch.setattr(module, "STRETCH_CHARS", stretch)
+    rng = random.Random(stretch)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEF", k=n)) for n in (16, 17, 18, 5000, 20_000)] + TEXTS
+    library = SentencePieceProcessor(model_file=model)
+    for text, ids in zip(texts, Pieces(model).encode([t.encode() for t in texts]), strict=True):
+        assert ids.tolist() == library.encode(text)
+
+
+def test_forgetting_changes_nothing(model, monkeypatch):
+    monkeypatch.setattr(module, "REMEMBERED_IDS", 10)
+    pieces = Pieces(model)
+    first = [ids.tolist() for ids in pieces.encode([t.encode() for t in TEXTS])]
+    assert [pieces.encode([t.encode()])[0].tolist() for t in TEXTS] == first
+
+
+def test_empty_table(spark, model):
+    assert encode_pieces(spark.createDataFrame([], "text string, doc_id long"), model).count() == 0
