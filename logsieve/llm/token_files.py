@@ -32,6 +32,8 @@ from tokenizers import Tokenizer
 from logsieve.llm.hashing import Texts
 
 LANES = 1024
+#: Offsets of this many blocks, 16 bytes each, may be sent to every executor.
+BROADCAST_BLOCKS = 1 << 20
 BLOCK_IDS = 1 << 20
 CHECKPOINT_STEPS = 256
 PART_IDS = 1 << 24
@@ -384,5 +386,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = parts.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("parts_before"))
     before = totals.join(parts, "part").select("part", "block", (
         F.col("parts_before") + F.sum("n").over(Window.partitionBy("part").orderBy("block")) - F.col("n")).alias("before"))
-    return blocks.join(F.broadcast(before), ["part", "block"]).mapInArrow(
+    if blocks.count() <= BROADCAST_BLOCKS:  # otherwise the coded blocks are shuffled to their offsets
+        before = F.broadcast(before)
+    return blocks.join(before, ["part", "block"]).mapInArrow(
         decode, "doc_id long, start long, n_tokens long, token_ids binary")

@@ -36,8 +36,10 @@ def test_words_encode_as_whole_texts_do(vocabulary):
     assert by_word(texts * 2) == whole(texts * 2)
 
 
-def test_files_round_trip(spark, vocabulary, tmp_path, monkeypatch):
+@pytest.mark.parametrize("sent", [0, 1000])
+def test_files_round_trip(spark, vocabulary, tmp_path, monkeypatch, sent):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 50)
+    monkeypatch.setattr(token_files, "BROADCAST_BLOCKS", sent)
     rows = [(i * 7 % 100, f"document number {i}, " * (i % 9), "x") for i in range(100)] + [(500, None, "x"), (None, "no id", "x"), (3, "again", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start string")
     write_token_files(tokenize(docs, vocabulary, end_id=1, by_word=True, id_type="<u2"), str(tmp_path / "t"), id_type="<u2")
