@@ -9,7 +9,7 @@ the same deliveries again; a committed delivery is never processed twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve.functions.times import parse_timestamp
@@ -72,16 +72,15 @@ def upsert_new_deliveries(files: DataFrame, log: DataFrame, table: str,
     try:
         if decided.limit(1).count() == 0:
             return None
+        arrival = F.row_number().over(Window.orderBy("received_at", "file_id"))
         taken = broadcast_if_small(decided.where(F.col("status") == "taken")
-                                   .select("file_id", "received_at"))
+                                   .select("file_id", arrival.alias("arrival")))
         complete = F.lit(True)
         for k in KEYS:
             complete = complete & F.col(k).isNotNull()
-        per_delivery = (log.where(complete).join(taken, "file_id")
-                        .groupBy("file_id", "received_at", *KEYS).agg(F.count(F.lit(1)).alias("n")))
-        delta = per_delivery.groupBy(*KEYS).agg(
-            F.sum("n").alias("added"),
-            F.max_by("file_id", F.struct("received_at", "file_id")).alias("delta_last"))
+        delta = (log.where(complete).join(taken, "file_id")
+                 .groupBy(*KEYS).agg(F.count(F.lit(1)).alias("added"), F.max("arrival").alias("arrival"))
+                 .join(taken.withColumnRenamed("file_id", "delta_last"), "arrival").drop("arrival"))
         old = current_counts(spark, table)
         merged = old.join(delta, list(KEYS), "full_outer").select(
             *KEYS,

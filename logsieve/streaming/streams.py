@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logsieve.functions.times import parse_timestamp, to_epoch_seconds
 from logsieve.operators.ranking import top_k_per_group
 from logsieve.operators.stats import literal_rows
+from logsieve.plans.joins import broadcast_if_small
 from logsieve.sources import csv_text
 
 KEYS = ("user_id", "action", "source", "device_type")
@@ -202,9 +203,15 @@ def start_windowed_counts(stream: DataFrame, manifest: DataFrame | Callable[[],
             .where(F.col("action").isNotNull() & F.col("t").between(low, high)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        rows = batch.withColumn("window_start", F.col("t") - F.pmod(F.col("t"), F.lit(window_seconds))).persist()
+        try:
+            write_windows(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def write_windows(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
         seen, open_path = _read_seen(spark, out, batch_id)
-        rows = batch.withColumn("window_start", F.col("t") - F.pmod(F.col("t"), F.lit(window_seconds)))
         per_delivery = rows.groupBy("file_id").agg(F.max("t").alias("mx"))
         order = Window.orderBy("received_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
         arrivals = (manifest() if callable(manifest) else manifest).select("file_id", "received_at", F.lit(True).alias("listed"))
@@ -217,7 +224,7 @@ def start_windowed_counts(stream: DataFrame, manifest: DataFrame | Callable[[],
                 F.max("mx"), F.count_if(F.col("listed").isNull()), F.min(F.when(F.col("listed").isNull(), F.col("file_id")))).first()
             if unlisted:
                 raise ValueError(f"{unlisted} deliveries are not in the manifest, such as {example}")
-            tagged = rows.join(F.broadcast(marks.select("file_id", "watermark")), "file_id")
+            tagged = rows.join(broadcast_if_small(marks.select("file_id", "watermark")), "file_id")
             is_late = F.coalesce((F.col("window_start") + window_seconds) <= F.col("watermark"), F.lit(False))
             tagged.where(is_late).drop("window_start", "watermark").write.mode("overwrite").parquet(
                 _batch_dir(f"{out}/late", batch_id))
