@@ -12,8 +12,10 @@ its buckets' leaders, the members that share most buckets with others, which
 settles most groups at a cost in line with their size. Only buckets whose
 members are then still in several classes are searched further: documents of
 one leader are compared in blocks of bounded size, and of the links found only
-those leave a task that join classes. So no link inside a bucket is lost, and
-no pairs are listed.
+those leave a task that join classes. Where that would take many blocks, the
+documents are first divided into parts that share none of their rarest
+shingles, since similar texts always do. So no link inside a bucket is lost,
+and no pairs are listed.
 
 Document frequencies are counted over all documents in a table of fixed size,
 so words that share a counter share a weight.
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.llm.components import connected_components
@@ -36,6 +38,8 @@ SHINGLE = 5
 COUNTERS = 1 << 16
 BATCH_BYTES = 1 << 20
 GROUP_BYTES = 1 << 20
+#: Up to this many blocks, comparing all of a group copies less than dividing it.
+WHOLE_BLOCKS = 16
 _rng = np.random.Generator(np.random.PCG64(11))
 _SEEDS = np.random.PCG64(12).random_raw(BANDS * ROWS) | np.uint64(1)
 #: Draws of the two gamma variables, looked up by 16 bits of a shingle's hash.
@@ -185,6 +189,42 @@ def _links_between(texts: list[bytes], left: np.ndarray, right: np.ndarray, comp
     return np.array(found[0], np.int64), np.array(found[1], np.int64)
 
 
+def parts_by_rare_shingles(texts: DataFrame, weights, threshold: float) -> DataFrame:
+    """Parts of documents such that no text reaches the threshold with one of another part.
+
+    Let all shingles be sorted from rare to frequent. Two similar texts share
+    at least `threshold` of either's weight, so the first shingle that they
+    share lies within the first 1 - threshold of both. Texts that share such a
+    shingle get into one part.
+
+    texts: id (each once) and text. Returns id and part, without the texts
+    that are similar to none.
+    """
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("id").to_numpy()
+            for start, held in _batches(batch.column("text")):
+                hashes, weight, first = weighted_shingles(held, weights.value)
+                owner = np.repeat(ids[start:start + len(held)], np.diff(first))
+                yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(hashes.view(np.int64)), pa.array(weight)], names=["id", "shingle", "weight"])
+
+    shingles = texts.select("id", "text").mapInArrow(spread, "id long, shingle long, weight float")
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    text = Window.partitionBy("id")
+    rare_first = text.orderBy(F.coalesce("n", F.lit(1)), "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    placed = shingles.join(shared, "shingle", "left").select(
+        "id", "shingle", "n", F.coalesce(F.sum("weight").over(rare_first), F.lit(0)).alias("before"), F.sum("weight").over(text).alias("total"))
+    rarest = placed.where((F.col("n") > 1) & (F.col("before") <= (1 - threshold + 1e-4) * F.col("total")))  # sums of floats are not exact
+    return connected_components(rarest.select(F.col("id").alias("a"), F.col("shingle").alias("b"))).withColumnRenamed("component", "part")
+
+
+def _blocks(rows: DataFrame) -> DataFrame:
+    """The last block's number for each group that has documents of several components."""
+    return rows.groupBy("leader", "part").agg(
+        F.floor(F.sum(F.octet_length("text")) / GROUP_BYTES).alias("last"), F.min("component").alias("lo"), F.max("component").alias("hi")).where(
+        "lo <> hi").select("leader", "part", "last")
+
+
 def _linked_in_groups(rows: DataFrame, texts: DataFrame, weights, threshold: float) -> DataFrame:
     """Links between components among the documents that share a leader.
 
@@ -194,16 +234,20 @@ def _linked_in_groups(rows: DataFrame, texts: DataFrame, weights, threshold: flo
     """
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         ids, component, block = (table[c].to_numpy() for c in ("id", "component", "block"))
-        left, right = (np.flatnonzero(block == k.as_py()) for k in key[1:])
+        left, right = (np.flatnonzero(block == k.as_py()) for k in key[2:])
         a, b = _links_between([t.lower() for t in table["text"].cast(pa.binary()).to_pylist()], left, right, component, weights.value, threshold)
         return pa.table({"a": ids[a], "b": ids[b]})
 
-    rows = rows.join(texts, "id")
-    sizes = rows.groupBy("leader").agg(F.floor(F.sum(F.octet_length("text")) / GROUP_BYTES).alias("last"))
-    dealt = rows.join(sizes, "leader").withColumn("block", F.pmod(F.xxhash64("id"), F.col("last") + 1)).withColumn(
+    rows = rows.join(texts, "id").select("leader", F.lit(0).cast("long").alias("part"), "id", "component", "text")
+    large = _blocks(rows).where(F.col("last") >= WHOLE_BLOCKS).select("leader").checkpoint()
+    if not large.isEmpty():
+        divided = rows.join(large, "leader", "left_semi").drop("part")
+        parts = parts_by_rare_shingles(divided.dropDuplicates(["id"]), weights, threshold)
+        rows = rows.join(large, "leader", "left_anti").unionByName(divided.join(parts, "id")).checkpoint()
+    dealt = rows.join(_blocks(rows), ["leader", "part"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("last") + 1)).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last"))))
-    return dealt.select("leader", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "component", "block", "text").groupBy(
-        "leader", "i", "j").applyInArrow(compare, "a long, b long")
+    return dealt.select("leader", "part", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                        "id", "component", "block", "text").groupBy("leader", "part", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -46,9 +46,10 @@ def test_samples_agree_as_often_as_texts_are_similar():
     assert abs(same / want - 1) < 0.07
 
 
-@pytest.mark.parametrize("group_bytes", [1 << 20, 3000])
-def test_classes_equal_all_pairs(spark, monkeypatch, group_bytes):
+@pytest.mark.parametrize(("group_bytes", "whole_blocks"), [(1 << 20, 16), (3000, 1 << 20), (3000, 1)])
+def test_classes_equal_all_pairs(spark, monkeypatch, group_bytes, whole_blocks):
     monkeypatch.setattr(near_dedup, "GROUP_BYTES", group_bytes)
+    monkeypatch.setattr(near_dedup, "WHOLE_BLOCKS", whole_blocks)
     rng, rows = random.Random(8), []
     text = " ".join(f"h{i}" for i in range(150))
     rows += [changed(rng, text, rng.randint(0, 7)) for _ in range(60)]  # many pairs a little below the threshold
@@ -70,6 +71,30 @@ def test_classes_equal_all_pairs(spark, monkeypatch, group_bytes):
     assert found.pop(None) is None and found == group
 
 
+def test_large_groups_are_divided(spark):
+    """Documents that share half of their words, made up as pairs that are alike, in parts of two."""
+    form = " ".join(f"form{i}" for i in range(60))
+    rows = []
+    for pair in range(40):
+        own = " ".join(f"own{pair}x{i}" for i in range(60))
+        rows += [(2 * pair, f"{form} {own}"), (2 * pair + 1, f"{form} {own} end")]
+    texts = spark.createDataFrame([*rows, (100, f"{form} alone {' '.join('abcdefghijklmnopqrstuvwxyz')}"), (101, "")], "id long, text string")
+    parts = near_dedup.parts_by_rare_shingles(texts, spark.sparkContext.broadcast(ONES), 0.8)
+    part = {r.id: r.part for r in parts.collect() if 0 <= r.id <= 101}
+    assert sorted(part) == list(range(80)) and len(set(part.values())) == 40
+    assert all(part[i] == part[i + 1] for i in range(0, 80, 2))
+
+
+def test_dropping_keeps_one_of_each_class(spark):
+    text = " ".join(f"w{i}" for i in range(200))
+    rows = [(5, text, "a"), (3, f"{text} end", None), (3, f"{text} end", None), (None, text, "b"), (7, None, "c"), (8, "", "d"), (9, "", "e"), (10, "other", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, class_id string")
+    kept = near_dedup.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.class_id or "") for r in kept.collect()) == [(0, "b"), (3, ""), (3, ""), (7, "c"), (8, "d"), (10, "f")]
+    assert near_dedup.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
