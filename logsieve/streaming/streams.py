@@ -62,13 +62,16 @@ def start_action_counts(stream: DataFrame, out: str, checkpoint: str,
     """Running counts per (user, action, source, device) in Spark's state store.
 
     Counts are restored from the checkpoint on restart. Each micro-batch
-    appends the totals it updated to ``out/changes``; ``latest_counts``
+    appends the totals it updated to ``out/changes``, and every MERGE_EVERY
+    micro-batches all current totals go to ``out/merged``; ``latest_counts``
     reads the current table back.
     """
     counts = _complete(stream).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("action_count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_dir(f"{out}/changes", batch_id))
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            latest_counts(batch.sparkSession, out, before=batch_id + 1).write.mode("overwrite").parquet(_batch_dir(f"{out}/merged", batch_id))
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -76,9 +79,10 @@ def start_action_counts(stream: DataFrame, out: str, checkpoint: str,
     return writer.start()
 
 
+COUNTS_SCHEMA = "user_id string, action string, source string, device_type string, action_count bigint, batch_id bigint"
 TOP_SCHEMA = ("user_id string, source string, device_type string, top_action string, "
               "action_count bigint, rank int, batch_id bigint")
-# The current top actions are merged into one table after so many micro-batches.
+# The current counts or top actions are merged into one table after so many micro-batches.
 MERGE_EVERY = 16
 
 
@@ -126,22 +130,27 @@ def start_top_actions(stream: DataFrame, out: str, checkpoint: str, k: int = 3,
     return writer.start()
 
 
-def latest_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Current total per key: the value from the last batch that updated it."""
-    changes = spark.read.parquet(f"{out}/changes")
-    latest = changes.groupBy(*KEYS).agg(F.max_by("action_count", "batch_id").alias("action_count"))
-    return latest.select(*KEYS, F.col("action_count").cast("long"))
+def _since_merge(spark: SparkSession, out: str, part: str, schema: str, before: int | None) -> DataFrame:
+    """The last merged table and what later micro-batches (earlier than ``before``) wrote to ``out/part``."""
+    before = 1 << 62 if before is None else before
+    merged = max((i for i in _committed(spark, f"{out}/merged") if i < before), default=-1)
+    later = [i for i in _committed(spark, f"{out}/{part}") if merged < i < before]
+    rows = spark.createDataFrame([], schema)
+    for root, ids in ((f"{out}/merged", [merged] if merged >= 0 else []), (f"{out}/{part}", later)):
+        if ids:
+            rows = rows.unionByName(spark.read.schema(schema).option("basePath", root).parquet(*[_batch_dir(root, i) for i in ids]))
+    return rows
+
+
+def latest_counts(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Current total per key: the value from the last micro-batch (earlier than ``before``) that updated it."""
+    rows = _since_merge(spark, out, "changes", COUNTS_SCHEMA, before)
+    return rows.groupBy(*KEYS).agg(F.max_by("action_count", "batch_id").alias("action_count"))
 
 
 def latest_top(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
     """Each group's top rows as emitted by the last micro-batch (earlier than ``before``) that touched the group."""
-    before = 1 << 62 if before is None else before
-    merged = max((i for i in _committed(spark, f"{out}/merged") if i < before), default=-1)
-    later = [i for i in _committed(spark, f"{out}/top") if merged < i < before]
-    rows = spark.createDataFrame([], TOP_SCHEMA)
-    for root, ids in ((f"{out}/merged", [merged] if merged >= 0 else []), (f"{out}/top", later)):
-        if ids:
-            rows = rows.unionByName(spark.read.schema(TOP_SCHEMA).option("basePath", root).parquet(*[_batch_dir(root, i) for i in ids]))
+    rows = _since_merge(spark, out, "top", TOP_SCHEMA, before)
     last = F.max("batch_id").over(Window.partitionBy(*GROUP))
     return (rows.withColumn("__last", last).where(F.col("batch_id") == F.col("__last"))
             .select(*GROUP, "top_action", "action_count", "rank"))

@@ -62,6 +62,15 @@ def test_counts_survive_a_restart(spark, tmp_path):
     assert table(streams.latest_counts(spark, out)) == table(complete_counts(all_rows))
 
 
+def test_counts_are_read_from_the_last_merged_table_on(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "MERGE_EVERY", 3)
+    out, all_rows = run_in_two_parts(spark, tmp_path, streams.start_action_counts)
+    assert [p.name for p in (tmp_path / "out" / "merged").iterdir()] == ["batch_id=2"]
+    counts = streams.latest_counts(spark, out)
+    assert table(counts) == table(complete_counts(all_rows))
+    assert not any("batch_id=0" in f or "batch_id=1/" in f for f in counts.inputFiles())
+
+
 def test_top_actions_stay_exact_when_counts_overtake_each_other(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(streams, "MERGE_EVERY", 3)
     rng, rows, landing = random.Random(1), [], str(tmp_path / "landing")
