@@ -64,3 +64,15 @@ def test_odd_and_empty_tables(spark):
         for known in (labels, labels.limit(0)):
             assert quality.score_quality(docs, quality.fit(docs, known), F.col("source"), F.col("lang")).count() == len(rows)
             assert toxicity.score_toxicity(docs, toxicity.fit(docs, known)).count() == len(rows)
+
+
+def test_dropping_poor_documents_keeps_odd_rows_whole(spark):
+    """Made-up texts: repeated rows stay or go together, and rows without an id stay."""
+    rows = [("good text here", i, "s", "en", "a") for i in range(40)] + [("bad bad bad", 100 + i, "t", "en", None) for i in range(40)]
+    rows += [rows[0], rows[-1], ("bad bad bad", None, "t", None, "b"), ("bad bad bad", None, "t", None, "b")]
+    docs = spark.createDataFrame(rows, f"{SCHEMA}, quality string")
+    labels = spark.createDataFrame([(r[1], int(r[0][0] == "g")) for r in rows[:80]], "doc_id long, quality int")
+    kept = quality.drop_poor_documents(docs, labels)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([*rows[:40], rows[0], *rows[-2:]], key=repr)
+    assert quality.drop_poor_documents(docs.limit(0), labels).count() == 0
