@@ -277,9 +277,14 @@ def windowed_result(spark: SparkSession, out: str, window_seconds: int = 3600) -
 
 # -- CSV text files to staged Parquet --------------------------------------------------------
 
-def csv_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 16) -> DataFrame:
-    """Lines of CSV text files as they land, with their file and block: (file_name, block, line)."""
-    return (spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("lineSep", "\n").text(landing)
+def csv_file_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None, bytes_per_batch: int = 64 << 20) -> DataFrame:
+    """Lines of CSV text files as they land, with their file and block: (file_name, block, line).
+
+    A micro-batch takes files up to ``bytes_per_batch``, so many small files
+    do not make many batches, or ``files_per_batch`` files where that is given.
+    """
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.option(*limit).option("lineSep", "\n").text(landing)
             .select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
                     F.col("value").alias("line")))
 

@@ -120,6 +120,19 @@ def test_csv_ingest_takes_each_file_once_across_a_restart(spark, tmp_path, monke
     assert [r.file_name.rsplit("/", 1)[1] for r in spark.read.parquet(f"{out}/rejected").collect()] == ["b.csv"]
 
 
+def test_small_csv_files_share_a_batch(spark, tmp_path):
+    """Made-up files: many small ones in one batch, and a limit in bytes that divides them."""
+    (tmp_path / "landing").mkdir()
+    for i in range(40):
+        (tmp_path / "landing" / f"{i}.csv").write_text(f"user_id,timestamp,action,source,device_type\n{i},2026-03-02,view,web,mobile\n")
+    for name, limit, divided in (("whole", {}, False), ("parts", {"bytes_per_batch": 20 * 75}, True)):
+        stream = streams.csv_file_stream(spark, str(tmp_path / "landing"), **limit)
+        streams.run(streams.start_csv_ingest, stream, str(tmp_path / name), str(tmp_path / f"{name}-ck"))
+        staged = spark.read.parquet(f"{tmp_path}/{name}/staged")
+        assert staged.count() == staged.select("user_id").distinct().count() == 40
+        assert (staged.select("batch_id").distinct().count() > 1) == divided
+
+
 def test_staging_takes_each_delivery_once_across_a_restart(spark, tmp_path):
     staged, rows = run_in_two_parts(spark, tmp_path, streams.start_staging)
     assert table(spark.read.parquet(staged).select("user_id", "action")) == table(rows.select("user_id", "action"))
