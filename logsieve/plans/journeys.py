@@ -14,6 +14,9 @@ from logsieve.functions.times import seconds_to_timestamp
 from logsieve.plans.joins import broadcast_if_small
 from logsieve.plans.visits import PAUSE_SECONDS, cell_of
 
+# A session's actions lie in one row as long as they span no more cells than this.
+PART_CELLS = 48
+
 
 def searches_behind_purchases(events: DataFrame, span: int = PAUSE_SECONDS) -> DataFrame:
     """Every purchase with the same user's last search at or before it, wherever and however long ago.
@@ -47,21 +50,23 @@ def searches_behind_purchases(events: DataFrame, span: int = PAUSE_SECONDS) -> D
         F.col("search.place.device_type").alias("search_device_type"))
 
 
-def numbered_actions(events: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
-    """Every event's user, session (numbered per user), place in the user's history and action.
+def session_parts(events: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
+    """The actions of every session in order, in parts of at most PART_CELLS cells.
 
+    Returns user_id, session (numbered per user), part (from 0) and actions.
     An event logged twice counts once; events of one second are ordered by
-    their actions. Numbers start from 1 and are gapless per user.
+    their actions. Nearly all sessions have one part; only the last part of a
+    session can hold fewer than PART_CELLS actions.
     """
-    distinct = events.distinct().select("user_id", cell_of(pause), "t", "action")
-    cells = distinct.groupBy("user_id", "cell").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count("*").alias("n"))
+    moments = events.select("user_id", cell_of(pause), "t", "action", "source", "device_type").repartition("user_id", "cell").distinct()
+    cells = moments.groupBy("user_id", "cell").agg(F.sort_array(F.collect_list(F.struct("t", "action"))).alias("events"))
     in_order = Window.partitionBy("user_id").orderBy("cell")
-    starts = F.coalesce(F.col("first_t") - F.lag("last_t").over(in_order) > pause, F.lit(True)).cast("int")
-    cells = cells.withColumn("starts", starts).select(
-        "user_id", "cell", F.sum("starts").over(in_order).alias("session"), (F.sum("n").over(in_order) - F.col("n")).alias("before"))
-    inside = F.row_number().over(Window.partitionBy("user_id", "cell").orderBy("t", "action"))
-    return distinct.withColumn("place", inside).join(cells, ["user_id", "cell"]).select(
-        "user_id", "session", (F.col("before") + F.col("place")).alias("place"), "action")
+    first_t, last_t = F.element_at("events.t", 1), F.element_at("events.t", -1)
+    starts = F.coalesce(first_t - F.lag(last_t).over(in_order) > pause, F.lit(True)).cast("int")
+    numbered = cells.withColumn("starts", starts).withColumn("session", F.sum("starts").over(in_order))
+    place = F.row_number().over(Window.partitionBy("user_id", "session").orderBy("cell")) - 1
+    return numbered.withColumn("part", F.floor(place / PART_CELLS)).groupBy("user_id", "session", "part").agg(
+        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("cell", F.col("events.action").alias("action")))), lambda c: c["action"])).alias("actions"))
 
 
 def frequent_paths(events: DataFrame, least_share: float = 0.001, least_sessions: int = 10, pause: int = PAUSE_SECONDS) -> DataFrame:
@@ -70,26 +75,41 @@ def frequent_paths(events: DataFrame, least_share: float = 0.001, least_sessions
     Returns path, sessions (each counts once) and share of all sessions.
 
     A path can only be frequent if its parts are. So paths grow by one action
-    a turn: two frequent paths that start at neighbouring places and overlap
-    make a candidate, whose sessions are counted. A turn keeps only the places
-    where a frequent path starts, and turns end when none is left.
+    a turn, and a turn counts only the runs whose two shorter parts are
+    frequent; turns end when none is left. Sessions stay where they are: most
+    lie in one row, so only counts per path are shuffled. A longer session's
+    parts also know the actions that follow them (``ahead``), as many as the
+    longest path so far needs.
     """
-    places = numbered_actions(events, pause).checkpoint()
-    total = places.select("user_id", "session").distinct().count()
+    whole = Window.partitionBy("user_id", "session")
+    parts = session_parts(events, pause).withColumn("divided", F.max("part").over(whole) > 0).withColumn(
+        "ahead", F.array().cast("array<string>")).checkpoint()
+    total = parts.where(F.col("part") == 0).count()
     least = max(least_sessions, least_share * total)
-    held = places.select("user_id", "session", "place", F.array("action").alias("path"))
-    found, length = None, 1
+    found, frequent, length, reach = None, None, 1, 0
     while True:
-        counts = held.select("user_id", "session", "path").distinct().groupBy("path").agg(
-            F.count(F.lit(1)).alias("sessions")).where(F.col("sessions") >= least).checkpoint()
+        if length - 1 > reach:
+            reach += PART_CELLS
+            following = F.lead(F.concat("actions", "ahead")).over(whole.orderBy("part"))
+            divided = parts.where("divided").withColumn("ahead", F.slice(F.coalesce(following, F.array()), 1, reach))
+            parts = parts.where("not divided").unionByName(divided)
+        row = F.concat("actions", F.slice("ahead", 1, length - 1)) if length > 1 else F.col("actions")
+        starts = F.sequence(F.lit(1), F.size("row") - (length - 1))
+        runs = parts.withColumn("row", row).where(F.size("row") >= length).select(
+            *[F.when(F.col("divided"), F.col(c)).alias(c) for c in ("user_id", "session")],
+            F.explode(F.array_distinct(F.transform(starts, lambda i: F.slice("row", i, length)))).alias("path"))
+        if frequent is not None:
+            for start in (1, 2):
+                runs = runs.join(frequent.withColumnRenamed("path", "shorter"), F.slice("path", start, length - 1) == F.col("shorter"), "left_semi")
+        # Divided sessions keep their user and number, so that each counts once; the others count by path alone.
+        held = runs.groupBy("path", "user_id", "session").agg(F.count(F.lit(1)).alias("n"))
+        counts = held.groupBy("path").agg(F.sum(F.when(F.col("user_id").isNull(), F.col("n")).otherwise(1)).alias("sessions")).where(
+            F.col("sessions") >= least).checkpoint()
         if counts.isEmpty():
             break
         if length > 1:
             found = counts if found is None else found.unionByName(counts)
-        held = held.join(broadcast_if_small(counts.select("path")), "path").checkpoint()
-        following = held.select("user_id", "session", (F.col("place") - 1).alias("place"), F.element_at("path", -1).alias("next"))
-        held = held.join(following, ["user_id", "session", "place"]).select(
-            "user_id", "session", "place", F.array_append("path", F.col("next")).alias("path"))
+        frequent = broadcast_if_small(counts.select("path"))
         length += 1
     found = counts if found is None else found
     return found.select("path", "sessions", (F.col("sessions") / F.lit(total)).alias("share"))

@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from logsieve.plans import journeys, visits
 
 EVENTS = "user_id string, t long, action string, source string, device_type string"
@@ -61,6 +63,29 @@ def test_frequent_paths_of_any_length(spark):
         assert {tuple(r.path): (r.sessions, r.share) for r in out} == expected and len(out) == len(expected)
 
 
+@pytest.mark.parametrize("cells", [1, 2])
+def test_paths_run_on_through_long_sessions(spark, monkeypatch, cells):
+    """Made-up visits of many hours, one event every 25 minutes; paths are longer than a stored part."""
+    monkeypatch.setattr(journeys, "PART_CELLS", cells)
+    rows = [(str(user), user + 1500 * i, "abcdefg"[i], "web", "mobile") for user in range(12) for i in range(7)]
+    out = journeys.frequent_paths(spark.createDataFrame(rows, EVENTS)).collect()
+    expected = {tuple("abcdefg"[i:j]) for i in range(7) for j in range(i + 2, 8)}
+    assert {tuple(r.path) for r in out} == expected and {(r.sessions, r.share) for r in out} == {(12, 1.0)} and len(out) == len(expected)
+
+
+def test_paths_keep_no_copy_of_the_log_per_length(spark, monkeypatch):
+    kept, checkpoint = [], type(spark.range(0)).checkpoint
+
+    def noted(df, *args, **kwargs):
+        kept.append(df.columns)
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", noted)
+    rows = [(str(user), i, "abcde"[i], "web", "mobile") for user in range(12) for i in range(5)]
+    assert journeys.frequent_paths(spark.createDataFrame(rows, EVENTS)).count() == 10
+    assert sum("user_id" in columns for columns in kept) == 1
+
+
 def test_peaks_of_open_visits(spark):
     for seed in range(3):
         rows = made_up_log(seed)
