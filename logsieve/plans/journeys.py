@@ -86,16 +86,16 @@ def frequent_paths(events: DataFrame, least_share: float = 0.001, least_sessions
         "ahead", F.array().cast("array<string>")).checkpoint()
     total = parts.where(F.col("part") == 0).count()
     least = max(least_sessions, least_share * total)
+    undivided, divided = parts.where("not divided"), parts.where("divided")
     found, frequent, length, reach = None, None, 1, 0
     while True:
         if length - 1 > reach:
             reach += PART_CELLS
             following = F.lead(F.concat("actions", "ahead")).over(whole.orderBy("part"))
-            divided = parts.where("divided").withColumn("ahead", F.slice(F.coalesce(following, F.array()), 1, reach))
-            parts = parts.where("not divided").unionByName(divided)
+            divided = divided.withColumn("ahead", F.slice(F.coalesce(following, F.array()), 1, reach))
         row = F.concat("actions", F.slice("ahead", 1, length - 1)) if length > 1 else F.col("actions")
         starts = F.sequence(F.lit(1), F.size("row") - (length - 1))
-        runs = parts.withColumn("row", row).where(F.size("row") >= length).select(
+        runs = undivided.unionByName(divided).withColumn("row", row).where(F.size("row") >= length).select(
             *[F.when(F.col("divided"), F.col(c)).alias(c) for c in ("user_id", "session")],
             F.explode(F.array_distinct(F.transform(starts, lambda i: F.slice("row", i, length)))).alias("path"))
         if frequent is not None:
