@@ -111,25 +111,47 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
 def active_users_by_period(events: DataFrame) -> DataFrame:
     """Distinct users and events per UTC day, Monday week and month, by source and device type.
 
-    NULL in source, device_type or both stands for all values. Events are
-    counted per user and day first. Those counts are then placed by user once,
-    and periods and totals are added up where they lie.
+    NULL in source, device_type or both stands for all values. A user's days
+    and weeks of a month are kept as the bits of one number, so that a user
+    has one row per month, source and device type, not one for every period.
+    A week belongs to the month of its Monday.
     """
-    day = period_start_seconds(F.col("t"), "day").alias("day")
-    daily = events.groupBy("user_id", day, "source", "device_type").agg(
-        F.count(F.lit(1)).alias("n")).repartition("user_id")
-    spans = F.array(*[F.struct(F.lit(p).alias("period"),
-                               utc_date(period_start_seconds(F.col("day"), p)).alias("period_start"))
-                      for p in ACTIVITY_PERIODS])
     every = F.lit(None).cast("string")
-    views = F.array(*[F.struct(s.alias("source"), d.alias("device_type"))
-                      for s in (F.col("seen_source"), every) for d in (F.col("seen_device"), every)])
-    keys = ("period", "period_start", "source", "device_type")
-    per_user = (daily.select("user_id", F.col("source").alias("seen_source"),
-                             F.col("device_type").alias("seen_device"), "n", F.inline(spans))
-                .select("user_id", "period", "period_start", "n", F.inline(views))
-                .groupBy("user_id", *keys).agg(F.sum("n").alias("n")))
-    return per_user.groupBy(*keys).agg(F.count(F.lit(1)).alias("users"), F.sum("n").alias("events"))
+
+    def with_totals(rows: DataFrame, *columns: str) -> DataFrame:
+        views = F.array(*[F.struct(s.alias("source"), d.alias("device_type"))
+                          for s in (F.col("seen_source"), every) for d in (F.col("seen_device"), every)])
+        return rows.withColumnsRenamed({"source": "seen_source", "device_type": "seen_device"}).select(*columns, F.inline(views))
+
+    def mark(date: Column, first_bit: int) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(date) - 1 + first_bit)
+
+    day = utc_date("t")
+    monday, month = F.trunc(day, "week"), F.trunc(day, "month")
+    monday_month = F.trunc(monday, "month")
+    marks = F.when(month == monday_month, F.array(F.struct(month.alias("month"), mark(day, 0).bitwiseOR(mark(monday, 31)).alias("marks")))).otherwise(
+        F.array(F.struct(month.alias("month"), mark(day, 0).alias("marks")), F.struct(monday_month.alias("month"), mark(monday, 31).alias("marks"))))
+    active = (events.select("user_id", "source", "device_type", F.inline(marks))
+              .groupBy("user_id", "month", "source", "device_type").agg(F.bit_or("marks").alias("marks"))
+              .repartition("user_id", "month"))
+    per_user = with_totals(active, "user_id", "month", "marks").groupBy("user_id", "month", "source", "device_type").agg(
+        F.bit_or("marks").alias("marks"))
+    # Bits 0 to 30 are days, 31 to 61 Mondays; 62 stands for the month, in which the user has a day.
+    held = F.filter(F.sequence(F.lit(0), F.lit(62)), lambda i: F.when(
+        i == 62, F.col("marks").bitwiseAND(F.lit((1 << 31) - 1)) != 0).otherwise(F.getbit("marks", i) == 1))
+    bit = F.col("bit")
+    users = (per_user.select("month", "source", "device_type", F.explode(held).alias("bit"))
+             .groupBy("month", "bit", "source", "device_type").agg(F.count(F.lit(1)).alias("users"))
+             .select(F.when(bit < 31, "day").when(bit < 62, "week").otherwise("month").alias("period"),
+                     F.when(bit < 31, F.date_add("month", bit)).when(bit < 62, F.date_add("month", bit - 31)).otherwise(F.col("month")).alias("period_start"),
+                     "source", "device_type", "users", F.lit(0).cast("long").alias("events")))
+
+    daily = events.groupBy(day.alias("day"), "source", "device_type").agg(F.count(F.lit(1)).alias("events"))
+    spans = F.array(*[F.struct(F.lit(p).alias("period"), (F.trunc("day", p) if p != "day" else F.col("day")).alias("period_start"))
+                      for p in ACTIVITY_PERIODS])
+    counted = with_totals(daily.select("source", "device_type", "events", F.inline(spans)), "period", "period_start", "events")
+    return users.unionByName(counted.withColumn("users", F.lit(0).cast("long"))).groupBy(
+        "period", "period_start", "source", "device_type").agg(F.sum("users").alias("users"), F.sum("events").alias("events"))
 
 
 def weekly_retention(events: DataFrame) -> DataFrame:

@@ -85,3 +85,9 @@ def test_stored_times_are_filtered_by_range_in_the_scan(spark, small_tables, tmp
     near = typed.where(cleaning._near(typed, "timestamp", [27000], 16)).groupBy("t").count()
     plan = near._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(timestamp" in plan.split("PushedFilters")[1]
+
+
+def test_active_users_place_one_row_per_month(spark, small_tables):
+    text = plan(jobs.active_users_by_period_job(spark, small_tables))
+    placed = [line for line in text.splitlines() if "REPARTITION_BY_COL" in line]
+    assert len(placed) == 1 and "hashpartitioning(user_id" in placed[0] and "month#" in placed[0]
