@@ -185,7 +185,8 @@ def peak_visits(events: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
     A visit is open from its first to its last second, both included. Visits
     that start or end are first added up per second, and a day's count goes on
     from the sum of all earlier days, so no task holds more than a day's
-    seconds. Days on which no visit is open are not listed.
+    seconds. These sums are stored, as they are read twice and visits take
+    long to find. Days on which no visit is open are not listed.
     """
     visits = sessions(events, pause).select(
         F.unix_timestamp("session_start").alias("first_t"), F.unix_timestamp("session_end").alias("last_t"))
@@ -196,7 +197,7 @@ def peak_visits(events: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
         # A day that a visit goes on into has a first second to look at.
         F.transform(F.sequence(midnight(F.col("first_t")), midnight(F.col("last_t")), F.lit(DAY_SECONDS)),
                     lambda t: F.struct(t.alias("t"), F.lit(0).alias("change"))))
-    seconds = visits.select(F.inline(changes)).groupBy("t").agg(F.sum("change").alias("change")).withColumn("day", midnight(F.col("t")))
+    seconds = visits.select(F.inline(changes)).groupBy("t").agg(F.sum("change").alias("change")).withColumn("day", midnight(F.col("t"))).checkpoint()
     days = seconds.groupBy("day").agg(F.sum("change").alias("net"))
     carried = days.select("day", (F.sum("net").over(Window.orderBy("day")) - F.col("net")).alias("carried"))  # one row a day
     open_now = F.col("carried") + F.sum("change").over(Window.partitionBy("day").orderBy("t"))

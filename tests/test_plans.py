@@ -91,3 +91,8 @@ def test_active_users_place_one_row_per_month(spark, small_tables):
     text = plan(jobs.active_users_by_period_job(spark, small_tables))
     placed = [line for line in text.splitlines() if "REPARTITION_BY_COL" in line]
     assert len(placed) == 1 and "hashpartitioning(user_id" in placed[0] and "month#" in placed[0]
+
+
+def test_peak_visits_finds_visits_once(spark, small_tables):
+    text = plan(jobs.peak_visits_job(spark, small_tables))
+    assert "FileScan" not in text and "Scan ExistingRDD" in text
