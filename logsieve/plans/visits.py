@@ -21,6 +21,8 @@ from logsieve.plans.cleaning import CleaningRun
 
 PAUSE_SECONDS = 1800
 DAY_SECONDS = 86400
+# Events are ordered within stretches of so many pauses.
+BLOCK_PAUSES = 12
 ACTIVITY_PERIODS = ("day", "week", "month")
 
 
@@ -57,24 +59,21 @@ def action_transitions(events: DataFrame, pause: int = PAUSE_SECONDS) -> DataFra
     """How often each action is followed by each other one, or by the end of the visit (NULL).
 
     An event logged twice counts once. Events at the same second follow each
-    other in the order of their actions. Neighbours are found inside each cell;
-    the last event of a cell leads to the first of the user's next cell.
+    other in the order of their actions. Events are ordered per user and
+    stretch of BLOCK_PAUSES pauses. What follows within a pause may lie in the
+    next stretch, so events from the first pause of a stretch are also placed,
+    only to be looked at, in the one before.
     """
-    cell = cell_of(pause)
-    inside = Window.partitionBy("user_id", "cell").orderBy("t", "action")
-    followed = (events.distinct().select("user_id", cell, "t", "action")
-                .withColumn("next_action", F.lead("action").over(inside))
-                .where(F.col("next_action").isNotNull()).select("action", "next_action"))
-
-    event = F.struct("t", "action")
-    edges = events.groupBy("user_id", cell).agg(F.min(event).alias("first"), F.max(event).alias("last"))
-    following = F.lead("first").over(Window.partitionBy("user_id").orderBy("cell"))
-    across = edges.withColumn("following", following).select(
-        F.col("last.action").alias("action"),
-        F.when(F.col("following.t") - F.col("last.t") <= pause, F.col("following.action")).alias("next_action"))
-
-    counts = followed.unionByName(across).groupBy("action", "next_action").agg(
-        F.count(F.lit(1)).alias("transitions"))
+    length = pause * BLOCK_PAUSES
+    own = F.floor(F.col("t") / length)
+    blocks = F.array_distinct(F.array(own, F.floor((F.col("t") - pause) / length)))
+    order = ["t", "action"] + [c for c in events.columns if c not in ("user_id", "t", "action")]
+    event = F.struct(*order)
+    following = F.lead(event).over(Window.partitionBy("user_id", "block").orderBy(*order))
+    followed = (events.select("*", F.explode(blocks).alias("block")).withColumn("following", following)
+                .where((F.col("block") == own) & ~F.col("following").eqNullSafe(event)))
+    counts = followed.select("action", F.when(F.col("following.t") - F.col("t") <= pause, F.col("following.action")).alias("next_action")).groupBy(
+        "action", "next_action").agg(F.count(F.lit(1)).alias("transitions"))
     of_action = F.sum("transitions").over(Window.partitionBy("action"))
     return counts.withColumn("share", F.col("transitions") / of_action)
 

@@ -96,3 +96,7 @@ def test_active_users_place_one_row_per_month(spark, small_tables):
 def test_peak_visits_finds_visits_once(spark, small_tables):
     text = plan(jobs.peak_visits_job(spark, small_tables))
     assert "FileScan" not in text and "Scan ExistingRDD" in text
+
+
+def test_next_actions_read_the_log_once(spark, small_tables):
+    assert plan(jobs.action_transitions_job(spark, small_tables)).count("FileScan") == 1
