@@ -32,6 +32,7 @@ from logsieve.operators.stats import literal_rows
 from logsieve.operators.cleaning import DEVICE_TYPO_FIX, fix_values_from_table, replace_values, within
 
 LOG_FIELDS = ("user_id", "timestamp", "action", "source", "device_type")
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 REQUIRED = ("user_id", "action", "source", "device_type")
 
 
@@ -247,8 +248,13 @@ class CleaningRun:
             *[F.when(F.col("__kept"), F.col(c)).alias(f"clean_{c}") for c in raw],
             F.when(~F.col("__kept"), reason).alias("reason"),
             F.when(~F.col("__kept"), F.col("t").isNull()).alias("time_imputed"))
-        rows.write.mode("overwrite").partitionBy("outcome").parquet(folder)
         spark = self.typed.sparkSession
+        before = spark.conf.get(OPEN_FILES, None)
+        spark.conf.set(OPEN_FILES, 2)  # one for each outcome, so that rows need not be sorted by it
+        try:
+            rows.write.mode("overwrite").partitionBy("outcome").parquet(folder)
+        finally:
+            spark.conf.unset(OPEN_FILES) if before is None else spark.conf.set(OPEN_FILES, before)
         both = spark.read.schema(rows.schema).parquet(folder)  # also for an empty log
         cleaned = both.where(F.col("outcome") == "cleaned").select(
             "user_id", F.col("clean_timestamp").alias("timestamp"),

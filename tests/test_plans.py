@@ -1,7 +1,10 @@
 """Physical plans: top-k below the window, no Python evaluation, pushed-down filters."""
 
+from pyspark.sql import DataFrameWriter
+
 from logsieve import jobs, tables
 from logsieve.operators import cleaning, ranking
+from logsieve.plans.cleaning import cleaning_run
 
 
 def plan(df) -> str:
@@ -100,3 +103,16 @@ def test_peak_visits_finds_visits_once(spark, small_tables):
 
 def test_next_actions_read_the_log_once(spark, small_tables):
     assert plan(jobs.action_transitions_job(spark, small_tables)).count("FileScan") == 1
+
+
+def test_outcomes_are_written_side_by_side(spark, small_tables, tmp_path, monkeypatch):
+    name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def noted(self, *args, **kwargs):
+        seen.append(spark.conf.get(name))
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    before = spark.conf.get(name)
+    cleaning_run(tables.interaction_log(spark, small_tables)).write_outcomes(str(tmp_path / "outcomes"))
+    assert seen == ["2"] and spark.conf.get(name) == before
