@@ -43,17 +43,23 @@ def parse_timestamp(text: Column | str) -> Column:
     the job. Text without an offset is read as UTC whatever the session
     time zone: it gets the zone Z before the cast (which reads it faster than
     +00:00). Text that passes the pattern has an offset exactly when it holds
-    a third colon, and is then at least 20 characters long. Per row: one
-    pattern test, mostly one character search, and one cast.
+    a third colon, and is then at least 20 characters long.
+
+    Most text has the usual 19 characters yyyy-MM-dd HH:mm:ss. Four of them
+    are enough to know that the cast accepts nothing that the pattern
+    refuses, so only other text is tested against the pattern.
     """
     c = _col(text)
+    usual = ((F.octet_length(c) == 19) & (F.substring(c, 5, 1) == "-") & (F.substring(c, 17, 1) == ":")
+             & F.substring(c, 19, 1).between("0", "9"))
     third_colon = _locate(":", c, _locate(":", c, _locate(":", c) + 1) + 1)
     zone = (F.when((F.length(c) >= 20) & (third_colon > 0), "")
             .when(_locate(":", c) > 0, "Z").otherwise(" 00:00:00Z"))
     # The cast skips white space before the text; only some texts have any after it.
     trimmed = F.when(F.substring(c, -1, 1) >= "0", c).otherwise(F.rtrim(c, F.lit(" \t\n\x0b\f\r")))
     full = F.concat(trimmed, zone)
-    return F.when(c.rlike(TIME_TEXT_PATTERN), full.try_cast("timestamp"))
+    return (F.when(usual, F.concat(c, F.lit("Z")).try_cast("timestamp"))
+            .when(c.rlike(TIME_TEXT_PATTERN), full.try_cast("timestamp")))
 
 
 def with_epoch_seconds(df, text_column: str, name: str = "t"):

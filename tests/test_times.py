@@ -25,6 +25,11 @@ CASES = [
     ("2024-03-05 01:02", None),
     ("2024/03/05 01:02:03", None),
     ("2024-03-05 01:02:03Z", None),
+    ("12024-3-05 01:02:03", None),
+    ("2024-03-05 01:02:0Z", None),
+    ("2024-03-05 01:02:3.", None),
+    ("2024-03-05 1:02:03 ", datetime(2024, 3, 5, 1, 2, 3)),
+    ("2024-3-5 1:2:3.1234", datetime(2024, 3, 5, 1, 2, 3, 123400)),
     ("2024-02-29 00:00:00", datetime(2024, 2, 29)),
     ("2024-03-05", datetime(2024, 3, 5)),
     ("2024-3-5 1:2:3", datetime(2024, 3, 5, 1, 2, 3)),
@@ -46,6 +51,12 @@ def test_parse_cases(spark):
     assert got[None] is None
 
 
+def test_usual_text_needs_no_pattern(spark, monkeypatch):
+    monkeypatch.setattr(times, "TIME_TEXT_PATTERN", "never")
+    df = spark.createDataFrame([("2024-03-05 01:02:03",), ("2024-03-05T01:02:03",), ("2024-3-5",)], "s string")
+    assert [r[0] for r in df.select(to_epoch_seconds(parse_timestamp("s"))).collect()] == [1709600523, 1709600523, None]
+
+
 def test_parse_ignores_session_zone(spark):
     df = spark.createDataFrame([("2024-03-05 01:02:03",), ("2024-03-05 01:02:03+02:00",)], "s string")
     expr = to_epoch_seconds(parse_timestamp("s")).alias("t")
