@@ -75,8 +75,12 @@ def unknown_values(df: DataFrame, allowed: DataFrame, fixes: DataFrame,
 
 
 def repeated_rows(df: DataFrame, file_column: str = "file_id") -> DataFrame:
-    """Per file: rows, distinct rows (NULL equal to NULL) and repeated = rows - distinct."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Per file: rows, distinct rows (NULL equal to NULL) and repeated = rows - distinct.
+
+    Most rows are distinct, so they are placed before they are counted:
+    counting them where they are read would save little and hold them all.
+    """
+    groups = df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     per_file = groups.groupBy(file_column).agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return per_file.select(file_column, F.col("rows").cast("long"), F.col("distinct_rows").cast("long"),

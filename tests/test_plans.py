@@ -116,3 +116,9 @@ def test_outcomes_are_written_side_by_side(spark, small_tables, tmp_path, monkey
     before = spark.conf.get(name)
     cleaning_run(tables.interaction_log(spark, small_tables)).write_outcomes(str(tmp_path / "outcomes"))
     assert seen == ["2"] and spark.conf.get(name) == before
+
+
+def test_repeated_rows_are_placed_before_they_are_counted(spark, small_tables):
+    lines = plan(jobs.repeated_rows_job(spark, small_tables)).splitlines()
+    placed = next(i for i, line in enumerate(lines) if "REPARTITION_BY_COL" in line)
+    assert not any("HashAggregate" in line for line in lines[placed:])
