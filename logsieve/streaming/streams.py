@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logsieve.functions.times import parse_timestamp, to_epoch_seconds
+from logsieve.functions.times import parse_timestamp, with_epoch_seconds
 from logsieve.operators.ranking import top_k_per_group
 from logsieve.operators.stats import literal_rows
 from logsieve.plans.joins import broadcast_if_small
@@ -207,9 +207,7 @@ def start_windowed_counts(stream: DataFrame, manifest: DataFrame | Callable[[],
     that grows while the stream runs, give a function that reads it: it is
     called for every micro-batch.
     """
-    t = to_epoch_seconds(parse_timestamp(F.col("timestamp")))
-    used = (stream.withColumn("t", t)
-            .where(F.col("action").isNotNull() & F.col("t").between(low, high)))
+    used = with_epoch_seconds(stream, "timestamp").where(F.col("action").isNotNull() & F.col("t").between(low, high))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("window_start", F.col("t") - F.pmod(F.col("t"), F.lit(window_seconds))).persist()
@@ -237,24 +235,19 @@ def start_windowed_counts(stream: DataFrame, manifest: DataFrame | Callable[[],
             is_late = F.coalesce((F.col("window_start") + window_seconds) <= F.col("watermark"), F.lit(False))
             tagged.where(is_late).drop("window_start", "watermark").write.mode("overwrite").parquet(
                 _batch_dir(f"{out}/late", batch_id))
-            fresh = tagged.where(~is_late).groupBy("window_start", "action").agg(
-                F.count(F.lit(1)).alias("event_count"))
+            windows = tagged.where(~is_late).select("window_start", "action", F.lit(1).cast("long").alias("event_count"))
+            if open_path is not None:
+                windows = spark.read.parquet(open_path).unionByName(windows)
+            # Stored in as few parts as they need, which persist() would not do.
+            windows = windows.groupBy("window_start", "action").agg(F.sum("event_count").alias("event_count")).checkpoint()
         finally:
             marks.unpersist()
         known = [v for v in (seen, batch_max) if v is not None]
         new_seen = max(known) if known else None
-        windows = fresh
-        if open_path is not None:
-            windows = spark.read.parquet(open_path).unionByName(fresh).groupBy("window_start", "action").agg(
-                F.sum("event_count").alias("event_count"))
         closed = (F.lit(False) if new_seen is None
                   else (F.col("window_start") + window_seconds) <= F.lit(new_seen - delay_seconds))
-        windows = windows.persist()
-        try:
-            windows.where(closed).write.mode("overwrite").parquet(_batch_dir(f"{out}/emitted", batch_id))
-            windows.where(~closed).write.mode("overwrite").parquet(_batch_dir(f"{out}/state", batch_id) + "/open")
-        finally:
-            windows.unpersist()
+        windows.where(closed).write.mode("overwrite").parquet(_batch_dir(f"{out}/emitted", batch_id))
+        windows.where(~closed).write.mode("overwrite").parquet(_batch_dir(f"{out}/state", batch_id) + "/open")
         literal_rows(spark, [{"seen": new_seen}], (("seen", "bigint"),)).write.mode("overwrite").parquet(
             _batch_dir(f"{out}/state", batch_id) + "/seen")
 

@@ -180,3 +180,14 @@ def test_windowed_counts_stop_at_an_unlisted_delivery_and_take_it_after_a_restar
     listed.append((1, start))
     go()
     assert sum(r["event_count"] for r in streams.windowed_result(spark, out).collect()) == 4
+
+
+def test_windows_are_written_in_few_files(spark, tmp_path):
+    start = datetime(2026, 3, 2)
+    delivery(spark, tmp_path / "landing", 1, [("1", f"{start + timedelta(hours=i)}", "view", "web", "mobile") for i in range(100)])
+    manifest = spark.createDataFrame([(1, start)], "file_id long, received_at timestamp")
+    out = str(tmp_path / "out")
+    streams.run(streams.start_windowed_counts, streams.delivery_stream(spark, str(tmp_path / "landing")), manifest, out, str(tmp_path / "ck"),
+                low=1772409600, high=1774828799)
+    assert streams.windowed_result(spark, out).count() == 100
+    assert len(list((tmp_path / "out" / "emitted" / "batch_id=0").glob("part-*"))) == 1
