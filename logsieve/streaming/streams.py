@@ -59,22 +59,19 @@ def _complete(df: DataFrame) -> DataFrame:
 
 def start_action_counts(stream: DataFrame, out: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Running counts per (user, action, source, device) in Spark's state store.
+    """Running counts per (user, action, source, device), kept in files.
 
-    Counts are restored from the checkpoint on restart. Each micro-batch
-    appends the totals it updated to ``out/changes``, and every MERGE_EVERY
-    micro-batches all current totals go to ``out/merged``; ``latest_counts``
-    reads the current table back.
+    Each micro-batch appends the totals it updated to ``out/changes``, and
+    every MERGE_EVERY micro-batches all current totals go to ``out/merged``.
+    The next micro-batch, also after a restart, adds to the totals stored
+    there, so no executor holds them in memory. ``latest_counts`` reads the
+    current table back.
     """
-    counts = _complete(stream).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("action_count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(f"{out}/changes", batch_id))
-        if (batch_id + 1) % MERGE_EVERY == 0:
-            latest_counts(batch.sparkSession, out, before=batch_id + 1).write.mode("overwrite").parquet(_batch_dir(f"{out}/merged", batch_id))
+        _add_counts(batch, batch_id, out)
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
+    writer = _complete(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -95,6 +92,25 @@ def _committed(spark: SparkSession, root: str) -> list[int]:
     return [int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=") and files.exists(path_of(f"{root}/{n}/_SUCCESS"))]
 
 
+def _merge(spark: SparkSession, out: str, batch_id: int, latest: Callable[..., DataFrame]) -> None:
+    """Write the current table as a whole every MERGE_EVERY micro-batches, unless this one did so before it was repeated."""
+    if (batch_id + 1) % MERGE_EVERY == 0 and batch_id not in _committed(spark, f"{out}/merged"):
+        latest(spark, out, before=batch_id + 1).write.mode("overwrite").parquet(_batch_dir(f"{out}/merged", batch_id))
+
+
+def _add_counts(batch: DataFrame, batch_id: int, out: str) -> str:
+    """Write the new totals of all keys that a micro-batch holds, and return their folder."""
+    spark, changes = batch.sparkSession, _batch_dir(f"{out}/changes", batch_id)
+    known = _since_merge(spark, out, "changes", COUNTS_SCHEMA, batch_id).select(*KEYS, "action_count", F.lit(None).cast("long").alias("added"))
+    rows = batch.select(*KEYS, F.lit(None).cast("long").alias("action_count"), F.lit(1).cast("long").alias("added"))
+    # Totals only grow, so the last one is the greatest.
+    totals = known.unionByName(rows).groupBy(*KEYS).agg(F.max("action_count").alias("before"), F.sum("added").alias("added"))
+    (totals.where(F.col("added").isNotNull()).select(*KEYS, (F.coalesce("before", F.lit(0)) + F.col("added")).alias("action_count"))
+     .write.mode("overwrite").parquet(changes))
+    _merge(spark, out, batch_id, latest_counts)
+    return changes
+
+
 def start_top_actions(stream: DataFrame, out: str, checkpoint: str, k: int = 3,
                       available_now: bool = True) -> StreamingQuery:
     """Each group's current top k actions, emitted again whenever the group changes.

@@ -191,3 +191,15 @@ def test_windows_are_written_in_few_files(spark, tmp_path):
                 low=1772409600, high=1774828799)
     assert streams.windowed_result(spark, out).count() == 100
     assert len(list((tmp_path / "out" / "emitted" / "batch_id=0").glob("part-*"))) == 1
+
+
+@pytest.mark.parametrize("starter, latest", [(streams.start_action_counts, streams.latest_counts)])
+def test_a_repeated_batch_counts_once_and_no_counts_stay_in_memory(spark, tmp_path, monkeypatch, starter, latest):
+    monkeypatch.setattr(streams, "MERGE_EVERY", 2)
+    out, _ = run_in_two_parts(spark, tmp_path, starter)
+    before = table(latest(spark, out))
+    for name in ("3", ".3.crc"):  # as if the stream had stopped between its last output and the commit
+        (tmp_path / "ck" / "commits" / name).unlink()
+    streams.run(starter, streams.delivery_stream(spark, str(tmp_path / "landing")), out, str(tmp_path / "ck"))
+    assert (tmp_path / "ck" / "commits" / "3").exists() and table(latest(spark, out)) == before
+    assert not (tmp_path / "ck" / "state").exists()
