@@ -115,8 +115,9 @@ def start_top_actions(stream: DataFrame, out: str, checkpoint: str, k: int = 3,
                       available_now: bool = True) -> StreamingQuery:
     """Each group's current top k actions, emitted again whenever the group changes.
 
-    Spark keeps running counts per (user, action, source, device), combined
-    before any shuffle, so a hot user costs no more than others. Counts only
+    Running counts per (user, action, source, device) are kept under
+    ``out/counts`` as by ``start_action_counts``, combined before any
+    shuffle, so a hot user costs no more than others. Counts only
     grow, so an action that a micro-batch does not touch can stay in its
     group's top k but never enter it: the new top k come from the touched
     counts and the group's last top k. They are written to ``out/top``, ties
@@ -124,24 +125,18 @@ def start_top_actions(stream: DataFrame, out: str, checkpoint: str, k: int = 3,
     top actions of all groups are written to ``out/merged``, so that earlier
     output need not be read again.
     """
-    counts = _complete(stream).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("action_count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.persist()
-        try:
-            known = latest_top(spark, out, before=batch_id).join(changed.select(*GROUP).distinct(), list(GROUP), "left_semi")
-            both = changed.select(*KEYS, "action_count").unionByName(known.withColumnRenamed("top_action", "action").drop("rank"))
-            top = top_k_per_group(both.groupBy(*KEYS).agg(F.max("action_count").alias("action_count")), k)
-            top.select(*GROUP, F.col("action").alias("top_action"), "action_count", "rank").write.mode("overwrite").parquet(
-                _batch_dir(f"{out}/top", batch_id))
-        finally:
-            changed.unpersist()
-        if (batch_id + 1) % MERGE_EVERY == 0:
-            latest_top(spark, out, before=batch_id + 1).write.mode("overwrite").parquet(_batch_dir(f"{out}/merged", batch_id))
+        changed = spark.read.parquet(_add_counts(batch, batch_id, f"{out}/counts"))
+        known = latest_top(spark, out, before=batch_id).join(changed.select(*GROUP).distinct(), list(GROUP), "left_semi")
+        both = changed.unionByName(known.withColumnRenamed("top_action", "action").drop("rank"))
+        top = top_k_per_group(both.groupBy(*KEYS).agg(F.max("action_count").alias("action_count")), k)
+        top.select(*GROUP, F.col("action").alias("top_action"), "action_count", "rank").write.mode("overwrite").parquet(
+            _batch_dir(f"{out}/top", batch_id))
+        _merge(spark, out, batch_id, latest_top)
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
+    writer = _complete(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -193,7 +193,7 @@ def test_windows_are_written_in_few_files(spark, tmp_path):
     assert len(list((tmp_path / "out" / "emitted" / "batch_id=0").glob("part-*"))) == 1
 
 
-@pytest.mark.parametrize("starter, latest", [(streams.start_action_counts, streams.latest_counts)])
+@pytest.mark.parametrize("starter, latest", [(streams.start_action_counts, streams.latest_counts), (streams.start_top_actions, streams.latest_top)])
 def test_a_repeated_batch_counts_once_and_no_counts_stay_in_memory(spark, tmp_path, monkeypatch, starter, latest):
     monkeypatch.setattr(streams, "MERGE_EVERY", 2)
     out, _ = run_in_two_parts(spark, tmp_path, starter)
