@@ -270,7 +270,7 @@ def most_active_users_job(spark: SparkSession, folder: str, n: int = 100) -> Dat
 def top_actions_by_period_job(spark: SparkSession, folder: str) -> DataFrame:
     """Top three actions per user, source and device in every hour, day, week and month."""
     run = cleaning_run(tables.raw_log(spark, folder))
-    return periods.top_actions_by_period(run.survivors())
+    return periods.top_actions_by_period(run.survivors(), n_events=run.stats.k)
 
 
 def action_counts_by_period_job(spark: SparkSession, folder: str) -> DataFrame:

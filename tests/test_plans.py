@@ -122,3 +122,13 @@ def test_repeated_rows_are_placed_before_they_are_counted(spark, small_tables):
     lines = plan(jobs.repeated_rows_job(spark, small_tables)).splitlines()
     placed = next(i for i, line in enumerate(lines) if "REPARTITION_BY_COL" in line)
     assert not any("HashAggregate" in line for line in lines[placed:])
+
+
+def test_period_counts_are_placed_in_parts_that_grow_with_the_events(spark, small_tables, monkeypatch):
+    from logsieve.plans import periods
+
+    monkeypatch.setattr(periods, "EVENTS_PER_TASK", 100)
+    text = plan(jobs.top_actions_by_period_job(spark, small_tables))
+    placed = next(line for line in text.splitlines() if "REPARTITION_BY_NUM" in line)
+    kept = cleaning_run(tables.raw_log(spark, small_tables)).stats.k
+    assert kept > 1000 and f", {-(-kept // 100)})" in placed
