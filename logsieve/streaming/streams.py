@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logsieve.functions.times import parse_timestamp, with_epoch_seconds
 from logsieve.operators.ranking import top_k_per_group
 from logsieve.operators.stats import literal_rows
-from logsieve.plans.joins import broadcast_if_small
+from logsieve.plans.joins import DEFAULT_MAX_BROADCAST_ROWS
 from logsieve.sources import csv_text
 
 KEYS = ("user_id", "action", "source", "device_type")
@@ -169,6 +169,9 @@ def latest_top(spark: SparkSession, out: str, before: int | None = None) -> Data
 
 # -- hourly windows with a watermark and a late-row side output -----------------------------
 
+OPEN_SCHEMA = "window_start bigint, action string, event_count bigint"
+
+
 def _read_seen(spark: SparkSession, out: str, batch_id: int) -> tuple[int | None, str | None]:
     """Greatest used time and open-window folder committed before batch_id (None if none).
 
@@ -194,7 +197,7 @@ def _read_seen(spark: SparkSession, out: str, batch_id: int) -> tuple[int | None
     if previous is None:
         return None, None
     last = _batch_dir(f"{out}/state", previous)
-    return spark.read.parquet(f"{last}/seen").first()["seen"], f"{last}/open"
+    return spark.read.schema("seen bigint").parquet(f"{last}/seen").first()["seen"], f"{last}/open"
 
 
 def start_windowed_counts(stream: DataFrame, manifest: DataFrame | Callable[[], DataFrame], out: str, checkpoint: str,
@@ -218,38 +221,41 @@ def start_windowed_counts(stream: DataFrame, manifest: DataFrame | Callable[[],
     that grows while the stream runs, give a function that reads it: it is
     called for every micro-batch.
     """
-    used = with_epoch_seconds(stream, "timestamp").where(F.col("action").isNotNull() & F.col("t").between(low, high))
+    def used(rows: DataFrame) -> DataFrame:
+        timed = with_epoch_seconds(rows, "timestamp").where(F.col("action").isNotNull() & F.col("t").between(low, high))
+        return timed.withColumn("window_start", F.col("t") - F.pmod(F.col("t"), F.lit(window_seconds)))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("window_start", F.col("t") - F.pmod(F.col("t"), F.lit(window_seconds))).persist()
-        try:
-            write_windows(rows, batch_id)
-        finally:
-            rows.unpersist()
+    is_late = F.coalesce((F.col("window_start") + window_seconds) <= F.col("watermark"), F.lit(False))
 
-    def write_windows(rows: DataFrame, batch_id: int) -> None:
-        spark = rows.sparkSession
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         seen, open_path = _read_seen(spark, out, batch_id)
-        per_delivery = rows.groupBy("file_id").agg(F.max("t").alias("mx"))
+        # A row is late or not by its delivery and window, so these counts decide about all rows. Like the
+        # windows below they are stored in as few parts as they need, which persist() would not do.
+        counts = used(batch).groupBy("file_id", "window_start", "action").agg(
+            F.count(F.lit(1)).alias("event_count"), F.max("t").alias("mx")).checkpoint()
+        per_delivery = counts.groupBy("file_id").agg(F.max("mx").alias("mx"), F.min("window_start").alias("first_window"))
         order = Window.orderBy("received_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
         arrivals = (manifest() if callable(manifest) else manifest).select("file_id", "received_at", F.lit(True).alias("listed"))
         marks = (per_delivery.join(arrivals, "file_id", "left")
-                 .select("file_id", "mx", "listed", F.max("mx").over(order).alias("earlier")))
+                 .select("file_id", "mx", "first_window", "listed", F.max("mx").over(order).alias("earlier")))
         mark = F.greatest(F.col("earlier"), F.lit(seen).cast("long")) - F.lit(delay_seconds)
-        marks = marks.select("file_id", "mx", "listed", mark.alias("watermark")).persist()
+        marks = marks.select("file_id", "mx", "first_window", "listed", mark.alias("watermark")).persist()
         try:
-            batch_max, unlisted, example = marks.agg(
-                F.max("mx"), F.count_if(F.col("listed").isNull()), F.min(F.when(F.col("listed").isNull(), F.col("file_id")))).first()
+            deliveries, batch_max, unlisted, example = marks.agg(
+                F.count(F.lit(1)), F.max("mx"), F.count_if(F.col("listed").isNull()),
+                F.min(F.when(F.col("listed").isNull(), F.col("file_id")))).first()
             if unlisted:
                 raise ValueError(f"{unlisted} deliveries are not in the manifest, such as {example}")
-            tagged = rows.join(broadcast_if_small(marks.select("file_id", "watermark")), "file_id")
-            is_late = F.coalesce((F.col("window_start") + window_seconds) <= F.col("watermark"), F.lit(False))
-            tagged.where(is_late).drop("window_start", "watermark").write.mode("overwrite").parquet(
-                _batch_dir(f"{out}/late", batch_id))
-            windows = tagged.where(~is_late).select("window_start", "action", F.lit(1).cast("long").alias("event_count"))
+            small = marks if deliveries > DEFAULT_MAX_BROADCAST_ROWS else F.broadcast(marks)
+            # Only deliveries whose first window is late are read again.
+            behind = small.where(F.col("first_window") + window_seconds <= F.col("watermark")).select("file_id", "watermark")
+            late = used(batch.join(behind, "file_id")).where(is_late).drop("window_start", "watermark")
+            late.write.mode("overwrite").parquet(_batch_dir(f"{out}/late", batch_id))
+            windows = counts.join(small.select("file_id", "watermark"), "file_id").where(~is_late).select(
+                "window_start", "action", "event_count")
             if open_path is not None:
-                windows = spark.read.parquet(open_path).unionByName(windows)
-            # Stored in as few parts as they need, which persist() would not do.
+                windows = spark.read.schema(OPEN_SCHEMA).parquet(open_path).unionByName(windows)
             windows = windows.groupBy("window_start", "action").agg(F.sum("event_count").alias("event_count")).checkpoint()
         finally:
             marks.unpersist()
@@ -262,7 +268,7 @@ def start_windowed_counts(stream: DataFrame, manifest: DataFrame | Callable[[],
         literal_rows(spark, [{"seen": new_seen}], (("seen", "bigint"),)).write.mode("overwrite").parquet(
             _batch_dir(f"{out}/state", batch_id) + "/seen")
 
-    writer = used.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -193,6 +193,16 @@ def test_windows_are_written_in_few_files(spark, tmp_path):
     assert len(list((tmp_path / "out" / "emitted" / "batch_id=0").glob("part-*"))) == 1
 
 
+def test_rows_of_a_micro_batch_are_not_kept_in_memory(spark, tmp_path, monkeypatch):
+    delivery(spark, tmp_path / "landing", 1, BATCHES[1])
+    stream, kept = streams.delivery_stream(spark, str(tmp_path / "landing")), []
+    persist = type(stream).persist
+    monkeypatch.setattr(type(stream), "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    manifest = spark.createDataFrame([(1, datetime(2026, 3, 2))], "file_id long, received_at timestamp")
+    streams.run(streams.start_windowed_counts, stream, manifest, str(tmp_path / "out"), str(tmp_path / "ck"), low=1772409600, high=1774828799)
+    assert kept and not any("user_id" in columns for columns in kept)
+
+
 @pytest.mark.parametrize("starter, latest", [(streams.start_action_counts, streams.latest_counts), (streams.start_top_actions, streams.latest_top)])
 def test_a_repeated_batch_counts_once_and_no_counts_stay_in_memory(spark, tmp_path, monkeypatch, starter, latest):
     monkeypatch.setattr(streams, "MERGE_EVERY", 2)
